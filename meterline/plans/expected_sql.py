@@ -266,6 +266,14 @@ FROM facts f JOIN payment_types p ON f.payment_type_id = p.payment_type_id
 UNION ALL
 SELECT 'fare_features', count(*), 7 FROM clean
 """)
+HOURLY_VALID_PICKUPS_SQL = _with("""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trip_count FROM valid GROUP BY 1
+""")
+RATE_RULED_PICKUP_ZONES_SQL = _with("""
+SELECT z.zone, z.borough, count(*) AS trip_count, z.zone || ' (' || z.borough || ')' AS location_full
+FROM ruled r JOIN zones z ON r.PULocationID = z.location_id
+GROUP BY z.zone, z.borough
+""")
 CHECK_FOREIGN_KEYS_SQL = _with("""
 , refs AS (
   SELECT 'pickup_datetime_id' AS column_name, pickup_datetime_id AS key_value FROM facts
