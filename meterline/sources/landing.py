@@ -13,10 +13,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The copy runs in executor Python processes; shipping this module by value
+# means executors need only pandas and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDING_SCHEMA = "request_id bigint, url string, dest string, bytes bigint, size_mb bigint, error string"
 CHUNK_BYTES = 8 * 1024 * 1024
 MIB = 1024 * 1024
