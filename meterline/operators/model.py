@@ -20,6 +20,7 @@ from meterline.functions.time import weekday_monday0
 from meterline.operators.keys import assign_dense_ids
 from meterline.operators.quantiles import exact_quantile_by, target_rank
 from meterline.schemas import PICKUP
+from meterline.sources.constant import constant_frame
 
 # Model inputs, in the order of the fare feature table.
 FEATURE_COLUMNS = [
@@ -169,7 +170,7 @@ def coefficients(model: LinearRegressionModel) -> DataFrame:
     """Eight rows ``term, coefficient``: the intercept, then the features in assembly order."""
     values = [float(model.intercept), *[float(x) for x in model.coefficients.toArray()]]
     spark = SparkSession.active()
-    return spark.createDataFrame(list(zip(TERMS, values)), "term string, coefficient double")
+    return constant_frame(spark, list(zip(TERMS, values)), "term string, coefficient double")
 
 
 def predict_fares(model: LinearRegressionModel, assembled: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.sources.constant import constant_frame
+
 _ALL = "_all_rows"
 
 
@@ -170,11 +172,16 @@ def exact_quantile_by(
         (*(key if groups else ()), n, k, cutoff, n_below, n_equal)
         for key, (n, k, cutoff, n_below, n_equal) in sorted(results.items(), key=lambda kv: str(kv[0]))
     ]
-    return spark.createDataFrame(rows, out_schema)
+    return constant_frame(spark, rows, out_schema)
 
 
 def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) -> dict:
-    """For each group, the band value where the running count first reaches ``k``."""
+    """For each group, the band value where the running count first reaches ``k``.
+
+    Values below the band collapse to one row per group, values above to
+    another, and values inside to one row each; a single running sum over
+    that small table (ordered below, band values, above) finds the value.
+    """
     bounds_schema = T.StructType(
         list(key_fields)
         + [
@@ -183,7 +190,7 @@ def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) ->
             T.StructField("_k", T.LongType()),
         ]
     )
-    bounds_df = F.broadcast(spark.createDataFrame(bounds, bounds_schema))
+    bounds_df = F.broadcast(constant_frame(spark, bounds, bounds_schema))
     v = F.col("_v")
     cls: Column = F.when(v < F.col("_lo"), 0).when(v <= F.col("_hi"), 1).otherwise(2)
     counted = (
@@ -192,14 +199,12 @@ def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) ->
         .groupBy(*keys, "_k", "_cls", F.when(F.col("_cls") == 1, v).alias("_bv"))
         .agg(F.count("*").alias("_c"))
     )
-    below = counted.filter(F.col("_cls") == 0).groupBy(*keys).agg(F.sum("_c").alias("_below"))
-    running = Window.partitionBy(*keys).orderBy("_bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*keys).orderBy("_cls", "_bv").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     band = (
-        counted.filter(F.col("_cls") == 1)
-        .withColumn("_run", F.sum("_c").over(running))
-        .join(below, list(keys), "left")
-        .withColumn("_cum", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_run"))
-        .filter((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
+        counted.withColumn("_cum", F.sum("_c").over(running))
+        .filter((F.col("_cls") == 1) & (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
         .select(*keys, "_bv", "_c", (F.col("_cum") - F.col("_c")).alias("_n_below"))
     )
     return {tuple(r[k] for k in keys): (r["_bv"], r["_c"], r["_n_below"]) for r in band.collect()}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterline.functions.labels import location_label, route_label
 from meterline.functions.time import day_name, hour_floor, weekday_sunday0
 from meterline.schemas import DAY_NAMES_MONDAY_FIRST, PICKUP
+from meterline.sources.constant import constant_frame
 
 
 # ---------------------------------------------------------------- payment ---
@@ -87,7 +88,7 @@ def pickup_heatmap_matrix(heatmap: DataFrame) -> DataFrame:
     """Seven rows Monday to Sunday, columns '0'..'23'; an empty cell is null, not 0."""
     spark = heatmap.sparkSession
     pivoted = heatmap.groupBy("day_name").pivot("hour_of_day", list(range(24))).agg(F.sum("trip_count"))
-    days = spark.createDataFrame(list(enumerate(DAY_NAMES_MONDAY_FIRST)), "_pos int, day_name string")
+    days = constant_frame(spark, list(enumerate(DAY_NAMES_MONDAY_FIRST)), "_pos int, day_name string")
     hour_cols = [F.col(str(h)).cast("long").alias(str(h)) for h in range(24)]
     return (
         days.join(pivoted, "day_name", "left")

@@ -17,16 +17,17 @@ from meterline.schemas import (
     PICKUP,
     RATE_CODES,
 )
+from meterline.sources.constant import constant_frame
 
 
 def dim_rate_code(spark: SparkSession) -> DataFrame:
     """The seven rate codes and their descriptions."""
-    return spark.createDataFrame(RATE_CODES, DIM_RATE_CODE_SCHEMA)
+    return constant_frame(spark, RATE_CODES, DIM_RATE_CODE_SCHEMA)
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
     """The six payment type codes and their descriptions."""
-    return spark.createDataFrame(PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA)
+    return constant_frame(spark, PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA)
 
 
 def dim_location(zones: DataFrame) -> DataFrame:

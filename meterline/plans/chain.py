@@ -10,6 +10,7 @@ from meterline.operators import reports as report_ops
 from meterline.plans.cleaning import read_clean_trips, run_cleaning
 from meterline.plans.model import train_from_clean
 from meterline.plans.warehouse import Warehouse
+from meterline.sources.constant import constant_frame
 from meterline.sources.landing import land_trip_files
 from meterline.sources.trips import read_raw_trips
 from meterline.workspace import join_path
@@ -40,7 +41,7 @@ def run_landed_months(
         ("land", "files_failed", float(landed.count() - ok.count())),
     ]
     if not targets:
-        return spark.createDataFrame(out, "step string, measure string, value double")
+        return constant_frame(spark, out, "step string, measure string, value double")
 
     raw = read_raw_trips(spark, targets)
     clean_dir = join_path(work_dir, "clean")
@@ -74,4 +75,4 @@ def run_landed_months(
         ("model", "rmse", round(float(gate.rmse), 4) if gate.rmse is not None else float("nan")),
         ("model", "passed", 1.0 if gate.passed else 0.0),
     ]
-    return spark.createDataFrame(out, "step string, measure string, value double")
+    return constant_frame(spark, out, "step string, measure string, value double")

@@ -73,13 +73,14 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, exact: bool
     per-month cutoffs are computed first (one row per month) and written
     beside them.  Returns the cleaning report.
     """
+    from meterline.sources.constant import constant_frame
     from meterline.sources.parquet import write_replacing_partitions
     from meterline.workspace import join_path
 
     ruled = ops.rate_ruled_trips(raw)
     cutoffs = ops.distance_cutoffs(ruled, exact=exact)
     # One row per month: small, bounded by the calendar; fixed as literal rows.
-    cutoffs = spark.createDataFrame(cutoffs.collect(), cutoffs.schema)
+    cutoffs = constant_frame(spark, [tuple(r) for r in cutoffs.collect()], cutoffs.schema)
     classified = ops.classify_rows(raw, cutoffs).withColumnRenamed("_ppm", "price_per_mile")
     write_replacing_partitions(
         classified.sortWithinPartitions("reason"), join_path(out_dir, CLASSIFIED_FOLDER), ["source_month"]

@@ -44,6 +44,7 @@ from meterline.schemas import (
     FACT_TRIPS_SCHEMA,
 )
 from meterline.sources import parquet
+from meterline.sources.constant import constant_frame
 from meterline.workspace import exists, join_path
 
 
@@ -102,7 +103,7 @@ class Warehouse:
         """Create the five tables (and the load log) when they do not exist yet."""
         for name, schema in _STORED.items():
             if not exists(self.spark, self.path(name)):
-                empty = self.spark.createDataFrame([], schema)
+                empty = constant_frame(self.spark, [], schema)
                 if name == "fact_trips":
                     empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path(name))
                 else:
@@ -127,7 +128,7 @@ class Warehouse:
             ("dim_payment_type", dim_payment_type(self.spark), "payment_type_id"),
         ]:
             new = insert_if_absent(self.read_stored(table), rows, key)
-            new = self.spark.createDataFrame(new.collect(), _STORED[table])  # a handful of rows
+            new = constant_frame(self.spark, [tuple(r) for r in new.collect()], _STORED[table])  # a handful of rows
             if new.take(1):
                 parquet.append(new, self.path(table))
 
@@ -144,7 +145,7 @@ class Warehouse:
             raise WarehouseLoadError("zone lookup has null or repeated ids", violations)
         # The lookup is a dimension file; it is materialised so the overwrite
         # never reads the folder it replaces.
-        staged = self.spark.createDataFrame(rows.collect(), DIM_LOCATION_SCHEMA)
+        staged = constant_frame(self.spark, [tuple(r) for r in rows.collect()], DIM_LOCATION_SCHEMA)
         if cascade:
             self.truncate_facts()
         else:
@@ -162,9 +163,9 @@ class Warehouse:
 
     def truncate_facts(self) -> None:
         """Remove every fact row (the cascade of a zone reload)."""
-        empty = self.spark.createDataFrame([], _FACTS_STORED)
+        empty = constant_frame(self.spark, [], _FACTS_STORED)
         empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path("fact_trips"))
-        parquet.write_replacing(self.spark.createDataFrame([], _LOADS), self.path("_completed_loads"))
+        parquet.write_replacing(constant_frame(self.spark, [], _LOADS), self.path("_completed_loads"))
 
     def insert_hours(self, hours: DataFrame) -> None:
         """Append hour rows (with ``first_source_month``) whose key is not stored yet."""
@@ -242,7 +243,7 @@ class Warehouse:
             )
             done = [(r["source_month"], r["fact_rows"]) for r in counts]
             done += [(m, 0) for m in months if m not in {d[0] for d in done}]
-            log = spark.createDataFrame(done, "source_month string, fact_rows bigint").withColumn(
+            log = constant_frame(spark, done, "source_month string, fact_rows bigint").withColumn(
                 "completed_at", F.current_timestamp()
             )
             parquet.append(log.select(*_LOADS.fieldNames()), self.path("_completed_loads"))
@@ -388,7 +389,7 @@ def restart_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("first_source_month").alias("source_month"))
         .agg(F.count("*").alias("hour_rows"))
     )
-    all_months = spark.createDataFrame([(m,) for m in months], "source_month string")
+    all_months = constant_frame(spark, [(m,) for m in months], "source_month string")
     return (
         all_months.join(facts, "source_month", "left")
         .join(hours, "source_month", "left")
