@@ -64,4 +64,34 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["column_null_profile", "duplicate_trips", "late_trips", "quarantine", "rejection_counts"]
+
+
+# Charged components whose sum makes up ``total_amount`` (a null component is left out).
+CHARGED_COMPONENTS = [
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+]
+
+
+def fare_component_mismatch(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per source month and payment type: rows, and rows whose total is not the sum of its components.
+
+    Amounts are cent values stored as doubles, so a difference above half a
+    cent is a real mismatch.  A NaN amount counts as a mismatch; a null
+    total is not checked.  One map-side aggregate, no shuffle of trip rows.
+    """
+    parts = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CHARGED_COMPONENTS[1:]), F.coalesce(F.col(CHARGED_COMPONENTS[0]), F.lit(0.0)))
+    gap = F.abs(F.col("total_amount") - parts)
+    return raw.groupBy("source_month", "payment_type").agg(
+        F.count("*").alias("trip_count"),
+        F.count_if(F.col("total_amount").isNotNull() & (gap > F.lit(tolerance))).alias("mismatched_rows"),
+    )
+
+
+__all__ = ["column_null_profile", "duplicate_trips", "fare_component_mismatch", "late_trips", "quarantine", "rejection_counts"]

@@ -277,6 +277,33 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
+
+
+def trip_duration_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9)) -> DataFrame:
+    """Per source month and rate code: trip count and exact duration quantiles in minutes.
+
+    Each quantile is the value at position ``ceil(q * n)`` of the group's
+    sorted durations, computed by the bounded two-pass order statistic, so a
+    month or rate code holding most trips never lands in one task.
+    """
+    from meterline.operators.quantiles import exact_quantile_by
+
+    minutes = (
+        F.unix_micros(F.to_timestamp(F.col("tpep_dropoff_datetime")))
+        - F.unix_micros(F.to_timestamp(F.col("tpep_pickup_datetime")))
+    ) / F.lit(60_000_000.0)
+    durations = clean.select("source_month", "RatecodeID", minutes.alias("minutes"))
+    keys = ["source_month", "RatecodeID"]
+    out = None
+    for q in quantiles:
+        label = f"p{int(round(q * 100))}_minutes"
+        part = exact_quantile_by(durations.filter(F.col("RatecodeID").isNotNull()), "minutes", q, keys).select(
+            *keys, F.col("n_rows").alias("trip_count"), F.col("cutoff").alias(label)
+        )
+        out = part if out is None else out.join(part.drop("trip_count"), keys)
+    return out
+
+
 __all__ = [
     "hourly_zone_demand",
     "monthly_rate_mix",
@@ -295,4 +322,5 @@ __all__ = [
     "trips_by_rate_code",
     "trips_by_route",
     "trips_by_zone",
+    "trip_duration_quantiles",
 ]

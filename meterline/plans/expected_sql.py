@@ -162,7 +162,7 @@ SELECT days.day_name, """ + ", ".join(
 ) + """
 FROM days LEFT JOIN cells ON days.dow = cells.dow
 GROUP BY days.pos, days.day_name ORDER BY days.pos
-""").replace("\n, cells AS", ",\ncells AS").replace(")\n,\ncells", "),\ncells")
+""")
 
 
 def _zone_counts(role: str) -> str:
@@ -228,7 +228,7 @@ TOP_ROUTES_BY_MONTH_SQL = _with("""
 )
 SELECT source_month, pickup_zone, dropoff_zone, trip_count, pickup_zone || ' to ' || dropoff_zone AS route
 FROM ranked_routes WHERE rk <= 10
-""").replace(")\n, counted AS", "),\ncounted AS")
+""")
 
 DUPLICATE_TRIPS_SQL = f"""
 SELECT {RAW_COLUMN_LIST}, count(*) AS copies FROM yellow_trips
@@ -274,6 +274,29 @@ SELECT z.zone, z.borough, count(*) AS trip_count, z.zone || ' (' || z.borough ||
 FROM ruled r JOIN zones z ON r.PULocationID = z.location_id
 GROUP BY z.zone, z.borough
 """)
+FARE_COMPONENT_MISMATCH_SQL = """
+SELECT source_month, payment_type, count(*) AS trip_count,
+       count(*) FILTER (WHERE total_amount IS NOT NULL AND abs(total_amount - (
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+         + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+         + coalesce(airport_fee, 0))) > 0.005) AS mismatched_rows
+FROM yellow_trips GROUP BY 1, 2
+"""
+TRIP_DURATION_QUANTILES_SQL = _with("""
+, durations AS (
+  SELECT source_month, RatecodeID,
+         (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60000000.0 AS minutes
+  FROM clean WHERE RatecodeID IS NOT NULL
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_month, RatecodeID ORDER BY minutes) AS rn,
+         count(*) OVER (PARTITION BY source_month, RatecodeID) AS n
+  FROM durations
+)
+SELECT source_month, RatecodeID, max(n) AS trip_count,
+       max(CASE WHEN rn = CAST(ceil(0.5 * n) AS BIGINT) THEN minutes END) AS p50_minutes,
+       max(CASE WHEN rn = CAST(ceil(0.9 * n) AS BIGINT) THEN minutes END) AS p90_minutes
+FROM ordered GROUP BY 1, 2
+""")
 CHECK_FOREIGN_KEYS_SQL = _with("""
 , refs AS (
   SELECT 'pickup_datetime_id' AS column_name, pickup_datetime_id AS key_value FROM facts
@@ -294,7 +317,7 @@ SELECT r.column_name, r.key_value, count(*) AS trip_count
 FROM refs r WHERE r.key_value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM keys k WHERE k.column_name = r.column_name AND k.key_value = r.key_value)
 GROUP BY 1, 2
-""").replace(")\n, refs AS", "),\nrefs AS")
+""")
 
 
 __all__ = [name for name in dir() if name.endswith("_SQL")]

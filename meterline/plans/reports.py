@@ -165,3 +165,13 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.table_shape(detail, "payment_detail", 5).unionByName(
         ops.table_shape(features, "fare_features", len(FEATURE_COLUMNS))
     )
+
+
+def fare_component_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per month and payment type whose total differs from the sum of its charges."""
+    return profiling.fare_component_mismatch(raw_trips(spark, tables_dir))
+
+
+def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile trip minutes of clean trips per month and rate code."""
+    return ops.trip_duration_quantiles(exact_clean_trips(spark, tables_dir))

@@ -43,6 +43,8 @@ CASES = [
     ("column_null_profile", reports.column_null_profile, sql.COLUMN_NULL_PROFILE_SQL),
     ("table_shape", reports.table_shape, sql.TABLE_SHAPE_SQL),
     ("fare_features", model.fare_features, sql.FARE_FEATURES_SQL),
+    ("fare_component_mismatch", reports.fare_component_mismatch, sql.FARE_COMPONENT_MISMATCH_SQL),
+    ("trip_duration_quantiles", reports.trip_duration_quantiles, sql.TRIP_DURATION_QUANTILES_SQL),
     ("stream_clean_trips", streams.stream_clean_trips, sql.FILTER_RATE_RULES_SQL),
     ("stream_hourly_pickups", streams.stream_hourly_pickups, sql.HOURLY_VALID_PICKUPS_SQL),
     ("stream_zone_counts", streams.stream_zone_counts, sql.RATE_RULED_PICKUP_ZONES_SQL),
@@ -62,6 +64,8 @@ ODD_CASES = {
     "late_trips",
     "column_null_profile",
     "check_foreign_keys",
+    "fare_component_mismatch",
+    "trip_duration_quantiles",
 }
 
 
