@@ -27,6 +27,7 @@ def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("quote", '"')
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
