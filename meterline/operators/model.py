@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.time import weekday_monday0
 from meterline.operators.keys import assign_dense_ids
-from meterline.operators.quantiles import exact_quantile_by, target_rank
+from meterline.operators.quantiles import exact_quantile_by
 from meterline.schemas import PICKUP
 from meterline.sources.constant import constant_frame
 
@@ -62,32 +62,42 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.filter(cond)
 
 
-def _flag_smallest(df: DataFrame, m: int, seeds: list[int], columns: list[str]) -> DataFrame:
-    """``df`` with ``is_test`` true on exactly ``m`` rows: the smallest by seeded row hashes.
+def _flag_smallest(
+    df: DataFrame, seeds: list[int], columns: list[str], fraction: float | None = None, m: int | None = None
+) -> tuple[DataFrame, int, int]:
+    """``df`` with ``is_test`` on its smallest rows by seeded row hashes; returns ``(rows, n, flagged)``.
 
+    The number flagged is ``ceil(fraction * n)`` (or ``m`` when given).
     Rows are ranked by ``xxhash64(seed, row)``; rows tied on one hash are
-    ranked by the next seed's hash, and rows tied on every hash are copies of
-    one row, numbered densely in place.  The chosen set depends only on the
-    rows, never on partitioning or order.
+    ranked by the next seed's hash, and rows tied on every hash are copies
+    of one row, numbered densely in place.  The chosen set depends only on
+    the rows, never on partitioning or order.
     """
-    if m <= 0:
-        return df.withColumn("is_test", F.lit(False))
+    if m is not None and m <= 0:
+        return df.withColumn("is_test", F.lit(False)), -1, 0
     if not seeds:
         numbered = assign_dense_ids(df, start=0, id_column="_i")
-        return numbered.withColumn("is_test", F.col("_i") < m).drop("_i")
+        return numbered.withColumn("is_test", F.col("_i") < m).drop("_i"), -1, m
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seeds[0]), *[F.col(c) for c in columns]))
-    stats = exact_quantile_by(hashed, "_h", 0.5, rank=m).collect()
+    stats = exact_quantile_by(hashed, "_h", fraction if fraction is not None else 0.5, rank=m).collect()
     if not stats:
-        return df.withColumn("is_test", F.lit(False))
+        return df.withColumn("is_test", F.lit(False)), 0, 0
     row = stats[0]
-    if row["n_rows"] <= m:
-        return df.withColumn("is_test", F.lit(True))
+    n, k = row["n_rows"], row["k"]
     cut, below, equal = row["cutoff"], row["n_below"], row["n_equal"]
-    if below + equal == m:
-        return hashed.withColumn("is_test", F.col("_h") <= F.lit(cut)).drop("_h")
+    if below + equal == k:
+        return hashed.withColumn("is_test", F.col("_h") <= F.lit(cut)).drop("_h"), n, k
     rest = hashed.filter(F.col("_h") != F.lit(cut)).withColumn("is_test", F.col("_h") < F.lit(cut)).drop("_h")
     tied = hashed.filter(F.col("_h") == F.lit(cut)).drop("_h")
-    return rest.unionByName(_flag_smallest(tied, m - below, seeds[1:], columns))
+    flagged, _, _ = _flag_smallest(tied, seeds[1:], columns, m=k - below)
+    return rest.unionByName(flagged), n, k
+
+
+def split_with_sizes(features: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, int, int]:
+    """:func:`split_train_test` plus the training and test row counts, known without another pass."""
+    columns = [*FEATURE_COLUMNS, LABEL]
+    rows, n, n_test = _flag_smallest(complete_rows(features), [seed, seed + 1], columns, fraction=test_fraction)
+    return rows.select(*columns, "is_test"), max(n - n_test, 0), n_test
 
 
 def split_train_test(features: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -96,11 +106,7 @@ def split_train_test(features: DataFrame, test_fraction: float = 0.2, seed: int
     Unstratified and reproducible: the same rows give the same split on any
     cluster layout.
     """
-    rows = complete_rows(features)
-    n = rows.count()
-    m = target_rank(test_fraction, n) if n else 0
-    columns = [*FEATURE_COLUMNS, LABEL]
-    return _flag_smallest(rows, m, [seed, seed + 1], columns).select(*columns, "is_test")
+    return split_with_sizes(features, test_fraction, seed)[0]
 
 
 @dataclass(frozen=True)
@@ -218,5 +224,6 @@ __all__ = [
     "predict_fares",
     "rmse_report",
     "split_train_test",
+    "split_with_sizes",
     "standardize",
 ]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.operators import model as ops
 from meterline.plans.cleaning import exact_clean_trips
@@ -28,13 +28,18 @@ class FareModelRun:
 
 
 def train_from_clean(clean: DataFrame, iterative: bool = False, seed: int = 42) -> FareModelRun:
-    """Split, scale, assemble and fit on the given clean trips."""
-    split = ops.split_train_test(ops.fare_features(clean), 0.2, seed)
-    counts = {r["is_test"]: r["n"] for r in split.groupBy("is_test").agg(F.count("*").alias("n")).collect()}
+    """Split, scale, assemble and fit on the given clean trips.
+
+    The feature rows are read about six times (split size, two passes of
+    the split's order statistic, scaler, fit, scoring), so they are persisted
+    to memory and disk once; a lost block is recomputed from its lineage.
+    """
+    features = ops.fare_features(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    split, n_train, n_test = ops.split_with_sizes(features, 0.2, seed)
     scaler = ops.fit_scaler(split)
     assembled = ops.assemble_features(ops.standardize(split, scaler))
     model = ops.fit_fare_model(assembled, iterative=iterative)
-    return FareModelRun(split, scaler, assembled, model, counts.get(False, 0), counts.get(True, 0))
+    return FareModelRun(split, scaler, assembled, model, n_train, n_test)
 
 
 def fare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
