@@ -39,3 +39,33 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert spark.read.parquet(out).count() == rate_ruled_trips(everything).count()
     counts = {r.hour_start.hour: r.trip_count for r in spark.read.parquet(hours_out).collect()}
     assert counts == {8: 30, 9: 21} and filter_valid_trips(everything).count() == 51
+
+
+def test_monthly_load_resumes_and_replaces_redelivered_months(spark):
+    base = tempfile.mkdtemp(prefix="stream-load-")
+    incoming = os.path.join(base, "incoming")
+    os.makedirs(incoming)
+    zones = spark.createDataFrame(
+        [(161, "B", "Hot", "Core Zone"), (236, "B", "Busy", "Core Zone")],
+        "LocationID int, Borough string, Zone string, service_zone string",
+    )
+    files = os.path.join(incoming, "*")
+    work, ck = os.path.join(base, "work"), os.path.join(base, "ck")
+    jan, feb, mar = _rows("2023-01", 40, 8), _rows("2023-02", 30, 9), _rows("2023-03", 20, 10)
+    _write_file(spark, incoming, "feb", feb)
+    _write_file(spark, incoming, "jan", jan)
+    st.stream_monthly_load(st.read_trip_stream(spark, files, incoming, 1), zones, work, ck).awaitTermination()
+    from meterline.plans.warehouse import Warehouse
+
+    stored = Warehouse(spark, os.path.join(work, "star"))
+    january_first = stored.read_stored("fact_trips").filter("source_month = '2023-01'").count()
+    assert january_first > 0
+    # Restart: a new month arrives and January is delivered again.
+    _write_file(spark, incoming, "mar", mar)
+    _write_file(spark, incoming, "jan-again", jan)
+    st.stream_monthly_load(st.read_trip_stream(spark, files, incoming, 1), zones, work, ck).awaitTermination()
+    facts = stored.read_stored("fact_trips")
+    per_month = {r.source_month: r.n for r in facts.groupBy("source_month").count().withColumnRenamed("count", "n").collect()}
+    assert set(per_month) == {"2023-01", "2023-02", "2023-03"}
+    assert per_month["2023-01"] == january_first and per_month["2023-03"] <= 20
+    assert facts.select("trip_id").distinct().count() == facts.count()
