@@ -18,6 +18,7 @@ partition is overwritten, and finished months are skipped on resume.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ from meterline.schemas import (
     FACT_COLUMNS,
     FACT_TRIPS_SCHEMA,
 )
+from meterline.plans.cleaning import exact_clean_trips
 from meterline.sources import parquet
 from meterline.sources.constant import constant_frame
 from meterline.workspace import exists, join_path
@@ -100,14 +102,21 @@ class Warehouse:
         return df
 
     def create_if_absent(self) -> None:
-        """Create the five tables (and the load log) when they do not exist yet."""
-        for name, schema in _STORED.items():
-            if not exists(self.spark, self.path(name)):
-                empty = constant_frame(self.spark, [], schema)
-                if name == "fact_trips":
-                    empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path(name))
-                else:
-                    parquet.write_replacing(empty, self.path(name))
+        """Create the five tables (and the load log) when they do not exist yet.
+
+        The empty tables are independent small writes, submitted together.
+        """
+
+        def create(name: str) -> None:
+            empty = constant_frame(self.spark, [], _STORED[name])
+            if name == "fact_trips":
+                empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path(name))
+            else:
+                parquet.write_replacing(empty, self.path(name))
+
+        missing = [name for name in _STORED if not exists(self.spark, self.path(name))]
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            list(pool.map(create, missing))
 
     def row_counts(self) -> DataFrame:
         """``table_name, row_count`` of the five tables."""
@@ -195,10 +204,17 @@ class Warehouse:
         try:
             clean.select(*fact_columns(clean), "source_month", tags.alias("_problems")).write.parquet(staging)
             staged = spark.read.parquet(staging)
-            problems = integrity.count_problems(staged, "fact_trips").collect()
-            if problems:
+            # One pass over the staged facts: the months, their sizes and whether any value fails its type.
+            summary = (
+                staged.groupBy("source_month")
+                .agg(F.count("*").alias("fact_rows"), F.max(F.size("_problems")).alias("worst"))
+                .collect()
+            )
+            if any((r["worst"] or 0) > 0 for r in summary):
+                problems = integrity.count_problems(staged, "fact_trips").collect()
                 raise WarehouseLoadError("clean trips hold values the fact types cannot store", problems)
-            months = sorted(r[0] for r in staged.select("source_month").distinct().collect())
+            months = sorted(r["source_month"] for r in summary)
+            sizes = {r["source_month"]: r["fact_rows"] for r in summary}
 
             # Hours first inserted by each month: the earliest month using the key.
             keys = staged.select(
@@ -234,15 +250,7 @@ class Warehouse:
                 self.path("fact_trips"),
                 ["source_month"],
             )
-            counts = (
-                self.read_stored("fact_trips")
-                .filter(F.col("source_month").isin(months))
-                .groupBy("source_month")
-                .agg(F.count("*").alias("fact_rows"))
-                .collect()
-            )
-            done = [(r["source_month"], r["fact_rows"]) for r in counts]
-            done += [(m, 0) for m in months if m not in {d[0] for d in done}]
+            done = [(m, sizes[m]) for m in months]
             log = constant_frame(spark, done, "source_month string, fact_rows bigint").withColumn(
                 "completed_at", F.current_timestamp()
             )
@@ -295,24 +303,14 @@ class InterruptedLoad(RuntimeError):
 
 
 # ------------------------------------------------------------- jobs ---
-def _exact_clean_stored(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Clean trips (exact cutoffs) written once under ``work`` and read back."""
-    from meterline.plans.cleaning import read_clean_trips, run_cleaning
-    from meterline.plans.inputs import raw_trips
-
-    run_cleaning(spark, raw_trips(spark, tables_dir), join_path(work, "clean"), exact=True)
-    return read_clean_trips(spark, join_path(work, "clean"))
-
-
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole star schema from the tables and return ``fact_trips``."""
     from meterline.plans.inputs import zone_lookup
     from meterline.workspace import new_work_dir
 
     work = new_work_dir(spark, "warehouse")
-    clean = _exact_clean_stored(spark, tables_dir, work)
     wh = Warehouse(spark, join_path(work, "star"))
-    wh.load_months(clean, zone_lookup(spark, tables_dir))
+    wh.load_months(exact_clean_trips(spark, tables_dir), zone_lookup(spark, tables_dir))
     return wh.table("fact_trips")
 
 
@@ -333,10 +331,9 @@ def reload_zones_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterline.workspace import new_work_dir
 
     work = new_work_dir(spark, "warehouse")
-    clean = _exact_clean_stored(spark, tables_dir, work)
     wh = Warehouse(spark, join_path(work, "star"))
     zones = zone_lookup(spark, tables_dir)
-    wh.load_months(clean, zones)
+    wh.load_months(exact_clean_trips(spark, tables_dir), zones)
     wh.load_zones(zones, cascade=True)
     return wh.row_counts()
 
@@ -346,7 +343,7 @@ def insert_new_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterline.workspace import new_work_dir
 
     work = new_work_dir(spark, "warehouse")
-    clean = _exact_clean_stored(spark, tables_dir, work)
+    clean = exact_clean_trips(spark, tables_dir)
     wh = Warehouse(spark, join_path(work, "star"))
     wh.create_if_absent()
     months = sorted(r[0] for r in clean.select("source_month").distinct().collect())
@@ -403,7 +400,6 @@ def restart_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star_in_memory(spark: SparkSession, tables_dir: str):
     from meterline.operators.star import dim_datetime, fact_trips
-    from meterline.plans.cleaning import exact_clean_trips
     from meterline.plans.inputs import zone_lookup
 
     clean = exact_clean_trips(spark, tables_dir)
@@ -418,14 +414,12 @@ def _star_in_memory(spark: SparkSession, tables_dir: str):
 
 def build_dim_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterline.operators.star import dim_datetime
-    from meterline.plans.cleaning import exact_clean_trips
 
     return dim_datetime(exact_clean_trips(spark, tables_dir))
 
 
 def build_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterline.operators.star import fact_trips
-    from meterline.plans.cleaning import exact_clean_trips
 
     return fact_trips(exact_clean_trips(spark, tables_dir))
 
@@ -433,7 +427,6 @@ def build_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows numbered 1..n, month after month in ascending order."""
     from meterline.operators.star import fact_trips
-    from meterline.plans.cleaning import exact_clean_trips
 
     facts = fact_trips(exact_clean_trips(spark, tables_dir), keep=("source_month",))
     numbered = assign_dense_ids(facts, start=1, order_by=["source_month"])
@@ -458,7 +451,6 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_fact_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values the declared integer and text types of the warehouse cannot hold."""
     from meterline.functions.time import hour_key
-    from meterline.plans.cleaning import exact_clean_trips
     from meterline.plans.inputs import zone_lookup
 
     clean = exact_clean_trips(spark, tables_dir)
