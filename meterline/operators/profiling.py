@@ -10,18 +10,44 @@ from meterline.operators.cleaning import REASON_KEPT
 from meterline.schemas import PICKUP, RAW_NAMES
 
 
-def duplicate_trips(raw: DataFrame) -> DataFrame:
+def _row_hash(df: DataFrame) -> F.Column:
+    """A hash of all raw columns that is equal for rows Spark groups together.
+
+    Grouping treats -0.0 as 0.0 and every NaN as one value; the hash is
+    taken over values normalised the same way.
+    """
+    parts = []
+    for name in RAW_NAMES:
+        c = F.col(name)
+        if dict(df.dtypes)[name] in ("double", "float"):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
+def duplicate_trips(raw: DataFrame, broadcast_limit: int = 4_000_000) -> DataFrame:
     """Distinct raw rows that occur more than once, with ``copies``.
 
     All twenty columns form the key; Spark groups null with null and NaN
-    with NaN.  A row repeated a third of all times collapses in the map-side
-    partial aggregate, so no task receives its copies one by one.
+    with NaN.  Grouping whole rows would shuffle every row in full, so the
+    work is split in two: first only a 64-bit row hash is shuffled and
+    counted; then just the rows whose hash occurs twice or more are grouped
+    by their full values (a repeated hash may be a collision, which the
+    second grouping resolves exactly).  The repeated hashes are written to
+    the checkpoint folder and semi-joined by broadcast when at most
+    ``broadcast_limit`` of them exist; otherwise every row is grouped in
+    full.  A row repeated a third of all times collapses in the map-side
+    partial aggregates of both phases.
     """
-    return (
-        raw.groupBy(*RAW_NAMES)
-        .agg(F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    hashed = raw.withColumn("_h", _row_hash(raw))
+    repeated = (
+        hashed.select("_h").groupBy("_h").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_h")
+    ).checkpoint(eager=True)
+    if repeated.count() <= broadcast_limit:
+        rows = hashed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
+    else:
+        rows = raw
+    return rows.groupBy(*RAW_NAMES).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
 def late_trips(raw: DataFrame) -> DataFrame:

@@ -64,3 +64,13 @@ def test_table_shape_and_preview(spark):
     facts = fact_trips(trips_df(spark, [trip()] * 7))
     assert ops.table_shape(facts, "f").collect()[0].n_rows == 7
     assert ops.preview(facts, 5).count() == 5
+
+
+def test_duplicates_treat_signed_zero_and_nan_as_equal(spark):
+    from meterline.operators.profiling import duplicate_trips
+
+    rows = [trip(tolls_amount=0.0), trip(tolls_amount=-0.0), trip(tip_amount=float("nan")), trip(tip_amount=float("nan")), trip(tip_amount=9.0)]
+    df = trips_df(spark, rows)
+    for limit in (4_000_000, 0):
+        got = sorted(r.copies for r in duplicate_trips(df, broadcast_limit=limit).collect())
+        assert got == [2, 2]
