@@ -304,6 +304,38 @@ def trip_duration_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.
     return out
 
 
+AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")
+
+
+def airport_trips(clean: DataFrame, zones_dim: DataFrame, service_zones=AIRPORT_SERVICE_ZONES) -> DataFrame:
+    """Per source month, airport zone and role (pickup or dropoff): clean trip count and mean total.
+
+    One scan emits both roles of every trip; counts and sums collapse per
+    (month, role, zone id) map-side before the zone lookup is joined and
+    filtered to the airport service zones.
+    """
+    roles = F.array(
+        F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
+        F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")),
+    )
+    per_id = (
+        clean.select("source_month", "total_amount", F.explode(roles).alias("_r"))
+        .select("source_month", "total_amount", "_r.role", "_r.location_id")
+        .filter(F.col("location_id").isNotNull())
+        .groupBy("source_month", "role", "location_id")
+        .agg(F.count("*").alias("_n"), F.sum("total_amount").alias("_s"), F.count("total_amount").alias("_c"))
+    )
+    airports = zones_dim.filter(F.col("service_zone").isin(*service_zones)).select(
+        F.col("location_id").cast("long").alias("location_id"), "zone"
+    )
+    return (
+        per_id.join(airports, "location_id", "inner")
+        .groupBy("source_month", "zone", "role")
+        .agg(F.sum("_n").cast("long").alias("trip_count"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+        .select("source_month", "zone", "role", "trip_count", F.try_divide(F.col("_s"), F.col("_c")).alias("avg_total_amount"))
+    )
+
+
 __all__ = [
     "hourly_zone_demand",
     "monthly_rate_mix",
@@ -323,4 +355,5 @@ __all__ = [
     "trips_by_route",
     "trips_by_zone",
     "trip_duration_quantiles",
+    "airport_trips",
 ]

@@ -297,6 +297,16 @@ SELECT source_month, RatecodeID, max(n) AS trip_count,
        max(CASE WHEN rn = CAST(ceil(0.9 * n) AS BIGINT) THEN minutes END) AS p90_minutes
 FROM ordered GROUP BY 1, 2
 """)
+AIRPORT_TRIPS_SQL = _with("""
+, roles AS (
+  SELECT source_month, 'pickup' AS role, PULocationID AS location_id, total_amount FROM clean
+  UNION ALL SELECT source_month, 'dropoff', DOLocationID, total_amount FROM clean
+)
+SELECT r.source_month, z.zone, r.role, count(*) AS trip_count, avg(r.total_amount) AS avg_total_amount
+FROM roles r JOIN zones z ON r.location_id = z.location_id
+WHERE z.service_zone IN ('Airports', 'Airfield')
+GROUP BY 1, 2, 3
+""")
 CHECK_FOREIGN_KEYS_SQL = _with("""
 , refs AS (
   SELECT 'pickup_datetime_id' AS column_name, pickup_datetime_id AS key_value FROM facts

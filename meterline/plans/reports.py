@@ -175,3 +175,9 @@ def fare_component_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th-percentile trip minutes of clean trips per month and rate code."""
     return ops.trip_duration_quantiles(exact_clean_trips(spark, tables_dir))
+
+
+def airport_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips starting or ending at airport zones, per month, zone and role."""
+    clean = exact_clean_trips(spark, tables_dir)
+    return ops.airport_trips(clean, dim_location(zone_lookup(spark, tables_dir)))
