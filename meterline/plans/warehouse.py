@@ -41,8 +41,8 @@ from meterline.schemas import (
     DIM_LOCATION_SCHEMA,
     DIM_PAYMENT_TYPE_SCHEMA,
     DIM_RATE_CODE_SCHEMA,
-    FACT_COLUMNS,
     FACT_TRIPS_SCHEMA,
+    PRIMARY_KEYS,
 )
 from meterline.plans.cleaning import exact_clean_trips
 from meterline.sources import parquet
@@ -239,7 +239,7 @@ class Warehouse:
             kept = self.read_stored("fact_trips").filter(~F.col("source_month").isin(months))
             start = (kept.agg(F.max("trip_id")).collect()[0][0] or 0) + 1
             numbered = assign_dense_ids(facts, start=start, order_by=["source_month"], materialized=True)
-            pk_tables = {t: (dims[t], integrity_key) for t, integrity_key in _DIM_KEYS.items()}
+            pk_tables = {t: (dims[t], PRIMARY_KEYS[t]) for t in dims}
             pk_tables["fact_trips"] = (numbered.select("trip_id"), "trip_id")
             repeated = integrity.check_primary_keys(pk_tables).take(50)
             if repeated:
@@ -260,12 +260,6 @@ class Warehouse:
             parquet.delete_own_folder(spark, staging)
 
 
-_DIM_KEYS = {
-    "dim_datetime": "datetime_id",
-    "dim_location": "location_id",
-    "dim_rate_code": "rate_code_id",
-    "dim_payment_type": "payment_type_id",
-}
 
 
 def load_month_by_month(
@@ -437,7 +431,7 @@ def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null or repeated keys in the rows a load would write."""
     _, _, facts, dims = _star_in_memory(spark, tables_dir)
     numbered = assign_dense_ids(facts, start=1, order_by=["source_month"])
-    tables = {t: (dims[t], key) for t, key in _DIM_KEYS.items()}
+    tables = {t: (dims[t], PRIMARY_KEYS[t]) for t in dims}
     tables["fact_trips"] = (numbered, "trip_id")
     return integrity.check_primary_keys(tables)
 

@@ -28,7 +28,6 @@ RAW_COLUMNS: list[tuple[str, T.DataType]] = [
     ("source_month", T.StringType()),
 ]
 RAW_NAMES = [name for name, _ in RAW_COLUMNS]
-RAW_TYPES = dict(RAW_COLUMNS)
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -127,23 +126,12 @@ FACT_MAPPING: list[tuple[str | None, str, T.DataType]] = [
     *[(c, c, T.DoubleType()) for c in DOLLAR_COLUMNS],
 ]
 FACT_COLUMNS = [fact for _, fact, _ in FACT_MAPPING]
-FACT_INTEGER_COLUMNS = [fact for _, fact, t in FACT_MAPPING if isinstance(t, T.IntegerType)]
 
 FACT_TRIPS_SCHEMA = T.StructType(
     [T.StructField("trip_id", T.LongType())]
     + [T.StructField(fact, t) for _, fact, t in FACT_MAPPING]
 )
 
-# Declared text lengths (characters) of the warehouse tables.
-TEXT_LIMITS = {
-    ("dim_location", "borough"): 50,
-    ("dim_location", "zone"): 100,
-    ("dim_location", "service_zone"): 50,
-    ("fact_trips", "pickup_datetime_id"): 20,
-    ("fact_trips", "dropoff_datetime_id"): 20,
-    ("dim_datetime", "datetime_id"): 20,
-}
-
 # Primary key of each warehouse table.
 PRIMARY_KEYS = {
     "dim_datetime": "datetime_id",
