@@ -118,6 +118,26 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
             list(pool.map(create, missing))
 
+    def register(self, database: str) -> None:
+        """Register the five tables in the session catalog as ``<database>.<table>``.
+
+        The tables stay where they are (``LOCATION``); facts keep their
+        month partitions, which are recovered from the folders, so SQL such
+        as ``SELECT ... FROM star.fact_trips WHERE source_month = '2023-01'``
+        prunes to one month.
+        """
+        spark = self.spark
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for table in TABLES:
+            schema = _STORED[table]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            partition = " PARTITIONED BY (`source_month`)" if table == "fact_trips" else ""
+            location = self.path(table).replace("'", "\\'")
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) USING parquet{partition} LOCATION '{location}'"
+            )
+        spark.sql(f"ALTER TABLE `{database}`.`fact_trips` RECOVER PARTITIONS")
+
     def row_counts(self) -> DataFrame:
         """``table_name, row_count`` of the five tables."""
         parts = [

@@ -122,3 +122,19 @@ def test_dense_ids_under_any_partitioning(spark, parts):
     for r in out:
         by_month.setdefault(r.m, []).append(r.trip_id)
     assert max(by_month["0"]) < min(by_month["1"]) and max(by_month["1"]) < min(by_month["2"])
+
+
+def test_registered_tables_answer_sql(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    clean = _clean(spark, 30, "2023-01").unionByName(_clean(spark, 20, "2023-02"))
+    wh.load_months(clean, _zones(spark))
+    wh.register("star_test")
+    total = spark.sql("SELECT count(*) AS n FROM star_test.fact_trips").collect()[0].n
+    assert total == clean.count()
+    one = spark.sql("SELECT count(*) AS n FROM star_test.fact_trips WHERE source_month = '2023-02'").collect()[0].n
+    assert one == clean.filter("source_month = '2023-02'").count()
+    by_code = spark.sql(
+        "SELECT r.description, count(*) AS trip_count FROM star_test.fact_trips f "
+        "JOIN star_test.dim_rate_code r ON f.rate_code_id = r.rate_code_id GROUP BY r.description"
+    ).collect()
+    assert sum(r.trip_count for r in by_code) == total
