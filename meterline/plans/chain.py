@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import model as model_ops
-from meterline.operators import reports as report_ops
 from meterline.plans.cleaning import read_clean_trips, run_cleaning
 from meterline.plans.model import train_from_clean
+from meterline.plans.reports import refresh_dashboard
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.constant import constant_frame
 from meterline.sources.landing import land_trip_files
@@ -23,7 +23,8 @@ def run_landed_months(
 
     Returns one row per step and measure (``step, measure, value``): files
     landed and failed, raw and clean rows, facts loaded, rows of each
-    dashboard report, and the fare model's test RMSE and gate.
+    dashboard report (written under ``<work_dir>/reports``), and the fare
+    model's test RMSE and gate.
     """
     landed = land_trip_files(manifest, join_path(work_dir, "landing"))
     ok = landed.filter(F.col("error").isNull())
@@ -52,20 +53,10 @@ def run_landed_months(
     clean = read_clean_trips(spark, clean_dir)
     wh = Warehouse(spark, join_path(work_dir, "star"))
     wh.load_months(clean, zones)
-    fact = wh.table("fact_trips")
-    out.append(("load", "fact_rows", float(fact.count())))
+    out.append(("load", "fact_rows", float(wh.table("fact_trips").count())))
 
-    loc, hours = wh.table("dim_location"), wh.table("dim_datetime")
-    reports = {
-        "payment_detail": report_ops.payment_detail(fact, wh.table("dim_payment_type")),
-        "trips_by_rate_code": report_ops.trips_by_rate_code(fact, wh.table("dim_rate_code")),
-        "pickup_heatmap_matrix": report_ops.pickup_heatmap_matrix(report_ops.pickup_heatmap(fact, hours)),
-        "top_pickup_zones": report_ops.top_zones(fact, loc, "pickup"),
-        "top_dropoff_zones": report_ops.top_zones(fact, loc, "dropoff"),
-        "top_routes": report_ops.top_routes(fact, loc),
-    }
-    for name, df in reports.items():
-        out.append(("report", name, float(df.count())))
+    for row in refresh_dashboard(wh, join_path(work_dir, "reports")).collect():
+        out.append(("report", row.report, float(row.row_count)))
 
     run = train_from_clean(clean)
     gate = model_ops.rmse_report(run.scored(), run.n_train).collect()[0]

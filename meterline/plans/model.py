@@ -43,33 +43,40 @@ def train_from_clean(clean: DataFrame, iterative: bool = False, seed: int = 42)
 
 
 def fare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven fare-model features and the total-amount label of each clean trip."""
     return ops.fare_features(exact_clean_trips(spark, tables_dir))
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete feature rows with is_test: exactly ceil(0.2 n) test rows, reproducible with seed 42."""
     return ops.split_train_test(fare_features(spark, tables_dir))
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split rows with four z-scored columns (training mean, population deviation)."""
     split = split_train_test(spark, tables_dir)
     return ops.standardize(split, ops.fit_scaler(split))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's model input vector, label and is_test."""
     return ops.assemble_features(standardize_features(spark, tables_dir))
 
 
 def train_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coefficients (intercept first) of the fare model on the training rows."""
     run = train_from_clean(exact_clean_trips(spark, tables_dir))
     return ops.coefficients(run.model)
 
 
 def fit_fare_model_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same least-squares model reached by L-BFGS iterations to a tight tolerance."""
     run = train_from_clean(exact_clean_trips(spark, tables_dir), iterative=True)
     return ops.coefficients(run.model)
 
 
 def predict_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows' features, actual total and unclamped prediction."""
     return train_from_clean(exact_clean_trips(spark, tables_dir)).scored()
 
 
@@ -85,4 +92,5 @@ def fare_prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fare_error_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test RMSE of the fare model per rate code."""
     return ops.error_by_rate_code(predict_fares(spark, tables_dir))

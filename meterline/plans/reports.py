@@ -8,7 +8,6 @@ clean trips.  Dimension joins happen after the facts are pre-aggregated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.operators import profiling
 from meterline.operators import reports as ops
@@ -35,6 +34,7 @@ class StarInputs:
 
 
 def payment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact's distance, total, tip and payment code with the payment description."""
     s = StarInputs(spark, tables_dir)
     return ops.payment_detail(s.fact, s.dim_payment)
 
@@ -45,44 +45,53 @@ def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tip_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment description: trips, mean tip and total, and the share of trips with a tip."""
     return ops.tip_by_payment_type(payment_detail(spark, tables_dir))
 
 
 def trips_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact count per rate code description, most frequent first."""
     s = StarInputs(spark, tables_dir)
     return ops.trips_by_rate_code(s.fact, s.dim_rate)
 
 
 def pickup_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact count per pickup weekday (Sunday 0) and hour, non-empty cells only."""
     s = StarInputs(spark, tables_dir)
     return ops.pickup_heatmap(s.fact, s.dim_hours)
 
 
 def pickup_heatmap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heat map pivoted to seven weekday rows (Monday first) and 24 hour columns."""
     return ops.pickup_heatmap_matrix(pickup_heatmap(spark, tables_dir))
 
 
 def trips_by_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact count per pickup (zone, borough) text."""
     s = StarInputs(spark, tables_dir)
     return ops.trips_by_zone(s.fact, s.dim_location, "pickup")
 
 
 def trips_by_dropoff_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact count per dropoff (zone, borough) text."""
     s = StarInputs(spark, tables_dir)
     return ops.trips_by_zone(s.fact, s.dim_location, "dropoff")
 
 
 def trips_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact count per directed pair of pickup and dropoff zone names."""
     s = StarInputs(spark, tables_dir)
     return ops.trips_by_route(s.fact, s.dim_location)
 
 
 def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup zones, labelled 'zone (borough)'."""
     s = StarInputs(spark, tables_dir)
     return ops.top_zones(s.fact, s.dim_location, "pickup", 10)
 
 
 def top_dropoff_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest dropoff zones, labelled 'zone (borough)'."""
     s = StarInputs(spark, tables_dir)
     return ops.top_zones(s.fact, s.dim_location, "dropoff", 10)
 
@@ -94,65 +103,90 @@ def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_fare_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per directed route of zone names: trips and mean total, distance and tip."""
     s = StarInputs(spark, tables_dir)
     return ops.route_fare_summary(s.fact, s.dim_location)
 
 
 def hourly_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips per pickup zone id and wall-clock pickup hour: a demand time series."""
     return ops.hourly_zone_demand(exact_clean_trips(spark, tables_dir))
 
 
 def monthly_rate_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips per source month and rate code description."""
     return ops.monthly_rate_mix(exact_clean_trips(spark, tables_dir), dim_rate_code(spark))
 
 
 def pickup_heatmap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips per source month, pickup weekday (Sunday 0) and hour."""
     return ops.pickup_heatmap_by_month(exact_clean_trips(spark, tables_dir))
 
 
 def top_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most travelled routes between zone names within each source month."""
     clean = exact_clean_trips(spark, tables_dir)
     return ops.top_routes_by_month(clean, dim_location(zone_lookup(spark, tables_dir)), 10)
 
 
 def duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows delivered more than once, with their number of copies."""
     return profiling.duplicate_trips(raw_trips(spark, tables_dir))
 
 
 def late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose wall-clock pickup month differs from their file's month."""
     return profiling.late_trips(raw_trips(spark, tables_dir))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source month and raw column: rows holding null there, and all rows."""
     return profiling.column_null_profile(raw_trips(spark, tables_dir))
 
 
-def dashboard_reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The six dashboard reports from one set of facts and dimensions.
-
-    The clean trips are cut once (two small quantile jobs) and shared by all
-    six; each report is then one pre-aggregating pass over the facts.
-    """
-    s = StarInputs(spark, tables_dir)
+def dashboard_from_warehouse(wh) -> dict[str, DataFrame]:
+    """The six dashboard reports (the heat map in both shapes) from a loaded warehouse's tables."""
+    fact = wh.table("fact_trips")
+    loc = wh.table("dim_location")
+    heat = ops.pickup_heatmap(fact, wh.table("dim_datetime"))
     return {
-        "payment_detail": ops.payment_detail(s.fact, s.dim_payment),
-        "trips_by_rate_code": ops.trips_by_rate_code(s.fact, s.dim_rate),
-        "pickup_heatmap_matrix": ops.pickup_heatmap_matrix(ops.pickup_heatmap(s.fact, s.dim_hours)),
-        "top_pickup_zones": ops.top_zones(s.fact, s.dim_location, "pickup", 10),
-        "top_dropoff_zones": ops.top_zones(s.fact, s.dim_location, "dropoff", 10),
-        "top_routes": ops.top_routes(s.fact, s.dim_location, 10),
+        "payment_detail": ops.payment_detail(fact, wh.table("dim_payment_type")),
+        "trips_by_rate_code": ops.trips_by_rate_code(fact, wh.table("dim_rate_code")),
+        "pickup_heatmap": heat,
+        "pickup_heatmap_matrix": ops.pickup_heatmap_matrix(heat),
+        "top_pickup_zones": ops.top_zones(fact, loc, "pickup", 10),
+        "top_dropoff_zones": ops.top_zones(fact, loc, "dropoff", 10),
+        "top_routes": ops.top_routes(fact, loc, 10),
     }
 
 
-def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per dashboard report with its row count, from a single run of all six."""
-    reports = dashboard_reports(spark, tables_dir)
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-             for name, df in reports.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def refresh_dashboard(wh, out_dir: str) -> DataFrame:
+    """Write every dashboard report under ``out_dir``; returns ``report, row_count, path``.
+
+    Each report is one pre-aggregating pass over the stored facts; the
+    written copies are what a dashboard reads, so viewing never rescans trips.
+    """
+    from meterline.sources.constant import constant_frame
+    from meterline.workspace import join_path
+
+    spark = wh.spark
+    rows = []
+    for name, df in dashboard_from_warehouse(wh).items():
+        path = join_path(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return constant_frame(spark, rows, "report string, row_count bigint, path string")
+
+
+def dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse from the tables, then refresh the dashboard reports from it in one run."""
+    from meterline.plans.warehouse import Warehouse
+    from meterline.workspace import join_path, new_work_dir
+
+    work = new_work_dir(spark, "dashboard")
+    wh = Warehouse(spark, join_path(work, "star"))
+    wh.load_months(exact_clean_trips(spark, tables_dir), zone_lookup(spark, tables_dir))
+    return refresh_dashboard(wh, join_path(work, "reports"))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def _finish(query) -> None:
 
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate arriving trip rows and apply the rate rules; each survivor is written once."""
     work = new_work_dir(spark, "stream-clean")
     out = join_path(work, "out")
     _finish(st.stream_clean_trips(_trip_stream(spark, tables_dir), out, join_path(work, "checkpoint")))
@@ -31,6 +32,7 @@ def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of valid trips per wall-clock pickup hour, late rows included."""
     work = new_work_dir(spark, "stream-hours")
     out = join_path(work, "out")
     _finish(st.stream_hourly_pickups(_trip_stream(spark, tables_dir), out, join_path(work, "checkpoint")))
@@ -38,6 +40,7 @@ def stream_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of rate-ruled trips per pickup zone name and borough."""
     work = new_work_dir(spark, "stream-zones")
     out = join_path(work, "out")
     zones = zone_lookup(spark, tables_dir)
@@ -47,6 +50,7 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean each arriving monthly file with its own cutoff and load it into a warehouse."""
     from meterline.plans.warehouse import Warehouse
 
     work = new_work_dir(spark, "stream-load")

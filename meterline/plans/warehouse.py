@@ -427,12 +427,14 @@ def _star_in_memory(spark: SparkSession, tables_dir: str):
 
 
 def build_dim_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour dimension of the clean trips: every hour in which a trip starts or ends."""
     from meterline.operators.star import dim_datetime
 
     return dim_datetime(exact_clean_trips(spark, tables_dir))
 
 
 def build_fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fact row per clean trip: hour keys, integer codes and the eleven measures."""
     from meterline.operators.star import fact_trips
 
     return fact_trips(exact_clean_trips(spark, tables_dir))

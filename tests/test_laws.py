@@ -103,7 +103,8 @@ def test_standardized_columns_use_training_statistics(spark):
 
 
 def test_dashboard_reports_come_from_one_run(spark):
-    counts = {r.report: r.row_count for r in reports.dashboard_summary(spark, tables(SMALL)).collect()}
+    counts = {r.report: r.row_count for r in reports.dashboard_reports(spark, tables(SMALL)).collect()}
     assert counts["pickup_heatmap_matrix"] == 7
+    assert counts["pickup_heatmap"] == reports.pickup_heatmap(spark, tables(SMALL)).count()
     assert counts["top_routes"] == 10 and counts["top_pickup_zones"] == 10
     assert counts["payment_detail"] > 0
