@@ -96,12 +96,32 @@ def exact_quantile_by(
     ``cutoff`` is the ``k = ceil(p * n_rows)``-th smallest non-null value,
     ``n_below`` counts values strictly below it and ``n_equal`` values equal
     to it.  Nulls are ignored.  ``rank`` replaces ``ceil(p * n_rows)`` by a
-    fixed position (``p`` then only centres the band).  Runs two or three Spark jobs whose results,
-    one row per group, are collected; the trips themselves never leave the
-    executors.
+    fixed position (``p`` then only centres the band).
+    """
+    out = exact_quantiles_by(df, value, [p], groups, accuracy, None if rank is None else [rank])
+    return out.drop("quantile")
+
+
+def exact_quantiles_by(
+    df: DataFrame,
+    value: str,
+    ps: Sequence[float],
+    groups: Sequence[str] = (),
+    accuracy: int = 100_000,
+    ranks: Sequence[int] | None = None,
+) -> DataFrame:
+    """Several exact order statistics per group from the same two passes.
+
+    Columns: ``groups..., quantile, n_rows, k, cutoff, n_below, n_equal``,
+    one row per group and entry of ``ps``.  Runs two Spark jobs (a third only
+    if a band missed its position) whose results, one row per group and
+    quantile, are collected; the rows themselves never leave the executors.
+    The approximate summaries keep about ``accuracy`` entries per group and
+    task, so this is meant for few groups (months, rate codes).
     """
     spark = df.sparkSession
     groups = list(groups)
+    ps = list(ps)
     dtype = df.schema[value].dataType
     floating = _is_floating(dtype)
     keys = groups or [_ALL]
@@ -114,13 +134,15 @@ def exact_quantile_by(
     ranked = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v) if floating else v
 
     margin = 3.0 / accuracy
-    p_low, p_high = max(0.0, p - margin), min(1.0, p + margin)
+    band_ps = []
+    for p in ps:
+        band_ps += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = base.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.count_if(~not_nan).alias("n_nan"),
         F.min(F.when(not_nan, v)).alias("vmin"),
         F.max(F.when(not_nan, v)).alias("vmax"),
-        F.percentile_approx(ranked, [p_low, p_high], accuracy).alias("band"),
+        F.percentile_approx(ranked, band_ps, accuracy).alias("band"),
     )
     key_fields = [base.schema[k] for k in keys]
     results: dict[tuple, tuple] = {}
@@ -128,14 +150,14 @@ def exact_quantile_by(
     for row in stats.collect():
         key = tuple(row[k] for k in keys)
         n, n_nan = row["n"], row["n_nan"]
-        k = target_rank(p, n) if rank is None else max(1, min(n, rank))
-        if k > n - n_nan:
-            results[key] = (n, k, float("nan"), n - n_nan, n_nan)
-            continue
-        low, high = row["band"]
-        low = max(low, row["vmin"])
-        high = min(high, row["vmax"])
-        pending.append((key, n, k, low, high, row["vmin"], row["vmax"]))
+        for q, p in enumerate(ps):
+            k = target_rank(p, n) if ranks is None else max(1, min(n, ranks[q]))
+            if k > n - n_nan:
+                results[(*key, q)] = (n, k, float("nan"), n - n_nan, n_nan)
+                continue
+            low = max(row["band"][2 * q], row["vmin"])
+            high = min(row["band"][2 * q + 1], row["vmax"])
+            pending.append(((*key, q), n, k, low, high, row["vmin"], row["vmax"]))
 
     bound_type = dtype if floating else T.LongType()
     if not floating:
@@ -143,15 +165,17 @@ def exact_quantile_by(
     for attempt in range(2):
         if not pending:
             break
-        bounds = [(*key, lo if attempt == 0 else vmin, hi if attempt == 0 else vmax, k)
-                  for key, n, k, lo, hi, vmin, vmax in pending]
+        bounds = [
+            (*qkey, lo if attempt == 0 else vmin, hi if attempt == 0 else vmax, k)
+            for qkey, n, k, lo, hi, vmin, vmax in pending
+        ]
         hits = _band_hits(spark, base, keys, key_fields, bound_type, bounds)
         missed = []
         for item in pending:
-            key, n, k = item[0], item[1], item[2]
-            if key in hits:
-                cutoff, n_equal, n_below = hits[key]
-                results[key] = (n, k, cutoff, n_below, n_equal)
+            qkey, n, k = item[0], item[1], item[2]
+            if qkey in hits:
+                cutoff, n_equal, n_below = hits[qkey]
+                results[qkey] = (n, k, cutoff, n_below, n_equal)
             else:
                 missed.append(item)
         pending = missed
@@ -161,6 +185,7 @@ def exact_quantile_by(
     out_schema = T.StructType(
         [base.schema[g] for g in groups]
         + [
+            T.StructField("quantile", T.DoubleType()),
             T.StructField("n_rows", T.LongType()),
             T.StructField("k", T.LongType()),
             T.StructField("cutoff", dtype if floating else df.schema[value].dataType),
@@ -169,22 +194,25 @@ def exact_quantile_by(
         ]
     )
     rows = [
-        (*(key if groups else ()), n, k, cutoff, n_below, n_equal)
-        for key, (n, k, cutoff, n_below, n_equal) in sorted(results.items(), key=lambda kv: str(kv[0]))
+        (*(qkey[:-1] if groups else ()), float(ps[qkey[-1]]), n, k, cutoff, n_below, n_equal)
+        for qkey, (n, k, cutoff, n_below, n_equal) in sorted(results.items(), key=lambda kv: str(kv[0]))
     ]
     return constant_frame(spark, rows, out_schema)
 
 
 def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) -> dict:
-    """For each group, the band value where the running count first reaches ``k``.
+    """For each group and quantile, the band value where the running count first reaches ``k``.
 
-    Values below the band collapse to one row per group, values above to
-    another, and values inside to one row each; a single running sum over
-    that small table (ordered below, band values, above) finds the value.
+    Every row meets the bounds of each quantile of its group (a broadcast
+    lookup); values below a band collapse to one row per group and
+    quantile, values above to another, and values inside to one row each.
+    A single running sum over that small table (ordered below, band values,
+    above) finds each value.
     """
     bounds_schema = T.StructType(
         list(key_fields)
         + [
+            T.StructField("_q", T.IntegerType()),
             T.StructField("_lo", bound_type),
             T.StructField("_hi", bound_type),
             T.StructField("_k", T.LongType()),
@@ -196,18 +224,18 @@ def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) ->
     counted = (
         base.join(bounds_df, list(keys), "inner")
         .withColumn("_cls", cls)
-        .groupBy(*keys, "_k", "_cls", F.when(F.col("_cls") == 1, v).alias("_bv"))
+        .groupBy(*keys, "_q", "_k", "_cls", F.when(F.col("_cls") == 1, v).alias("_bv"))
         .agg(F.count("*").alias("_c"))
     )
-    running = Window.partitionBy(*keys).orderBy("_cls", "_bv").rowsBetween(
+    running = Window.partitionBy(*keys, "_q").orderBy("_cls", "_bv").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     band = (
         counted.withColumn("_cum", F.sum("_c").over(running))
         .filter((F.col("_cls") == 1) & (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-        .select(*keys, "_bv", "_c", (F.col("_cum") - F.col("_c")).alias("_n_below"))
+        .select(*keys, "_q", "_bv", "_c", (F.col("_cum") - F.col("_c")).alias("_n_below"))
     )
-    return {tuple(r[k] for k in keys): (r["_bv"], r["_c"], r["_n_below"]) for r in band.collect()}
+    return {(*(r[k] for k in keys), r["_q"]): (r["_bv"], r["_c"], r["_n_below"]) for r in band.collect()}
 
 
-__all__ = ["approx_quantile_by", "exact_quantile_by", "target_rank"]
+__all__ = ["approx_quantile_by", "exact_quantile_by", "exact_quantiles_by", "target_rank"]

@@ -283,25 +283,21 @@ def trip_duration_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.
     """Per source month and rate code: trip count and exact duration quantiles in minutes.
 
     Each quantile is the value at position ``ceil(q * n)`` of the group's
-    sorted durations, computed by the bounded two-pass order statistic, so a
-    month or rate code holding most trips never lands in one task.
+    sorted durations.  All quantiles come from the same two passes of the
+    bounded order statistic, so a month or rate code holding most trips
+    never lands in one task.
     """
-    from meterline.operators.quantiles import exact_quantile_by
+    from meterline.operators.quantiles import exact_quantiles_by
 
-    minutes = (
-        F.unix_micros(F.to_timestamp(F.col("tpep_dropoff_datetime")))
-        - F.unix_micros(F.to_timestamp(F.col("tpep_pickup_datetime")))
-    ) / F.lit(60_000_000.0)
-    durations = clean.select("source_month", "RatecodeID", minutes.alias("minutes"))
+    # Wall-clock difference of the zone-less times; no session time zone is involved.
+    minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / F.lit(
+        60_000_000.0
+    )
+    durations = clean.filter(F.col("RatecodeID").isNotNull()).select("source_month", "RatecodeID", minutes.alias("minutes"))
     keys = ["source_month", "RatecodeID"]
-    out = None
-    for q in quantiles:
-        label = f"p{int(round(q * 100))}_minutes"
-        part = exact_quantile_by(durations.filter(F.col("RatecodeID").isNotNull()), "minutes", q, keys).select(
-            *keys, F.col("n_rows").alias("trip_count"), F.col("cutoff").alias(label)
-        )
-        out = part if out is None else out.join(part.drop("trip_count"), keys)
-    return out
+    long = exact_quantiles_by(durations, "minutes", list(quantiles), keys)
+    labels = [F.max(F.when(F.col("quantile") == F.lit(float(q)), F.col("cutoff"))).alias(f"p{int(round(q * 100))}_minutes") for q in quantiles]
+    return long.groupBy(*keys).agg(F.max("n_rows").alias("trip_count"), *labels)
 
 
 AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")

@@ -58,3 +58,18 @@ def test_labels_keep_nulls(spark):
     rows = df.select(location_label("z", "b").alias("l"), route_label("z", "b").alias("r")).collect()
     assert rows[0].l == "A (B)" and rows[0].r == "A to B"
     assert rows[1].l is None and rows[1].r is None
+
+
+def test_trip_minutes_are_wall_clock_across_a_clock_change(spark):
+    from meterline.operators.reports import trip_duration_quantiles
+    from tests.helpers import trip, trips_df
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        start = dt.datetime(2023, 3, 12, 1, 50)
+        df = trips_df(spark, [trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=80))])
+        row = trip_duration_quantiles(df).collect()[0]
+        assert row.p50_minutes == 80.0 and row.trip_count == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
