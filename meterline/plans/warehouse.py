@@ -51,11 +51,16 @@ from meterline.workspace import exists, join_path
 
 
 class WarehouseLoadError(RuntimeError):
-    """A load was refused before writing facts; ``report`` holds the violations."""
+    """A load was refused before writing facts.
 
-    def __init__(self, message: str, report: list | None = None):
+    ``report`` holds every violation: a list of rows for small reports, or
+    the violation DataFrame itself, checkpointed so it outlives the load's
+    staging folder, which the caller can show or store in full.
+    """
+
+    def __init__(self, message: str, report=None):
         super().__init__(message)
-        self.report = report or []
+        self.report = report if report is not None else []
 
 
 _HOURS_STORED = T.StructType(list(DIM_DATETIME_SCHEMA.fields) + [T.StructField("first_source_month", T.StringType())])
@@ -158,7 +163,7 @@ class Warehouse:
         ]:
             new = insert_if_absent(self.read_stored(table), rows, key)
             new = constant_frame(self.spark, [tuple(r) for r in new.collect()], _STORED[table])  # a handful of rows
-            if new.take(1):
+            if not new.isEmpty():
                 parquet.append(new, self.path(table))
 
     def load_zones(self, zones: DataFrame, cascade: bool = False) -> None:
@@ -184,10 +189,9 @@ class Warehouse:
                 used.filter(F.col("location_id").isNotNull())
                 .distinct()
                 .join(staged.select("location_id"), "location_id", "left_anti")
-                .take(20)
             )
-            if orphans:
-                raise WarehouseLoadError("reload would orphan loaded facts", orphans)
+            if not orphans.isEmpty():
+                raise WarehouseLoadError("reload would orphan loaded facts", orphans.checkpoint(eager=True))
         parquet.write_replacing(staged, self.path("dim_location"))
 
     def truncate_facts(self) -> None:
@@ -252,18 +256,18 @@ class Warehouse:
 
             facts = staged.drop("_problems")
             dims = {t: self.table(t) for t in ["dim_datetime", "dim_location", "dim_rate_code", "dim_payment_type"]}
-            orphans = integrity.check_foreign_keys(facts, dims).take(50)
-            if orphans:
-                raise WarehouseLoadError("facts reference keys missing from the dimensions", orphans)
+            orphans = integrity.check_foreign_keys(facts, dims)
+            if not orphans.isEmpty():
+                raise WarehouseLoadError("facts reference keys missing from the dimensions", orphans.checkpoint(eager=True))
 
             kept = self.read_stored("fact_trips").filter(~F.col("source_month").isin(months))
             start = (kept.agg(F.max("trip_id")).collect()[0][0] or 0) + 1
             numbered = assign_dense_ids(facts, start=start, order_by=["source_month"], materialized=True)
             pk_tables = {t: (dims[t], PRIMARY_KEYS[t]) for t in dims}
             pk_tables["fact_trips"] = (numbered.select("trip_id"), "trip_id")
-            repeated = integrity.check_primary_keys(pk_tables).take(50)
-            if repeated:
-                raise WarehouseLoadError("primary keys are null or repeated", repeated)
+            repeated = integrity.check_primary_keys(pk_tables)
+            if not repeated.isEmpty():
+                raise WarehouseLoadError("primary keys are null or repeated", repeated.checkpoint(eager=True))
 
             parquet.write_replacing_partitions(
                 numbered.select(*FACT_TRIPS_SCHEMA.fieldNames(), "source_month"),

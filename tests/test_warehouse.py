@@ -74,9 +74,11 @@ def test_reload_that_orphans_facts_is_refused(spark):
 def test_unknown_payment_code_blocks_the_facts(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     clean = _clean(spark).withColumn("payment_type", F.lit(0).cast("long"))
-    with pytest.raises(WarehouseLoadError):
+    with pytest.raises(WarehouseLoadError) as failure:
         wh.load_months(clean, _zones(spark))
     assert wh.table("fact_trips").count() == 0
+    report = failure.value.report.collect()
+    assert [(r.column_name, r.key_value, r.trip_count) for r in report] == [("payment_type_id", "0", clean.count())]
 
 
 def test_foreign_key_report_ignores_nulls(spark):
