@@ -8,6 +8,8 @@ from meterline.functions.time import (
     hour_floor,
     hour_key,
     is_weekend,
+    wall_clock_micros,
+    wall_clock_minutes_between,
     weekday_monday0,
     weekday_sunday0,
     weekday_sunday1,
@@ -24,6 +26,8 @@ __all__ = [
     "price_per_mile",
     "round_to_int",
     "route_label",
+    "wall_clock_micros",
+    "wall_clock_minutes_between",
     "weekday_monday0",
     "weekday_sunday0",
     "weekday_sunday1",

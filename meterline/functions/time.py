@@ -82,3 +82,22 @@ def day_name(dow_sunday0: Column | str) -> Column:
     """Full English name of a Sunday-0 weekday number."""
     names = F.array(*[F.lit(n) for n in DAY_NAMES_SUNDAY_FIRST])
     return F.element_at(names, _col(dow_sunday0).cast("int") + 1)
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of the wall-clock time itself, as if it were UTC.
+
+    Differences of these values are wall-clock durations.  Converting through
+    the session zone instead would move times inside a skipped
+    daylight-saving hour (02:30 on a spring-forward day becomes 03:30).
+    """
+    t = _col(ts)
+    as_utc = F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t), F.lit("UTC")
+    )
+    return F.unix_micros(as_utc)
+
+
+def wall_clock_minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock minutes from ``start`` to ``end``, never shifted by a time zone."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(60_000_000.0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.labels import location_label, route_label
-from meterline.functions.time import day_name, hour_floor, weekday_sunday0
+from meterline.functions.time import day_name, hour_floor, wall_clock_minutes_between, weekday_sunday0
 from meterline.schemas import DAY_NAMES_MONDAY_FIRST, PICKUP
 from meterline.sources.constant import constant_frame
 
@@ -289,10 +289,7 @@ def trip_duration_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.
     """
     from meterline.operators.quantiles import exact_quantiles_by
 
-    # Wall-clock difference of the zone-less times; no session time zone is involved.
-    minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / F.lit(
-        60_000_000.0
-    )
+    minutes = wall_clock_minutes_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
     durations = clean.filter(F.col("RatecodeID").isNotNull()).select("source_month", "RatecodeID", minutes.alias("minutes"))
     keys = ["source_month", "RatecodeID"]
     long = exact_quantiles_by(durations, "minutes", list(quantiles), keys)

@@ -94,3 +94,32 @@ def test_ordered_reports_keep_sql_order(spark, name):
     statement = {c[0]: c[2] for c in CASES}[name]
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert got == [tuple(r) for r in duck(statement, folder)]
+
+
+ZONE_SENSITIVE = [
+    "build_dim_datetime",
+    "build_fact_trips",
+    "hourly_zone_demand",
+    "late_trips",
+    "pickup_heatmap",
+    "pickup_heatmap_by_month",
+    "fare_features",
+    "trip_duration_quantiles",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_time_jobs_ignore_the_session_time_zone(spark, name):
+    """Wall-clock results stay the same under a zone with a daylight-saving change and ANSI off."""
+    job = {c[0]: c[1] for c in CASES}[name]
+    statement = {c[0]: c[2] for c in CASES}[name]
+    folder = tables("sf0.01")
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = job(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert bag(got) == bag(duck(statement, folder))

@@ -68,8 +68,11 @@ def test_trip_minutes_are_wall_clock_across_a_clock_change(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         start = dt.datetime(2023, 3, 12, 1, 50)
-        df = trips_df(spark, [trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=80))])
-        row = trip_duration_quantiles(df).collect()[0]
-        assert row.p50_minutes == 80.0 and row.trip_count == 1
+        rows = [
+            trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=80)),
+            trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=40, seconds=30)),
+        ]
+        row = trip_duration_quantiles(trips_df(spark, rows)).collect()[0]
+        assert (row.p50_minutes, row.p90_minutes, row.trip_count) == (40.5, 80.0, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
