@@ -109,6 +109,20 @@ def problem_tags(integer_columns: Mapping[str, str], text_limits: Mapping[str, i
     return F.filter(F.array(*tags), lambda t: t.isNotNull())
 
 
+def problem_flag(integer_columns: Mapping[str, str], text_limits: Mapping[str, int]) -> Column:
+    """True when a row has any value the declared types cannot hold (a plain, code-generated predicate).
+
+    Cheaper than :func:`problem_tags` on every row; the tags are only needed
+    to describe rows once a flag is set.
+    """
+    conditions = [cond for source in integer_columns.values() for _, cond in integer_problems(source)]
+    conditions += [F.length(F.col(c)) > F.lit(limit) for c, limit in text_limits.items()]
+    flag = F.lit(False)
+    for cond in conditions:
+        flag = flag | F.coalesce(cond, F.lit(False))
+    return flag
+
+
 def count_problems(tagged: DataFrame, table_name: str, tags_column: str = "_problems") -> DataFrame:
     """``table_name, column_name, problem, row_count`` from a column of problem tags."""
     return (
@@ -177,5 +191,6 @@ __all__ = [
     "conform_fact_types",
     "count_problems",
     "integer_problems",
+    "problem_flag",
     "problem_tags",
 ]

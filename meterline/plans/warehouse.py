@@ -224,18 +224,19 @@ class Warehouse:
         if zones is not None:
             self.load_zones(zones)
         staging = join_path(staging_root or join_path(self.root, "_staging"), f"run-{uuid.uuid4().hex[:12]}")
-        tags = integrity.problem_tags(integrity.FACT_INTEGER_SOURCES, {})
+        flag = integrity.problem_flag(integrity.FACT_INTEGER_SOURCES, {})
         try:
-            clean.select(*fact_columns(clean), "source_month", tags.alias("_problems")).write.parquet(staging)
+            clean.select(*fact_columns(clean), "source_month", flag.alias("_problems")).write.parquet(staging)
             staged = spark.read.parquet(staging)
             # One pass over the staged facts: the months, their sizes and whether any value fails its type.
             summary = (
                 staged.groupBy("source_month")
-                .agg(F.count("*").alias("fact_rows"), F.max(F.size("_problems")).alias("worst"))
+                .agg(F.count("*").alias("fact_rows"), F.max(F.col("_problems").cast("int")).alias("worst"))
                 .collect()
             )
             if any((r["worst"] or 0) > 0 for r in summary):
-                problems = integrity.count_problems(staged, "fact_trips").collect()
+                tags = integrity.problem_tags(integrity.FACT_INTEGER_SOURCES, {})
+                problems = integrity.count_problems(clean.select(tags.alias("_problems")), "fact_trips").collect()
                 raise WarehouseLoadError("clean trips hold values the fact types cannot store", problems)
             months = sorted(r["source_month"] for r in summary)
             sizes = {r["source_month"]: r["fact_rows"] for r in summary}

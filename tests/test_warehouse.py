@@ -140,3 +140,12 @@ def test_registered_tables_answer_sql(spark):
         "JOIN star_test.dim_rate_code r ON f.rate_code_id = r.rate_code_id GROUP BY r.description"
     ).collect()
     assert sum(r.trip_count for r in by_code) == total
+
+
+def test_values_the_types_cannot_hold_block_the_facts(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    clean = _clean(spark).withColumn("passenger_count", F.lit(1.5))
+    with pytest.raises(WarehouseLoadError) as failure:
+        wh.load_months(clean, _zones(spark))
+    assert wh.table("fact_trips").count() == 0
+    assert [(r.column_name, r.problem) for r in failure.value.report] == [("passenger_count", "fraction")]
