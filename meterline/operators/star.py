@@ -54,8 +54,8 @@ def trip_hours(clean: DataFrame) -> DataFrame:
     )
 
 
-def hour_rows(hours: DataFrame) -> DataFrame:
-    """Calendar fields of each hour start in ``timestamp_value``."""
+def hour_rows(hours: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar fields of each hour start in ``timestamp_value``; ``keep`` names columns carried along."""
     ts = F.col("timestamp_value")
     return hours.select(
         hour_key(ts).alias("datetime_id"),
@@ -66,6 +66,7 @@ def hour_rows(hours: DataFrame) -> DataFrame:
         F.hour(ts).alias("hour"),
         weekday_sunday1(ts).alias("weekday"),
         is_weekend(ts).alias("is_weekend"),
+        *[F.col(c) for c in keep],
     )
 
 
@@ -97,14 +98,16 @@ def fact_trips(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return clean.select(*fact_columns(clean), *[F.col(c) for c in keep])
 
 
-def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str, unique: bool = False) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``existing``, one per key.
 
     Existing rows always win and are never changed.  Both sides are
     dimension tables, so the anti join is cheap; ``dropDuplicates`` keeps
-    one incoming row per new key.
+    one incoming row per new key unless the caller says keys are ``unique``.
     """
-    fresh = incoming.filter(F.col(key).isNotNull()).dropDuplicates([key])
+    fresh = incoming.filter(F.col(key).isNotNull())
+    if not unique:
+        fresh = fresh.dropDuplicates([key])
     return fresh.join(existing.select(key), key, "left_anti")
 
 

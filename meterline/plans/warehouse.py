@@ -200,9 +200,9 @@ class Warehouse:
         empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path("fact_trips"))
         parquet.write_replacing(constant_frame(self.spark, [], _LOADS), self.path("_completed_loads"))
 
-    def insert_hours(self, hours: DataFrame) -> None:
+    def insert_hours(self, hours: DataFrame, unique: bool = False) -> None:
         """Append hour rows (with ``first_source_month``) whose key is not stored yet."""
-        new = insert_if_absent(self.read_stored("dim_datetime"), hours, "datetime_id")
+        new = insert_if_absent(self.read_stored("dim_datetime"), hours, "datetime_id", unique=unique)
         parquet.append(new.select(*_HOURS_STORED.fieldNames()), self.path("dim_datetime"))
 
     # ------------------------------------------------------------ facts ---
@@ -251,9 +251,10 @@ class Warehouse:
                 first.select(
                     F.to_timestamp_ntz(F.col("datetime_id"), F.lit("yyyyMMddHH")).alias("timestamp_value"),
                     "first_source_month",
-                )
-            ).join(first, "datetime_id")
-            self.insert_hours(hours)
+                ),
+                keep=("first_source_month",),
+            )
+            self.insert_hours(hours, unique=True)
 
             facts = staged.drop("_problems")
             dims = {t: self.table(t) for t in ["dim_datetime", "dim_location", "dim_rate_code", "dim_payment_type"]}
