@@ -177,9 +177,8 @@ class Warehouse:
         violations = integrity.check_primary_keys({"dim_location": (rows, "location_id")}).collect()
         if violations:
             raise WarehouseLoadError("zone lookup has null or repeated ids", violations)
-        # The lookup is a dimension file; it is materialised so the overwrite
-        # never reads the folder it replaces.
-        staged = constant_frame(self.spark, [tuple(r) for r in rows.collect()], DIM_LOCATION_SCHEMA)
+        # Materialised in the checkpoint folder so the overwrite never reads the folder it replaces.
+        staged = rows.checkpoint(eager=True)
         if cascade:
             self.truncate_facts()
         else:
