@@ -34,8 +34,8 @@ def landing_targets(manifest: DataFrame, root: str) -> DataFrame:
 
     The default target is ``<root>/<service>/<source_month>/<file name of the url path>``.
     """
-    url = F.trim(F.col("url"))
-    path = F.coalesce(F.expr("try_parse_url(trim(url), 'PATH')"), F.lit(""))
+    url = F.regexp_replace(F.col("url"), r"^\s+|\s+$", "")
+    path = F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit(""))
     file_name = F.substring_index(path, "/", -1)
     default = F.concat_ws("/", F.lit(root.rstrip("/")), F.col("service"), F.col("source_month"), file_name)
     return manifest.select(

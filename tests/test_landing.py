@@ -20,7 +20,7 @@ def test_copy_and_failure_rows(spark):
         [
             (1, f"  file://{src} ", None, "yellow", "2023-01", now),
             (2, f"file://{folder}/missing.parquet", f"file://{folder}/out/missing.parquet", "yellow", "2023-02", now),
-            (3, f"file://{src}", None, "yellow", "2023-01", now),
+            (3, f"\tfile://{src}\n", None, "yellow", "2023-01", now),
         ],
         "request_id bigint, url string, dest_path string, service string, source_month string, requested_at timestamp",
     )
@@ -34,4 +34,4 @@ def test_copy_and_failure_rows(spark):
     assert rows[2].bytes is None and rows[2].size_mb is None and rows[2].error
     assert not os.path.exists(os.path.join(folder, "out", "missing.parquet"))
     assert not [n for n in os.listdir(os.path.dirname(target)) if ".landing-" in n]
-    assert rows[3].error is None
+    assert rows[3].error is None and rows[3].url == f"file://{src}"
