@@ -11,13 +11,18 @@ from meterline.schemas import PICKUP, RAW_NAMES
 
 
 def _row_hash(df: DataFrame) -> F.Column:
-    """A hash of all raw columns that is equal for rows Spark groups together.
+    """A hash of all raw columns that is equal for rows Spark groups together."""
+    return _row_hash_of(df, RAW_NAMES)
+
+
+def _row_hash_of(df: DataFrame, names: list[str]) -> F.Column:
+    """A hash of ``names`` that is equal for rows Spark groups together.
 
     Grouping treats -0.0 as 0.0 and every NaN as one value; the hash is
     taken over values normalised the same way.
     """
     parts = []
-    for name in RAW_NAMES:
+    for name in names:
         c = F.col(name)
         if dict(df.dtypes)[name] in ("double", "float"):
             c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
@@ -120,4 +125,67 @@ def fare_component_mismatch(raw: DataFrame, tolerance: float = 0.005) -> DataFra
     )
 
 
-__all__ = ["column_null_profile", "duplicate_trips", "fare_component_mismatch", "late_trips", "quarantine", "rejection_counts"]
+# Trip identity used to pair a refund with its original: file month, times, zones and distance.
+MIRROR_IDENTITY = [
+    "source_month",
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "PULocationID",
+    "DOLocationID",
+    "trip_distance",
+]
+# Dollar columns a refund negates.
+MIRRORED_AMOUNTS = [
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "total_amount",
+    "congestion_surcharge",
+    "airport_fee",
+]
+
+
+def refund_mirror_summary(raw: DataFrame, broadcast_limit: int = 4_000_000) -> DataFrame:
+    """Per source month: refund or dispute rows and how many mirror an original trip of the same file.
+
+    A mirror has a negative total and payment type 3 or 4; its original has
+    a positive total, the same month, times, zones and distance, and every
+    dollar column equal to the mirror's negated.  Matches are counted per
+    identical key as ``least(mirrors, originals)``, never by emitting pairs.
+    As for repeated rows, only a hash of the key is shuffled for all rows;
+    keys holding a mirror are then grouped exactly, via a broadcast
+    semi-join when at most ``broadcast_limit`` such hashes exist.
+    """
+    is_mirror = (F.col("total_amount") < 0) & F.col("payment_type").isin(3, 4)
+    is_original = F.col("total_amount") > 0
+    sign = F.when(is_mirror, F.lit(-1.0)).otherwise(F.lit(1.0))
+    # Adding 0.0 turns a negated zero into 0.0, so signed zeros compare equal.
+    key_cols = [F.col(c) for c in MIRROR_IDENTITY] + [
+        (F.col(c) * sign + F.lit(0.0)).alias(f"_k_{c}") for c in MIRRORED_AMOUNTS
+    ]
+    keyed = (
+        raw.filter(is_mirror | is_original)
+        .select(*key_cols, is_mirror.alias("_mirror"))
+    )
+    names = [*MIRROR_IDENTITY, *[f"_k_{c}" for c in MIRRORED_AMOUNTS]]
+    hashed = keyed.withColumn("_h", _row_hash_of(keyed, names))
+    with_mirror = (
+        hashed.groupBy("_h").agg(F.count_if("_mirror").alias("_m")).filter(F.col("_m") > 0).select("_h")
+    ).checkpoint(eager=True)
+    if with_mirror.count() <= broadcast_limit:
+        rows = hashed.join(F.broadcast(with_mirror), "_h", "left_semi")
+    else:
+        rows = hashed
+    per_key = rows.groupBy(*names).agg(
+        F.count_if("_mirror").alias("_m"), F.count_if(~F.col("_mirror")).alias("_o")
+    ).filter(F.col("_m") > 0)
+    return per_key.groupBy("source_month").agg(
+        F.sum("_m").cast("long").alias("mirror_rows"),
+        F.sum(F.least("_m", "_o")).cast("long").alias("matched_rows"),
+    ).withColumn("unmatched_rows", F.col("mirror_rows") - F.col("matched_rows"))
+
+
+__all__ = ["column_null_profile", "duplicate_trips", "fare_component_mismatch", "refund_mirror_summary", "late_trips", "quarantine", "rejection_counts"]

@@ -215,3 +215,8 @@ def airport_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips starting or ending at airport zones, per month, zone and role."""
     clean = exact_clean_trips(spark, tables_dir)
     return ops.airport_trips(clean, dim_location(zone_lookup(spark, tables_dir)))
+
+
+def refund_mirror_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund and dispute rows per month, and how many mirror an original trip of the same file."""
+    return profiling.refund_mirror_summary(raw_trips(spark, tables_dir))

@@ -46,6 +46,7 @@ CASES = [
     ("fare_component_mismatch", reports.fare_component_mismatch, sql.FARE_COMPONENT_MISMATCH_SQL),
     ("trip_duration_quantiles", reports.trip_duration_quantiles, sql.TRIP_DURATION_QUANTILES_SQL),
     ("airport_trips", reports.airport_trips, sql.AIRPORT_TRIPS_SQL),
+    ("refund_mirror_summary", reports.refund_mirror_summary, sql.REFUND_MIRROR_SUMMARY_SQL),
     ("stream_clean_trips", streams.stream_clean_trips, sql.FILTER_RATE_RULES_SQL),
     ("stream_hourly_pickups", streams.stream_hourly_pickups, sql.HOURLY_VALID_PICKUPS_SQL),
     ("stream_zone_counts", streams.stream_zone_counts, sql.RATE_RULED_PICKUP_ZONES_SQL),
@@ -68,6 +69,7 @@ ODD_CASES = {
     "fare_component_mismatch",
     "trip_duration_quantiles",
     "airport_trips",
+    "refund_mirror_summary",
 }
 
 

@@ -74,3 +74,15 @@ def test_duplicates_treat_signed_zero_and_nan_as_equal(spark):
     for limit in (4_000_000, 0):
         got = sorted(r.copies for r in duplicate_trips(df, broadcast_limit=limit).collect())
         assert got == [2, 2]
+
+
+def test_refund_mirrors_match_by_count_not_pairs(spark):
+    from meterline.operators.profiling import MIRRORED_AMOUNTS, refund_mirror_summary
+
+    original = trip(tolls_amount=0.0, payment_type=1)
+    mirror = trip(**{c: -original[c] for c in MIRRORED_AMOUNTS}, payment_type=4)
+    lone = trip(**{c: -original[c] for c in MIRRORED_AMOUNTS}, payment_type=3, trip_distance=9.0)
+    df = trips_df(spark, [original, original, mirror, mirror, mirror, lone])
+    for limit in (4_000_000, 0):
+        row = refund_mirror_summary(df, broadcast_limit=limit).collect()[0]
+        assert (row.mirror_rows, row.matched_rows, row.unmatched_rows) == (4, 2, 2)
