@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import model as ops
 from meterline.plans.cleaning import exact_clean_trips
+from meterline.sources.constant import constant_frame
+
+LOG = logging.getLogger("meterline.model")
 
 
 @dataclass
@@ -81,9 +85,27 @@ def predict_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE of the fare model on its test rows and whether it is below 10."""
-    run = train_from_clean(exact_clean_trips(spark, tables_dir))
-    return ops.rmse_report(run.scored(), run.n_train)
+    """Train and test the fare model from stored clean trips; RMSE and whether it is below 10.
+
+    The cleaning job runs first and the model reads its stored clean trips
+    (not the warehouse).  The RMSE is logged to four decimals with the gate
+    outcome and five test predictions; a failed gate is reported, not raised.
+    """
+    from meterline.plans.cleaning import read_clean_trips, run_cleaning
+    from meterline.plans.inputs import raw_trips
+    from meterline.workspace import join_path, new_work_dir
+
+    clean_dir = join_path(new_work_dir(spark, "model"), "clean")
+    run_cleaning(spark, raw_trips(spark, tables_dir), clean_dir, exact=True)
+    run = train_from_clean(read_clean_trips(spark, clean_dir))
+    scored = run.scored()
+    report = ops.rmse_report(scored, run.n_train)
+    row = report.collect()[0]
+    if row.rmse is not None:
+        LOG.info("fare model test RMSE %.4f (%s the < 10 gate)", row.rmse, "passes" if row.passed else "fails")
+    for sample in scored.select("Actual", "Predicted").limit(5).collect():
+        LOG.info("actual %.2f predicted %.4f", sample.Actual, sample.Predicted)
+    return constant_frame(spark, [tuple(row)], report.schema)
 
 
 def fare_prediction_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
