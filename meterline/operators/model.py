@@ -172,6 +172,37 @@ def fit_fare_model(assembled: DataFrame, iterative: bool = False, tolerance: flo
     return lr.fit(train)
 
 
+def training_mse(model: LinearRegressionModel, assembled: DataFrame) -> float:
+    """Mean squared error of ``model`` over the training rows (one aggregate)."""
+    train = assembled.filter(~F.col("is_test")).select(array_to_vector("features").alias("_vec"), "label")
+    scored = model.setFeaturesCol("_vec").setPredictionCol("_p").transform(train)
+    err = F.col("label") - F.col("_p")
+    value = scored.agg(F.avg(err * err)).collect()[0][0]
+    model.setFeaturesCol("features").setPredictionCol("prediction")
+    return float(value) if value is not None else float("nan")
+
+
+def fit_fare_model_within(
+    assembled: DataFrame, relative_gap: float = 1e-6, attempts: int = 4, minimum_mse: float | None = None
+) -> LinearRegressionModel:
+    """An iterative (L-BFGS) least-squares fit whose training MSE is within ``relative_gap`` of the minimum.
+
+    The minimum is the normal-equation solution's training MSE (computed
+    here unless given).  While the iterative fit misses the bound, it is
+    refitted with a hundred times tighter tolerance; the last fit is
+    returned either way.
+    """
+    best = minimum_mse if minimum_mse is not None else training_mse(fit_fare_model(assembled), assembled)
+    tolerance = 1e-12
+    model = fit_fare_model(assembled, iterative=True, tolerance=tolerance)
+    for _ in range(attempts - 1):
+        if training_mse(model, assembled) <= best * (1 + relative_gap) + 1e-300:
+            break
+        tolerance /= 100
+        model = fit_fare_model(assembled, iterative=True, tolerance=tolerance)
+    return model
+
+
 def coefficients(model: LinearRegressionModel) -> DataFrame:
     """Eight rows ``term, coefficient``: the intercept, then the features in assembly order."""
     values = [float(model.intercept), *[float(x) for x in model.coefficients.toArray()]]
@@ -220,10 +251,12 @@ __all__ = [
     "error_by_rate_code",
     "fare_features",
     "fit_fare_model",
+    "fit_fare_model_within",
     "fit_scaler",
     "predict_fares",
     "rmse_report",
     "split_train_test",
     "split_with_sizes",
     "standardize",
+    "training_mse",
 ]

@@ -74,9 +74,10 @@ def train_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_fare_model_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same least-squares model reached by L-BFGS iterations to a tight tolerance."""
-    run = train_from_clean(exact_clean_trips(spark, tables_dir), iterative=True)
-    return ops.coefficients(run.model)
+    """The same least-squares model reached by L-BFGS, checked to be within 1e-6 of the minimum training MSE."""
+    run = train_from_clean(exact_clean_trips(spark, tables_dir))
+    minimum = ops.training_mse(run.model, run.assembled)
+    return ops.coefficients(ops.fit_fare_model_within(run.assembled, minimum_mse=minimum))
 
 
 def predict_fares(spark: SparkSession, tables_dir: str) -> DataFrame:

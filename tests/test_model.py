@@ -85,3 +85,10 @@ def test_gate_fails_at_or_above_threshold(spark):
         spark.createDataFrame([([0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0], 2.0, 1.0)], "features array<double>, Actual double, Predicted double")
     ).collect()
     assert errors[0].RatecodeID == 1.0 and errors[0].rmse == 1.0
+
+
+def test_iterative_fit_meets_the_training_error_bound(spark):
+    run = train_from_clean(_clean(spark))
+    best = ops.training_mse(run.model, run.assembled)
+    model = ops.fit_fare_model_within(run.assembled)
+    assert ops.training_mse(model, run.assembled) <= best * (1 + 1e-6)
