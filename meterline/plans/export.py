@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.plans.warehouse import Warehouse
@@ -53,7 +53,14 @@ def export_star_jdbc(
 
 
 def read_warehouse_query(
-    spark, url: str, query: str, properties: Mapping[str, str], partition_column: str, low: int, high: int, partitions: int = 8
+    spark: SparkSession,
+    url: str,
+    query: str,
+    properties: Mapping[str, str],
+    partition_column: str,
+    low: int,
+    high: int,
+    partitions: int = 8,
 ) -> DataFrame:
     """A report query's result read from the database in ``partitions`` parallel ranges."""
     return read_jdbc(spark, url, query, properties, partition_column, low, high, partitions)
