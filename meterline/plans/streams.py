@@ -49,6 +49,14 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.with_location_label(counts)
 
 
+def stream_late_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of rows per file month and differing pickup month, as files arrive."""
+    work = new_work_dir(spark, "stream-late")
+    out = join_path(work, "out")
+    _finish(st.stream_late_trips(_trip_stream(spark, tables_dir), out, join_path(work, "checkpoint")))
+    return spark.read.schema("source_month string, pickup_month string, trip_count bigint").parquet(out)
+
+
 def stream_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean each arriving monthly file with its own cutoff and load it into a warehouse."""
     from meterline.plans.warehouse import Warehouse

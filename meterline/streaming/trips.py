@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.labels import location_label
 from meterline.functions.time import hour_floor
 from meterline.operators.cleaning import filter_valid_trips, rate_ruled_trips
+from meterline.operators.profiling import late_trips
 from meterline.operators.star import dim_location
 from meterline.schemas import PICKUP
 from meterline.sources.trips import check_raw_schema, conform_raw_trips
@@ -108,6 +109,22 @@ def stream_zone_counts(
     return writer.start()
 
 
+def stream_late_trips(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running count of rows whose wall-clock pickup month differs from their file's month.
+
+    The state holds one row per (file month, pickup month) pair seen, a size
+    set by the calendar, so no watermark is needed and no late row is lost.
+    """
+    counts = late_trips(stream)
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_overwrite_each_batch(out_dir))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def stream_monthly_load(
     stream: DataFrame, zones: DataFrame, work_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -150,6 +167,7 @@ __all__ = [
     "read_trip_stream",
     "stream_clean_trips",
     "stream_hourly_pickups",
+    "stream_late_trips",
     "stream_monthly_load",
     "stream_zone_counts",
     "with_location_label",

@@ -50,6 +50,7 @@ CASES = [
     ("stream_clean_trips", streams.stream_clean_trips, sql.FILTER_RATE_RULES_SQL),
     ("stream_hourly_pickups", streams.stream_hourly_pickups, sql.HOURLY_VALID_PICKUPS_SQL),
     ("stream_zone_counts", streams.stream_zone_counts, sql.RATE_RULED_PICKUP_ZONES_SQL),
+    ("stream_late_trips", streams.stream_late_trips, sql.LATE_TRIPS_SQL),
 ]
 
 # The odd tables carry nulls, repeated rows and repeated keys; a subset of jobs runs there too.
@@ -70,6 +71,7 @@ ODD_CASES = {
     "trip_duration_quantiles",
     "airport_trips",
     "refund_mirror_summary",
+    "stream_late_trips",
 }
 
 
