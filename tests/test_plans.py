@@ -58,3 +58,28 @@ def test_cluster_settings_size_partitions():
     s = cluster_settings(total_input_bytes=100 * 1024**4, cores=8000)
     assert int(s["spark.sql.shuffle.partitions"]) >= 800_000
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_repeated_rows_semi_join_candidate_hashes_by_broadcast(spark):
+    from meterline.operators.profiling import duplicate_trips
+    from meterline.plans.inputs import raw_trips
+
+    plan = _plan(duplicate_trips(raw_trips(spark, tables("sf0.001"))))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_exact_quantile_band_counts_below_and_inside(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.operators.quantiles import _band_hits
+
+    base = spark.range(0, 1000).select(
+        (F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("_v")
+    )
+    bounds = [("0", 0, 10.0, 20.0, 5), ("1", 0, 10.0, 20.0, 5), ("2", 0, 10.0, 20.0, 1)]
+    hits = _band_hits(spark, base, ["g"], [base.schema["g"]], base.schema["_v"].dataType, bounds)
+    # Group 0 holds 0, 3, 6, 9, 12, ...: the fifth value is 12, four values lie below it.
+    assert hits[("0", 0)] == (12.0, 1, 4)
+    assert hits[("1", 0)] == (13.0, 1, 4)
+    # Position 1 of group 2 lies below its band, so no value inside the band answers it.
+    assert ("2", 0) not in hits
