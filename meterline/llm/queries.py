@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import mixing, packing, token_files
+from meterline.llm import mixing, packing, quality, resharding, token_files
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -42,3 +42,19 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: place and checksum of each piece."""
     pieces = packing.pack_documents(documents_of(spark, tables_dir), tokenizer("word_bpe_49k.json"), capacity=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality.judge(documents_of(spark, tables_dir))
+
+
+def reshard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread documents that lie in shards by source evenly over 24 shards, rewrite the shards, and read them back."""
+    documents = documents_of(spark, tables_dir).select("doc_id", "text", "source")
+    by_source = F.pmod(F.xxhash64("source"), F.lit(24)).cast("int")
+    path = new_work_dir(spark, "shards")
+    resharding.write_shards(resharding.reshard(documents, by_source, shards=24), path)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return resharding.read_shards(spark, path).select("doc_id", "size", checksum.alias("text_crc32"), law, "shard", "slot", grown, "old_shard")
