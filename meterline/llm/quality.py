@@ -26,7 +26,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Rate, and how far above the middle of its group it must at least lie to be rejected.
 RATES = {
     "symbol_rate": ("try_divide(n_symbols, word_chars)", 0.08),
-    "dup_line_rate": ("try_divide(n_dup_lines, n_lines)", 0.25),
+    "dup_line_rate": ("try_divide(n_dup_lines, n_lines)", 0.4),
     "repeat_rate": ("try_divide(n_repeat_words, n_words)", 0.25),
     "upper_rate": ("try_divide(n_upper, word_chars)", 0.3),
     "word_length": ("try_divide(word_chars, n_words)", 4.0),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import mixing, packing, quality, resharding, token_files
+from meterline.llm import mixing, packing, quality, repeats, resharding, token_files
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -58,3 +58,9 @@ def reshard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return resharding.read_shards(spark, path).select("doc_id", "size", checksum.alias("text_crc32"), law, "shard", "slot", grown, "old_shard")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every word that 13 words in a row share with an earlier document."""
+    cut = repeats.remove_repeats(documents_of(spark, tables_dir), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
