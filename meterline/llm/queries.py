@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import mixing, packing, quality, repeats, resharding, token_files
+from meterline.llm import jaccard_join, mixing, packing, quality, repeats, resharding, token_files
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -64,3 +64,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every word that 13 words in a row share with an earlier document."""
     cut = repeats.remove_repeats(documents_of(spark, tables_dir), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of links of every document, for a similarity of 0.8 or more on five-word shingles."""
+    return jaccard_join.join_similar(documents_of(spark, tables_dir), threshold=0.8, size=5)
