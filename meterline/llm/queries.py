@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import jaccard_join, mixing, packing, quality, repeats, resharding, token_files
+from meterline.llm import jaccard_join, mixing, packing, quality, repeats, resharding, token_files, vectors
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -69,3 +69,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of links of every document, for a similarity of 0.8 or more on five-word shingles."""
     return jaccard_join.join_similar(documents_of(spark, tables_dir), threshold=0.8, size=5)
+
+
+def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    table = spark.read.parquet(join_path(tables_dir, "embeddings.parquet"))
+    return vectors.nearest_neighbours(table, F.pmod("vec_id", F.lit(50)) == 0, k=5)
