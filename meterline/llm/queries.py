@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import jaccard_join, mixing, packing, quality, repeats, resharding, token_files, vectors
+from meterline.llm import jaccard_join, mixing, packing, pii, quality, repeats, resharding, token_files, vectors
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -75,3 +75,12 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     table = spark.read.parquet(join_path(tables_dir, "embeddings.parquet"))
     return vectors.nearest_neighbours(table, F.pmod("vec_id", F.lit(50)) == 0, k=5)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, checksum and list of the spans of personal data in every document."""
+    found = pii.find_personal_data(documents_of(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    every = F.concat("entities", "terms")
+    ordered = F.when(F.size("terms") > 0, F.array_sort(every, lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))).otherwise(F.col("entities"))
+    return found.select("doc_id", *map(count, pii.PATTERNS), F.sha2(pii.describe(F.col("entities")), 256).alias("base_sha256"), pii.describe(ordered).alias("spans"))
