@@ -57,6 +57,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._between = self._separator()
         self._forget()
 
     def _forget(self) -> None:
@@ -65,13 +66,38 @@ class Encoder:
         self._start = np.zeros(1 << 18, np.int64)
         self._used = 0
 
+    def _separator(self) -> tuple[str, int]:
+        """A string that encodes to one id between two words and leaves theirs as they are."""
+        encode = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        for text in ("\n", " \x01"):
+            ids, left, right = encode(f" a{text} b"), encode(" a"), encode(" b")
+            if len(ids) == len(left) + len(right) + 1 and ids[: len(left)] == left and ids[len(left) + 1 :] == right:
+                return text, ids[len(left)]
+        return "", -1
+
+    def _encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and how many each has: many texts at a time, with separators, where these stay apart."""
+        text, mark = self._between
+        if text and texts:
+            joined = [text.join(texts[i : i + 1000]) + text for i in range(0, len(texts), 1000)]
+            flat = np.concatenate([np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = np.flatnonzero(flat == mark)
+            if len(ends) == len(texts):
+                return flat[flat != mark], np.diff(ends, prepend=-1) - 1
+        return self._encode_apart(texts)
+
+    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter((x for one in ids for x in one), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def _learn(self, words: list[str | tuple[str]]) -> None:
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
-            texts = [w[0] if isinstance(w, tuple) else w if w[0] == "\n" else " " + w for w in part]
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            length = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((x for one in ids for x in one), np.uint32, int(length.sum()))
+        # Only words after a space can share a text with others.
+        spaced = [w for w in words if isinstance(w, str) and w[0] != "\n"]
+        others = [w for w in words if not isinstance(w, str) or w[0] == "\n"]
+        for part, texts in ((spaced, [" " + w for w in spaced]), (others, [w if isinstance(w, str) else w[0] for w in others])):
+            if not part:
+                continue
+            flat, length = self._encode_words(texts) if part is spaced else self._encode_apart(texts)
             n = len(self._known)
             while self._used + len(flat) > len(self._flat):
                 self._flat = np.concatenate([self._flat, np.zeros_like(self._flat)])
