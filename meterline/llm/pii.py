@@ -109,18 +109,23 @@ def revealing_terms(documents: DataFrame, entities: DataFrame) -> DataFrame:
     after = F.regexp_replace(F.substr("text", (F.col("e.end") + 1).cast("int"), F.lit(NEAR)), r"^[^\x20\x09-\x0D]*|[^\x20\x09-\x0D]*$", "")
     # The word at the far edge may be cut off.
     before = F.when(F.col("e.start") > NEAR, F.regexp_replace(before, r"^[^\x20\x09-\x0D]*", "")).otherwise(before)
-    near = mentions.select(F.col("e.value").alias("value"), F.xxhash64(before, after).alias("passage"), F.explode(F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(WORD), F.lit(0)))).alias("term"))
-    together = near.distinct().groupBy("value", "term").agg(F.count("*").alias("passages")).filter(F.col("passages") >= LEAST_PASSAGES)
-    together = stage(together, "near-terms")
+    near = mentions.select("doc_id", F.col("e.value").alias("value"), F.xxhash64(before, after).alias("passage"), F.explode(F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(WORD), F.lit(0)))).alias("term"))
+    near = stage(near, "near-terms")
+    by_document = entities.filter(F.size("entities") > 0).select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("value"), F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("words"))
+    with_value = by_document.groupBy("value").agg(F.count("*").alias("n_value"))
+    total = F.greatest(F.lit(float(documents.count())), F.lit(2.0))
+    information = F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))
+    # A word near entities in many documents is too common to reveal one: its share has an upper bound.
+    around = near.select("term", "doc_id").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    bound = 1 + F.log(F.col("n_value") / F.greatest("n_value", "n_near")) / information
+    often = near.select("value", "term", "passage").distinct().groupBy("value", "term").agg(F.count("*").alias("passages")).filter(F.col("passages") >= LEAST_PASSAGES)
+    together = stage(often.join(around, "term").join(with_value, "value").filter(bound >= GENERALISE).select("value", "term"), "revealing-terms")
     terms = together.select("term").distinct()
     held = documents.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)))).alias("term"))
     # Documents that hold a term, all and those with the entity, and documents that hold the entity.
     with_term = held.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    by_document = entities.filter(F.size("entities") > 0).select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("value"), F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("words"))
-    with_value = by_document.groupBy("value").agg(F.count("*").alias("n_value"))
     both = by_document.select("value", F.explode("words").alias("term")).join(together, ["value", "term"], "left_semi").groupBy("value", "term").agg(F.count("*").alias("n_both"))
-    total = F.greatest(F.lit(float(documents.count())), F.lit(2.0))
-    share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))
+    share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / information
     return both.join(with_term, "term").join(with_value, "value").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
 
 
