@@ -74,7 +74,7 @@ def _rows(group: int, hashes: np.ndarray, docs: np.ndarray | None, parts: int) -
     order = np.argsort(part, kind="stable")
     hashes, part = hashes[order], part[order]
     at = np.flatnonzero(np.diff(part, prepend=-1))
-    ends = np.append(at[1:], len(part))
+    ends = np.append(at, len(part))[1:]
     cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(at, ends, strict=True)], pa.binary())
     none = pa.nulls(len(at), pa.binary())
     return pa.table({"part": pa.array(part[at], pa.int32()), "grp": pa.array(np.full(len(at), group), pa.int32()), "hashes": cut(hashes), "docs": none if docs is None else cut(docs[order])})
