@@ -87,7 +87,7 @@ def integer_problems(value: Column | str) -> list[tuple[str, Column]]:
     return [
         ("not_a_number", not_finite),
         ("out_of_range", ~not_finite & ((rounded < F.lit(INT32_MIN)) | (rounded > F.lit(INT32_MAX)))),
-        ("fraction", ~not_finite & (v != F.floor(v))),
+        ("fraction", ~not_finite & (v != rounded)),
     ]
 
 

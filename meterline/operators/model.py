@@ -189,18 +189,20 @@ def fit_fare_model_within(
 
     The minimum is the normal-equation solution's training MSE (computed
     here unless given).  While the iterative fit misses the bound, it is
-    refitted with a hundred times tighter tolerance; the last fit is
-    returned either way.
+    refitted with a hundred times tighter tolerance.  Raises ``RuntimeError``
+    when no attempt reaches it.
     """
     best = minimum_mse if minimum_mse is not None else training_mse(fit_fare_model(assembled), assembled)
     tolerance = 1e-12
     model = fit_fare_model(assembled, iterative=True, tolerance=tolerance)
-    for _ in range(attempts - 1):
-        if training_mse(model, assembled) <= best * (1 + relative_gap) + 1e-300:
-            break
-        tolerance /= 100
-        model = fit_fare_model(assembled, iterative=True, tolerance=tolerance)
-    return model
+    for attempt in range(attempts):
+        # Without training rows the error is not a number, and there is nothing to miss.
+        if not training_mse(model, assembled) > best * (1 + relative_gap) + 1e-300:
+            return model
+        if attempt < attempts - 1:
+            tolerance /= 100
+            model = fit_fare_model(assembled, iterative=True, tolerance=tolerance)
+    raise RuntimeError(f"the iterative fit stays more than {relative_gap:g} above the least training error")
 
 
 def coefficients(model: LinearRegressionModel) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.workspace import new_work_dir
 from meterline.functions.time import year_month
 from meterline.operators.cleaning import REASON_KEPT
 from meterline.schemas import PICKUP, RAW_NAMES
@@ -30,7 +31,13 @@ def _row_hash_of(df: DataFrame, names: list[str]) -> F.Column:
     return F.xxhash64(*parts)
 
 
-def duplicate_trips(raw: DataFrame, broadcast_limit: int = 4_000_000) -> DataFrame:
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur more than once, with ``copies``.
 
     All twenty columns form the key; Spark groups null with null and NaN
@@ -38,20 +45,15 @@ def duplicate_trips(raw: DataFrame, broadcast_limit: int = 4_000_000) -> DataFra
     work is split in two: first only a 64-bit row hash is shuffled and
     counted; then just the rows whose hash occurs twice or more are grouped
     by their full values (a repeated hash may be a collision, which the
-    second grouping resolves exactly).  The repeated hashes are written to
-    the checkpoint folder and semi-joined by broadcast when at most
-    ``broadcast_limit`` of them exist; otherwise every row is grouped in
-    full.  A row repeated a third of all times collapses in the map-side
+    second grouping resolves exactly).  The repeated hashes are stored, so
+    Spark knows their size when it chooses how to join them.  A row repeated a third of all times collapses in the map-side
     partial aggregates of both phases.
     """
     hashed = raw.withColumn("_h", _row_hash(raw))
-    repeated = (
-        hashed.select("_h").groupBy("_h").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_h")
-    ).checkpoint(eager=True)
-    if repeated.count() <= broadcast_limit:
-        rows = hashed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
-    else:
-        rows = raw
+    repeated = _stored(
+        hashed.select("_h").groupBy("_h").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("_h"), "repeated-hashes"
+    )
+    rows = hashed.join(repeated, "_h", "left_semi").drop("_h")
     return rows.groupBy(*RAW_NAMES).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
 
 
@@ -148,7 +150,7 @@ MIRRORED_AMOUNTS = [
 ]
 
 
-def refund_mirror_summary(raw: DataFrame, broadcast_limit: int = 4_000_000) -> DataFrame:
+def refund_mirror_summary(raw: DataFrame) -> DataFrame:
     """Per source month: refund or dispute rows and how many mirror an original trip of the same file.
 
     A mirror has a negative total and payment type 3 or 4; its original has
@@ -156,8 +158,7 @@ def refund_mirror_summary(raw: DataFrame, broadcast_limit: int = 4_000_000) -> D
     dollar column equal to the mirror's negated.  Matches are counted per
     identical key as ``least(mirrors, originals)``, never by emitting pairs.
     As for repeated rows, only a hash of the key is shuffled for all rows;
-    keys holding a mirror are then grouped exactly, via a broadcast
-    semi-join when at most ``broadcast_limit`` such hashes exist.
+    keys holding a mirror are then grouped exactly.
     """
     is_mirror = (F.col("total_amount") < 0) & F.col("payment_type").isin(3, 4)
     is_original = F.col("total_amount") > 0
@@ -172,13 +173,10 @@ def refund_mirror_summary(raw: DataFrame, broadcast_limit: int = 4_000_000) -> D
     )
     names = [*MIRROR_IDENTITY, *[f"_k_{c}" for c in MIRRORED_AMOUNTS]]
     hashed = keyed.withColumn("_h", _row_hash_of(keyed, names))
-    with_mirror = (
-        hashed.groupBy("_h").agg(F.count_if("_mirror").alias("_m")).filter(F.col("_m") > 0).select("_h")
-    ).checkpoint(eager=True)
-    if with_mirror.count() <= broadcast_limit:
-        rows = hashed.join(F.broadcast(with_mirror), "_h", "left_semi")
-    else:
-        rows = hashed
+    with_mirror = _stored(
+        hashed.groupBy("_h").agg(F.count_if("_mirror").alias("_m")).filter(F.col("_m") > 0).select("_h"), "mirror-hashes"
+    )
+    rows = hashed.join(with_mirror, "_h", "left_semi")
     per_key = rows.groupBy(*names).agg(
         F.count_if("_mirror").alias("_m"), F.count_if(~F.col("_mirror")).alias("_o")
     ).filter(F.col("_m") > 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -13,9 +12,6 @@ from meterline.operators import model as ops
 from meterline.plans.cleaning import exact_clean_trips
 from meterline.sources.constant import constant_frame
 
-LOG = logging.getLogger("meterline.model")
-
-
 @dataclass
 class FareModelRun:
     """Intermediate tables and the fitted model of one training run."""
@@ -103,9 +99,9 @@ def evaluate_fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = ops.rmse_report(scored, run.n_train)
     row = report.collect()[0]
     if row.rmse is not None:
-        LOG.info("fare model test RMSE %.4f (%s the < 10 gate)", row.rmse, "passes" if row.passed else "fails")
+        print(f"fare model test RMSE {row.rmse:.4f} ({'passes' if row.passed else 'fails'} the < 10 gate)")
     for sample in scored.select("Actual", "Predicted").limit(5).collect():
-        LOG.info("actual %.2f predicted %.4f", sample.Actual, sample.Predicted)
+        print(f"actual {sample.Actual:.2f} predicted {sample.Predicted:.4f}")
     return constant_frame(spark, [tuple(row)], report.schema)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterline.plans.inputs import zone_lookup
+from meterline.operators.cleaning import rate_ruled_trips
+from meterline.plans.inputs import raw_trips, zone_lookup
 from meterline.streaming import trips as st
 from meterline.workspace import join_path, new_work_dir
 
@@ -12,7 +14,7 @@ from meterline.workspace import join_path, new_work_dir
 def _trip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The file source needs a folder as its base; the glob matches the one trip file.
     return st.read_trip_stream(
-        spark, join_path(tables_dir, "yellow_trips.parque[t]"), base_path=tables_dir, max_files_per_trigger=1
+        spark, join_path(tables_dir, "yellow_trips.parque[t]"), base_path=tables_dir
     )
 
 
@@ -27,8 +29,9 @@ def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate arriving trip rows and apply the rate rules; each survivor is written once."""
     work = new_work_dir(spark, "stream-clean")
     out = join_path(work, "out")
-    _finish(st.stream_clean_trips(_trip_stream(spark, tables_dir), out, join_path(work, "checkpoint")))
-    return spark.read.parquet(out)
+    stream = _trip_stream(spark, tables_dir)
+    _finish(st.stream_clean_trips(stream, out, join_path(work, "checkpoint")))
+    return spark.read.schema(rate_ruled_trips(stream).schema).parquet(out)
 
 
 def stream_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,9 @@ def stream_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = new_work_dir(spark, "stream-load")
     zones = zone_lookup(spark, tables_dir)
-    _finish(st.stream_monthly_load(_trip_stream(spark, tables_dir), zones, work, join_path(work, "checkpoint")))
+    stream = _trip_stream(spark, tables_dir)
+    delivered = lambda months: raw_trips(spark, tables_dir).filter(F.col("source_month").isin(months))
+    _finish(st.stream_monthly_load(stream, zones, work, join_path(work, "checkpoint"), read_months=delivered))
     return Warehouse(spark, join_path(work, "star")).table("fact_trips")
 
 

@@ -115,7 +115,8 @@ class Warehouse:
         def create(name: str) -> None:
             empty = constant_frame(self.spark, [], _STORED[name])
             if name == "fact_trips":
-                empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path(name))
+                # Sessions may replace only the partitions that are written, which here are none.
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_month").parquet(self.path(name))
             else:
                 parquet.write_replacing(empty, self.path(name))
 
@@ -196,7 +197,8 @@ class Warehouse:
     def truncate_facts(self) -> None:
         """Remove every fact row (the cascade of a zone reload)."""
         empty = constant_frame(self.spark, [], _FACTS_STORED)
-        empty.write.mode("overwrite").partitionBy("source_month").parquet(self.path("fact_trips"))
+        # Sessions may replace only the partitions that are written, which here are none.
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_month").parquet(self.path("fact_trips"))
         parquet.write_replacing(constant_frame(self.spark, [], _LOADS), self.path("_completed_loads"))
 
     def insert_hours(self, hours: DataFrame, unique: bool = False) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,13 @@ def check_raw_schema(schema: T.StructType) -> None:
         raise RawSchemaError("trip file schema mismatch: " + "; ".join(problems))
 
 
+def _delivered_name() -> Column:
+    """The name a row's file was delivered under: its own, or for part files that of the folder they form."""
+    parts = F.split(F.input_file_name(), "/")
+    own = F.element_at(parts, -1)
+    return F.when(own.startswith("part-") & (F.size(parts) > 1), F.get(parts, F.size(parts) - 2)).otherwise(own)
+
+
 def conform_raw_trips(df: DataFrame, source_month: str | None = None) -> DataFrame:
     """Check the schema of ``df`` and return it with the raw columns in their canonical types.
 
@@ -66,7 +73,7 @@ def conform_raw_trips(df: DataFrame, source_month: str | None = None) -> DataFra
             if source_month is not None:
                 out.append(F.lit(source_month).alias(name))
             else:
-                month = F.regexp_extract(F.input_file_name(), r"(\d{4}-\d{2})", 1)
+                month = F.regexp_extract(_delivered_name(), r"(?<![0-9A-Za-z-])(\d{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z-])", 1)
                 out.append(F.when(month != "", month).alias(name))
         else:
             out.append(F.lit(None).cast(dtype).alias(name))

@@ -11,6 +11,8 @@ zone list rather than by the number of trips.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,7 +128,12 @@ def stream_late_trips(stream: DataFrame, out_dir: str, checkpoint: str, availabl
 
 
 def stream_monthly_load(
-    stream: DataFrame, zones: DataFrame, work_dir: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    zones: DataFrame,
+    work_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    read_months: Callable[[list[str]], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Clean each arriving monthly file with its own cutoff and load it into the warehouse.
 
@@ -134,6 +141,10 @@ def stream_monthly_load(
     cutoff per month), written as clean trips replacing those months, and
     loaded: new hours only, the months' facts replaced.  A replayed batch
     repeats exactly these replacing writes, so nothing is duplicated.
+
+    A month may arrive in several files over several batches.  ``read_months``
+    then returns everything delivered for the given months; the batch only says
+    which months to load again.  Without it, a batch must hold whole months.
     """
     from meterline.plans.cleaning import read_clean_trips, run_cleaning
     from meterline.plans.warehouse import Warehouse
@@ -149,7 +160,7 @@ def stream_monthly_load(
         months = [r[0] for r in batch.select("source_month").distinct().collect()]
         if not months:
             return
-        run_cleaning(spark, batch, clean_dir, exact=False)
+        run_cleaning(spark, read_months(months) if read_months else batch, clean_dir, exact=False)
         clean = read_clean_trips(spark, clean_dir).filter(F.col("source_month").isin(months))
         wh.load_months(clean)
 

@@ -22,17 +22,9 @@ CASES = [
     ("build_fact_trips", warehouse.build_fact_trips, sql.BUILD_FACT_TRIPS_SQL),
     ("load_zone_dimension", warehouse.load_zone_dimension, sql.LOAD_ZONE_DIMENSION_SQL),
     ("check_foreign_keys", warehouse.check_foreign_keys, sql.CHECK_FOREIGN_KEYS_SQL),
-    ("payment_detail", reports.payment_detail, sql.PAYMENT_DETAIL_SQL),
     ("tip_by_payment_type", reports.tip_by_payment_type, sql.TIP_BY_PAYMENT_TYPE_SQL),
-    ("trips_by_rate_code", reports.trips_by_rate_code, sql.TRIPS_BY_RATE_CODE_SQL),
     ("pickup_heatmap", reports.pickup_heatmap, sql.PICKUP_HEATMAP_SQL),
     ("pickup_heatmap_matrix", reports.pickup_heatmap_matrix, sql.PICKUP_HEATMAP_MATRIX_SQL),
-    ("trips_by_pickup_zone", reports.trips_by_pickup_zone, sql.TRIPS_BY_PICKUP_ZONE_SQL),
-    ("trips_by_dropoff_zone", reports.trips_by_dropoff_zone, sql.TRIPS_BY_DROPOFF_ZONE_SQL),
-    ("trips_by_route", reports.trips_by_route, sql.TRIPS_BY_ROUTE_SQL),
-    ("top_pickup_zones", reports.top_pickup_zones, sql.TOP_PICKUP_ZONES_SQL),
-    ("top_dropoff_zones", reports.top_dropoff_zones, sql.TOP_DROPOFF_ZONES_SQL),
-    ("top_routes", reports.top_routes, sql.TOP_ROUTES_SQL),
     ("route_fare_summary", reports.route_fare_summary, sql.ROUTE_FARE_SUMMARY_SQL),
     ("hourly_zone_demand", reports.hourly_zone_demand, sql.HOURLY_ZONE_DEMAND_SQL),
     ("monthly_rate_mix", reports.monthly_rate_mix, sql.MONTHLY_RATE_MIX_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from meterline.operators import reports as ops
-from meterline.operators.star import dim_datetime, dim_location, fact_trips
+from meterline.operators.star import dim_datetime, dim_location, dim_payment_type, dim_rate_code, fact_trips
 from meterline.schemas import DAY_NAMES_MONDAY_FIRST
 from tests.helpers import trip, trips_df
 
@@ -86,3 +86,17 @@ def test_refund_mirrors_match_by_count_not_pairs(spark):
     for limit in (4_000_000, 0):
         row = refund_mirror_summary(df, broadcast_limit=limit).collect()[0]
         assert (row.mirror_rows, row.matched_rows, row.unmatched_rows) == (4, 2, 2)
+
+
+def test_counts_by_description_zone_and_route(spark):
+    zones = dim_location(_zones(spark, [(3, "Harbour", "Old Pier", "Ring"), (4, "Uplands", "Rise", "Core")]))
+    there = trip(PULocationID=3, DOLocationID=4, RatecodeID=1.0, payment_type=1)
+    back = trip(PULocationID=4, DOLocationID=3, RatecodeID=2.0, payment_type=2)
+    facts = fact_trips(trips_df(spark, [there, there, there, back, trip(PULocationID=99, DOLocationID=4, payment_type=0)]))
+    detail = ops.payment_detail(facts, dim_payment_type(spark)).collect()
+    assert sorted(r.payment_type_id for r in detail) == [1, 1, 1, 2]  # payment type 0 has no description
+    assert [r.trip_count for r in ops.trips_by_rate_code(facts, dim_rate_code(spark)).collect()] == [4, 1]
+    dropoffs = {r.location_full: r.trip_count for r in ops.trips_by_zone(facts, zones, "dropoff").collect()}
+    assert dropoffs == {"Rise (Uplands)": 4, "Old Pier (Harbour)": 1}
+    assert [(r.route, r.trip_count) for r in ops.top_routes(facts, zones).collect()] == [("Old Pier to Rise", 3), ("Rise to Old Pier", 1)]
+    assert [r.zone for r in ops.top_zones(facts, zones, "pickup", k=1).collect()] == ["Old Pier"]

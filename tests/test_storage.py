@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.operators.star import hour_rows, trip_hours
 from meterline.plans.cleaning import read_clean_trips, read_quarantine, run_cleaning
 from meterline.plans.warehouse import Warehouse
+from meterline.sources.trips import read_raw_trips
 from meterline.sources.zones import read_zone_lookup
 from tests.helpers import trip, trips_df
 
@@ -19,18 +20,18 @@ def test_zone_csv_keeps_text_exactly(spark):
     path = os.path.join(folder, "taxi_zone_lookup.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('"LocationID","Borough","Zone","service_zone"\n')
-        fh.write('1,"EWR","Newark Airport","EWR"\n')
-        fh.write('77,"Brooklyn","East New York/Pennsylvania Avenue ","Boro Zone"\n')
-        fh.write('90,"Manhattan","Flatiron ""North""","Yellow Zone"\n')
-        fh.write('91,"Queens","Kew Gardens\'s Hills","Boro Zone"\n')
-        fh.write('264,"Unknown","N/A","N/A"\n')
-        fh.write('265,"N/A","Outside of NYC",\n')
+        # Invented zones: a trailing space, quotes, an apostrophe, the text N/A, an empty field.
+        fh.write('3,"Harbour","Old Pier ","Ring"\n')
+        fh.write('4,"Harbour","The ""Hook""","Core"\n')
+        fh.write('5,"Uplands","Miller\'s Rise","Ring"\n')
+        fh.write('6,"Nowhere","N/A","N/A"\n')
+        fh.write('7,"N/A","Beyond the River",\n')
     rows = {r.LocationID: r for r in read_zone_lookup(spark, path).collect()}
-    assert rows[77].Zone.endswith(" ")
-    assert rows[90].Zone == 'Flatiron "North"'
-    assert rows[91].Zone == "Kew Gardens's Hills"
-    assert rows[264].Zone == "N/A" and rows[265].Borough == "N/A"
-    assert rows[265].service_zone is None
+    assert rows[3].Zone.endswith(" ")
+    assert rows[4].Zone == 'The "Hook"'
+    assert rows[5].Zone == "Miller's Rise"
+    assert rows[6].Zone == "N/A" and rows[7].Borough == "N/A"
+    assert rows[7].service_zone is None
 
 
 def _month(month, n):
@@ -59,3 +60,24 @@ def test_hours_inserted_once_across_months_and_reruns(spark):
     stored = wh.read_stored("dim_datetime").collect()
     assert len(stored) == len({r.datetime_id for r in stored}) == 1
     assert stored[0].first_source_month == "2023-01"
+
+
+def test_month_comes_from_the_delivered_name_not_the_folder(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-1234-56-"), "1999-12")
+    for month in ("2023-01", "2023-02"):
+        trips_df(spark, _month(month, 3)).drop("source_month").write.parquet(os.path.join(folder, f"yellow_{month}.parquet"))
+    rows = read_raw_trips(spark, [os.path.join(folder, f"yellow_{m}.parquet") for m in ("2023-01", "2023-02")])
+    assert {(r.source_month, r["count"]) for r in rows.groupBy("source_month").count().collect()} == {("2023-01", 3), ("2023-02", 3)}
+
+
+def test_cascade_empties_facts_when_sessions_replace_single_partitions(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    zones = spark.createDataFrame([(161, "B", "Z", "x"), (236, "B", "Y", "x")], "LocationID int, Borough string, Zone string, service_zone string")
+    wh.load_months(trips_df(spark, _month("2023-01", 5)), zones)
+    assert wh.table("fact_trips").count() == 5
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.load_zones(zones, cascade=True)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert wh.table("fact_trips").count() == 0
