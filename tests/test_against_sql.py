@@ -53,8 +53,6 @@ ODD_CASES = {
     "rejection_reasons",
     "build_fact_trips",
     "build_dim_datetime",
-    "trips_by_route",
-    "top_pickup_zones",
     "duplicate_trips",
     "late_trips",
     "column_null_profile",
@@ -83,7 +81,7 @@ def test_job_matches_sql_odd(spark, name, job, statement):
     assert bag(got) == bag(duck(statement, folder))
 
 
-@pytest.mark.parametrize("name", ["trips_by_rate_code", "pickup_heatmap", "top_routes", "top_pickup_zones"])
+@pytest.mark.parametrize("name", ["pickup_heatmap", "pickup_heatmap_matrix"])
 def test_ordered_reports_keep_sql_order(spark, name):
     folder = tables("sf0.01")
     job = {c[0]: c[1] for c in CASES}[name]

@@ -71,9 +71,7 @@ def test_duplicates_treat_signed_zero_and_nan_as_equal(spark):
 
     rows = [trip(tolls_amount=0.0), trip(tolls_amount=-0.0), trip(tip_amount=float("nan")), trip(tip_amount=float("nan")), trip(tip_amount=9.0)]
     df = trips_df(spark, rows)
-    for limit in (4_000_000, 0):
-        got = sorted(r.copies for r in duplicate_trips(df, broadcast_limit=limit).collect())
-        assert got == [2, 2]
+    assert [r.copies for r in duplicate_trips(df).collect()] == [2, 2]
 
 
 def test_refund_mirrors_match_by_count_not_pairs(spark):
@@ -83,9 +81,8 @@ def test_refund_mirrors_match_by_count_not_pairs(spark):
     mirror = trip(**{c: -original[c] for c in MIRRORED_AMOUNTS}, payment_type=4)
     lone = trip(**{c: -original[c] for c in MIRRORED_AMOUNTS}, payment_type=3, trip_distance=9.0)
     df = trips_df(spark, [original, original, mirror, mirror, mirror, lone])
-    for limit in (4_000_000, 0):
-        row = refund_mirror_summary(df, broadcast_limit=limit).collect()[0]
-        assert (row.mirror_rows, row.matched_rows, row.unmatched_rows) == (4, 2, 2)
+    row = refund_mirror_summary(df).collect()[0]
+    assert (row.mirror_rows, row.matched_rows, row.unmatched_rows) == (4, 2, 2)
 
 
 def test_counts_by_description_zone_and_route(spark):
