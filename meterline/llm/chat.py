@@ -45,9 +45,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while (1 << len(jumps)) <= 2 * most and not jumps[-1].filter("up IS NOT NULL").isEmpty():
         last = jumps[-1]
         above = last.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("top").alias("_top"), F.col("score").alias("_score"))
-        joined = last.join(above, F.col("up") == F.col("_id"), "left")
-        top = F.coalesce("_top", "top")
-        jumps.append(stage(joined.select("id", F.col("_up").alias("up"), top.alias("top"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")), "jumps"))
+        # Messages that have reached their root need no further join.
+        joined = last.filter("up IS NOT NULL").join(above, F.col("up") == F.col("_id"))
+        farther = joined.select("id", F.col("_up").alias("up"), F.col("_top").alias("top"), (F.col("score") + F.col("_score")).alias("score"))
+        jumps.append(stage(farther.union(last.filter("up IS NULL")), "jumps"))
     parents = jumps[0].filter("up IS NOT NULL").select(F.col("up").alias("_up")).distinct()
     leaves = jumps[-1].filter("up IS NULL").join(parents, F.col("id") == F.col("_up"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("top").orderBy(F.desc("score"), "id"))
