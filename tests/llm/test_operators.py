@@ -208,3 +208,26 @@ def test_neighbours_reach_recall(spark):
         hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(1500), -score))[:5].tolist()))
     assert len(found) == 150 and hits / 150 >= 0.9
     assert vectors.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_regions_hold_neighbouring_leaves(monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 10)
+    region, parts = vectors.regions(np.array([4, 6, 0, 3, 25, 1]))
+    assert region.tolist() == [0, 0, 0, 1, 2, 3]
+    assert parts.tolist() == [1, 1, 3, 1]
+
+
+def test_neighbours_are_found_across_parts_and_crowds(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    monkeypatch.setattr(vectors, "ASKS", 7)
+    pick = np.random.default_rng(3)
+    points = pick.normal(size=(300, 8))
+    points[100:] = points[100] + pick.normal(size=(200, 8)) / 1000  # one leaf may hold them all
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vectors.nearest_neighbours(table, F.col("vec_id") % 3 == 0, k=4).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    true = {(i, int(j)) for i in range(0, 300, 3) for j in np.argsort(-scores[i])[:4]}
+    assert len(found) == len(true)
+    assert len(found & true) >= 0.9 * len(true)
