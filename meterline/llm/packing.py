@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from meterline.llm.tokens import encoder, with_end
+from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
 from meterline.llm.words import steps
 
 #: Tokens packed together by one task; a task packs its documents in such batches.
@@ -96,8 +96,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
         encode = encoder(tokenizer).encode
         first, held = TaskContext.get().partitionId() << 40, 0
         ids, doc_ids, sizes = [], [], []
-        for batch in steps(batches):
-            flat, lengths = with_end(*encode(batch.column("text").to_pylist()), end_id)
+        for batch in steps(batches, limit=ENCODE_BYTES):
+            flat, lengths = with_end(*encode(batch.column("text")), end_id)
             ids.append(flat)
             sizes.append(lengths)
             doc_ids.append(batch.column("doc_id"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.grammar import Decoder, compress
-from meterline.llm.tokens import encoder, with_end
+from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
 from meterline.llm.words import steps
 
 #: Ids in a shard, from which its last document may stick out.
@@ -55,8 +55,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         encode = encoder(tokenizer).encode
         part, shard = TaskContext.get().partitionId(), 0
         ids, sizes, doc_ids, held = [], [], [], 0
-        for batch in steps(batches):
-            flat, lengths = with_end(*encode(batch.column("text").to_pylist()), end_id)
+        for batch in steps(batches, limit=ENCODE_BYTES):
+            flat, lengths = with_end(*encode(batch.column("text")), end_id)
             ids.append(flat)
             sizes.append(lengths)
             doc_ids.append(batch.column("doc_id"))

@@ -11,15 +11,20 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space after which a text may not be cut.
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
-#: Distinct words remembered by a worker process; beyond it, the memory starts anew.
+#: Distinct words remembered by a worker process; beyond it, the half that was met least is forgotten.
 REMEMBERED_WORDS = 600_000
+#: Bytes of text to encode at a time; a longer text is encoded alone.
+ENCODE_BYTES = 8 << 20
 
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -36,16 +41,40 @@ def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return flat[np.cumsum(step, out=step)]
 
 
-def _pieces(text: str, whole: re.Pattern | None = None) -> list[str | tuple[str]]:
-    """The parts of a text that encode on their own.
+@dataclass
+class Pieces:
+    """The parts of some texts that encode on their own, each distinct word once.
 
-    A string stands for itself with a space before it, unless it begins with a
-    line end; a tuple holds a part as it is.  A text that ``whole`` finds is one part.
+    ``words[code[i]]`` is part i, which has a space before it unless it begins with
+    a line end.  At ``special`` stand parts that are taken as they are instead:
+    a text's first word, or a whole text that may not be cut.
     """
-    parts = text.replace("\n", " \n").split(" ")
-    if "" in parts or "\n" in parts or whole and whole.search(text):
-        return [(text,)]
-    return [(parts[0],), *parts[1:]]
+
+    words: list[str]
+    code: np.ndarray
+    counts: np.ndarray  #: parts of each text
+    special: np.ndarray
+    parts: list[tuple[str]]
+
+
+def _pieces(texts: pa.Array) -> Pieces:
+    texts = texts.cast(pa.large_string()).fill_null("")
+    lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+    coded = lists.flatten().dictionary_encode()
+    words, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    counts = lists.value_lengths().to_numpy().astype(np.int64)
+    first = np.cumsum(counts) - counts
+    # White space in a row, or of another kind, may bind to what follows.
+    binds = np.fromiter((w in ("", "\n") for w in words), bool, len(words))
+    if _OTHER_SPACE.search("".join(words)):
+        binds |= np.fromiter((bool(_OTHER_SPACE.search(w)) for w in words), bool, len(words))
+    whole = np.logical_or.reduceat(binds[code], first) if len(first) else np.zeros(0, bool)
+    keep = np.repeat(~whole, counts)
+    keep[first] = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+    own = np.flatnonzero(keep[first])
+    special = (np.cumsum(keep) - 1)[first[own]]
+    parts = [(texts[i].as_py() if whole[i] else words[code[first[i]]],) for i in own.tolist()]
+    return Pieces(words, code[keep], np.where(whole, keep[first], counts), special, parts)
 
 
 class Encoder:
@@ -65,6 +94,16 @@ class Encoder:
         self._flat = np.zeros(1 << 20, np.uint32)
         self._start = np.zeros(1 << 18, np.int64)
         self._used = 0
+        self._met = np.zeros(0, np.int32)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that was met in the most calls; what earlier calls count halves each time."""
+        words, met, flat, start = list(self._known), self._met, self._flat, self._start
+        keep = np.sort(np.argsort(-met, kind="stable")[: len(words) // 2])
+        length = start[keep + 1] - start[keep]
+        self._forget()
+        self._remember([words[i] for i in keep.tolist()], gather(flat, start[keep], length), length)
+        self._met = met[keep] // 2
 
     def _separator(self) -> tuple[str, int]:
         """A string that encodes to one id between two words and leaves theirs as they are."""
@@ -97,45 +136,47 @@ class Encoder:
         for part, texts in ((spaced, [" " + w for w in spaced]), (others, [w if isinstance(w, str) else w[0] for w in others])):
             if not part:
                 continue
-            flat, length = self._encode_words(texts) if part is spaced else self._encode_apart(texts)
-            n = len(self._known)
-            while self._used + len(flat) > len(self._flat):
-                self._flat = np.concatenate([self._flat, np.zeros_like(self._flat)])
-            while n + len(part) + 1 > len(self._start):
-                self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-            self._flat[self._used : self._used + len(flat)] = flat
-            self._start[n + 1 : n + len(part) + 1] = self._used + np.cumsum(length)
-            self._used += len(flat)
-            self._known.update(zip(part, range(n, n + len(part)), strict=True))
-
-    def _look_up(self, texts: Sequence[str | None], whole: re.Pattern | None = None):
-        """Parts of all texts, how many each text has, where each is remembered, and those that are not."""
-        pieces: list[str | tuple[str]] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            if text:
-                own = _pieces(text, whole)
-                counts[i] = len(own)
-                pieces += own
-        at = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        return pieces, counts, at, np.flatnonzero(at < 0)
-
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the number of ids of each; null counts as empty."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        pieces, counts, at, missing = self._look_up(texts)
-        fresh = [pieces[i] for i in missing.tolist()]
-        if _OTHER_SPACE.search("".join(x[-1] for x in fresh if isinstance(x, str))):
-            pieces, counts, at, missing = self._look_up(texts, _OTHER_SPACE)
-            fresh = [pieces[i] for i in missing.tolist()]
-        if fresh:
+            self._remember(part, *(self._encode_words(texts) if part is spaced else self._encode_apart(texts)))
+
+    def _remember(self, words: list[str | tuple[str]], flat: np.ndarray, length: np.ndarray) -> None:
+        n = len(self._known)
+        while self._used + len(flat) > len(self._flat):
+            self._flat = np.concatenate([self._flat, np.zeros_like(self._flat)])
+        while n + len(words) + 1 > len(self._start):
+            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
+        self._flat[self._used : self._used + len(flat)] = flat
+        self._start[n + 1 : n + len(words) + 1] = self._used + np.cumsum(length)
+        self._used += len(flat)
+        self._known.update(zip(words, range(n, n + len(words)), strict=True))
+        self._met = np.concatenate([self._met, np.zeros(len(words), np.int32)])
+
+    def _places(self, words: Sequence[str | tuple[str]]) -> np.ndarray:
+        """Where each word is remembered, after learning those that are new."""
+        at = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            fresh = [words[i] for i in missing.tolist()]
             self._learn(list(dict.fromkeys(fresh)))
             at[missing] = np.fromiter(map(self._known.__getitem__, fresh), np.int64, len(fresh))
+        self._met[at] += 1
+        return at
+
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the number of ids of each; null counts as empty."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._forget_rare()
+        pieces = _pieces(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()))
+        plain = np.ones(len(pieces.code), bool)
+        plain[pieces.special] = False
+        used = np.unique(pieces.code[plain])
+        place = np.zeros(len(pieces.words), np.int64)
+        place[used] = self._places([pieces.words[i] for i in used.tolist()])
+        at = place[pieces.code]
+        at[pieces.special] = self._places(pieces.parts)
         start = self._start[at]
         length = self._start[at + 1] - start
         sums = np.concatenate([[0], np.cumsum(length)])
-        bounds = np.concatenate([[0], np.cumsum(counts)])
+        bounds = np.concatenate([[0], np.cumsum(pieces.counts)])
         return gather(self._flat, start, length), np.diff(sums[bounds])
 
 
@@ -155,4 +196,4 @@ def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndar
     return out, lengths + 1
 
 
-__all__ = ["Encoder", "encoder", "gather", "with_end"]
+__all__ = ["ENCODE_BYTES", "Encoder", "encoder", "gather", "with_end"]
