@@ -120,10 +120,10 @@ def revealing_terms(documents: DataFrame, entities: DataFrame) -> DataFrame:
     bound = 1 + F.log(F.col("n_value") / F.greatest("n_value", "n_near")) / information
     often = near.select("value", "term", "passage").distinct().groupBy("value", "term").agg(F.count("*").alias("passages")).filter(F.col("passages") >= LEAST_PASSAGES)
     together = stage(often.join(around, "term").join(with_value, "value").filter(bound >= GENERALISE).select("value", "term"), "revealing-terms")
-    terms = together.select("term").distinct()
     held = documents.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)))).alias("term"))
     # Documents that hold a term, all and those with the entity, and documents that hold the entity.
-    with_term = held.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Words are counted before any join: frequent ones become a row in each task, however many of them reveal something.
+    with_term = held.groupBy("term").agg(F.count("*").alias("n_term"))
     both = by_document.select("value", F.explode("words").alias("term")).join(together, ["value", "term"], "left_semi").groupBy("value", "term").agg(F.count("*").alias("n_both"))
     share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / information
     return both.join(with_term, "term").join(with_value, "value").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
