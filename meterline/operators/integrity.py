@@ -162,17 +162,21 @@ def conform_fact_types(clean_with_keys: DataFrame, zones: DataFrame) -> DataFram
         clean_with_keys.select(problem_tags(FACT_INTEGER_SOURCES, FACT_TEXT_LIMITS).alias("_problems")),
         "fact_trips",
     )
+    return fact_part.unionByName(zone_problems(zones))
+
+
+def zone_problems(zones: DataFrame) -> DataFrame:
+    """Values of the zone lookup that ``dim_location`` cannot hold, per column and problem."""
     zone_view = zones.select(
         "LocationID",
         F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone"),
         F.col("service_zone"),
     )
-    loc_part = count_problems(
+    return count_problems(
         zone_view.select(problem_tags(LOCATION_INTEGER_SOURCES, LOCATION_TEXT_LIMITS).alias("_problems")),
         "dim_location",
     )
-    return fact_part.unionByName(loc_part)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -80,12 +80,18 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, exact: bool
     ruled = ops.rate_ruled_trips(raw)
     cutoffs = ops.distance_cutoffs(ruled, exact=exact)
     # One row per month: small, bounded by the calendar; fixed as literal rows.
-    cutoffs = constant_frame(spark, [tuple(r) for r in cutoffs.collect()], cutoffs.schema)
+    schema, found = cutoffs.schema, cutoffs.collect()
+    cutoffs = constant_frame(spark, [tuple(r) for r in found], schema)
     classified = ops.classify_rows(raw, cutoffs).withColumnRenamed("_ppm", "price_per_mile")
     write_replacing_partitions(
         classified.sortWithinPartitions("reason"), join_path(out_dir, CLASSIFIED_FOLDER), ["source_month"]
     )
-    write_replacing_partitions(cutoffs, join_path(out_dir, "cutoffs"), ["source_month"])
+    # A month without rate-ruled trips gets a null cutoff, which replaces that of an earlier delivery.
+    known = {r["source_month"] for r in found}
+    months = [r[0] for r in raw.select("source_month").distinct().collect()]
+    without = [tuple({"source_month": m, "n_rows": 0}.get(c) for c in schema.names) for m in months if m not in known]
+    stored = constant_frame(spark, [tuple(r) for r in found] + without, schema)
+    write_replacing_partitions(stored, join_path(out_dir, "cutoffs"), ["source_month"])
     return cleaning_report_from(spark, out_dir)
 
 

@@ -169,10 +169,14 @@ class Warehouse:
     def load_zones(self, zones: DataFrame, cascade: bool = False) -> None:
         """Replace ``dim_location`` with the lookup rows.
 
-        Refused when a location id is null or repeated, or, without
-        ``cascade``, when loaded facts reference an id the new rows lack.
-        With ``cascade`` every fact is removed first.
+        Refused when a value does not fit its column, when a location id is
+        null or repeated, or, without ``cascade``, when loaded facts
+        reference an id the new rows lack.  With ``cascade`` every fact is
+        removed first.
         """
+        misfits = integrity.zone_problems(zones).collect()
+        if misfits:
+            raise WarehouseLoadError("zone lookup holds values the location types cannot store", misfits)
         rows = dim_location(zones)
         violations = integrity.check_primary_keys({"dim_location": (rows, "location_id")}).collect()
         if violations:
@@ -209,14 +213,21 @@ class Warehouse:
     def completed_months(self) -> set[str]:
         return {r[0] for r in self.read_stored("_completed_loads").select("source_month").distinct().collect()}
 
-    def load_months(self, clean: DataFrame, zones: DataFrame | None = None, staging_root: str | None = None) -> list:
+    def load_months(
+        self,
+        clean: DataFrame,
+        zones: DataFrame | None = None,
+        staging_root: str | None = None,
+        delivered: Iterable[str] = (),
+    ) -> list:
         """Load clean trips (all their source months) into the warehouse.
 
         Steps: create tables, seed codes, load zones (if given), stage the
         fact rows once, check types, insert new hours, check foreign and
         primary keys, number the facts after the largest kept id, replace
         the months' fact partitions, record the months as completed.
-        Returns the completed-load rows written.
+        ``delivered`` names months of the delivery that may have no clean
+        trips; their earlier facts are removed.  Returns the completed-load rows written.
         """
         spark = self.spark
         self.create_if_absent()
@@ -238,8 +249,8 @@ class Warehouse:
                 tags = integrity.problem_tags(integrity.FACT_INTEGER_SOURCES, {})
                 problems = integrity.count_problems(clean.select(tags.alias("_problems")), "fact_trips").collect()
                 raise WarehouseLoadError("clean trips hold values the fact types cannot store", problems)
-            months = sorted(r["source_month"] for r in summary)
-            sizes = {r["source_month"]: r["fact_rows"] for r in summary}
+            sizes = {m: 0 for m in delivered} | {r["source_month"]: r["fact_rows"] for r in summary}
+            months = sorted(sizes)
 
             # Hours first inserted by each month: the earliest month using the key.
             keys = staged.select(
@@ -276,6 +287,9 @@ class Warehouse:
                 self.path("fact_trips"),
                 ["source_month"],
             )
+            for month in months:
+                if not sizes[month]:  # no rows, so the write above left this month as it was
+                    parquet.write_replacing(constant_frame(spark, [], FACT_TRIPS_SCHEMA), join_path(self.path("fact_trips"), f"source_month={month}"))
             done = [(m, sizes[m]) for m in months]
             log = constant_frame(spark, done, "source_month string, fact_rows bigint").withColumn(
                 "completed_at", F.current_timestamp()

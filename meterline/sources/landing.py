@@ -66,19 +66,22 @@ def copy_one(url: str, dest: str, timeout: float = 60.0) -> tuple[int | None, st
     tmp_path = None
     fs = None
     try:
-        fs, path = _filesystem(dest)
-        parent = path.rsplit("/", 1)[0]
-        if parent:
-            fs.create_dir(parent, recursive=True)
-        tmp_path = f"{path}.landing-{uuid.uuid4().hex}"
         total = 0
-        with urllib.request.urlopen(url, timeout=timeout) as src, fs.open_output_stream(tmp_path) as out:
-            while True:
-                chunk = src.read(CHUNK_BYTES)
-                if not chunk:
-                    break
-                out.write(chunk)
-                total += len(chunk)
+        # The source comes first: an unreachable one fails before anything is made at the target.
+        with urllib.request.urlopen(url, timeout=timeout) as src:
+            fs, path = _filesystem(dest)
+            parent = path.rsplit("/", 1)[0]
+            if parent:
+                fs.create_dir(parent, recursive=True)
+            tmp_path = f"{path}.landing-{uuid.uuid4().hex}"
+            with fs.open_output_stream(tmp_path) as out:
+                while chunk := src.read(CHUNK_BYTES):
+                    out.write(chunk)
+                    total += len(chunk)
+            # A dropped connection ends the reads like a complete file does.
+            announced = src.headers.get("Content-Length")
+        if announced is not None and int(announced) != total:
+            raise OSError(f"received {total} of {announced} bytes")
         fs.move(tmp_path, path)
         tmp_path = None
         return total, None

@@ -162,7 +162,7 @@ def stream_monthly_load(
             return
         run_cleaning(spark, read_months(months) if read_months else batch, clean_dir, exact=False)
         clean = read_clean_trips(spark, clean_dir).filter(F.col("source_month").isin(months))
-        wh.load_months(clean)
+        wh.load_months(clean, delivered=[m for m in months if m is not None])
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

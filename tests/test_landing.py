@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
+import urllib.request
 
-from meterline.sources.landing import land_trip_files
+from meterline.sources.landing import copy_one, land_trip_files
 
 
 def test_copy_and_failure_rows(spark):
@@ -35,3 +37,15 @@ def test_copy_and_failure_rows(spark):
     assert not os.path.exists(os.path.join(folder, "out", "missing.parquet"))
     assert not [n for n in os.listdir(os.path.dirname(target)) if ".landing-" in n]
     assert rows[3].error is None and rows[3].url == f"file://{src}"
+
+
+def test_a_copy_cut_short_is_an_error_and_leaves_nothing(monkeypatch, tmp_path):
+    class Response(io.BytesIO):
+        """A made-up reply that announces more bytes than it sends."""
+
+        headers = {"Content-Length": "10"}
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Response(b"seven b"))
+    size, error = copy_one("http://trips.invalid/a.parquet", str(tmp_path / "out" / "a.parquet"))
+    assert size is None and "7 of 10" in error
+    assert not list((tmp_path / "out").iterdir())

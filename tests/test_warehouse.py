@@ -11,6 +11,7 @@ from meterline.operators import integrity
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.keys import assign_dense_ids
 from meterline.operators.star import dim_payment_type, fact_trips, insert_if_absent
+from meterline.plans.cleaning import run_cleaning
 from meterline.plans.warehouse import Warehouse, WarehouseLoadError
 from tests.helpers import trip, trips_df
 
@@ -149,3 +150,27 @@ def test_values_the_types_cannot_hold_block_the_facts(spark):
         wh.load_months(clean, _zones(spark))
     assert wh.table("fact_trips").count() == 0
     assert [(r.column_name, r.problem) for r in failure.value.report] == [("passenger_count", "fraction")]
+
+
+def test_a_month_delivered_again_without_clean_trips_loses_its_facts(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    jan, feb = _clean(spark, 30, "2023-01"), _clean(spark, 20, "2023-02")
+    wh.load_months(jan.unionByName(feb), _zones(spark))
+    kept = wh.read_stored("fact_trips").filter("source_month = '2023-02'").count()
+    wh.load_months(jan.limit(0), delivered=["2023-01"])
+    assert {(r.source_month, r["count"]) for r in wh.read_stored("fact_trips").groupBy("source_month").count().collect()} == {("2023-02", kept)}
+
+
+def test_zone_names_that_do_not_fit_are_refused(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.create_if_absent()
+    with pytest.raises(WarehouseLoadError):
+        wh.load_zones(_zones(spark).withColumn("Zone", F.repeat(F.lit("x"), F.lit(101))))
+    assert wh.table("dim_location").count() == 0
+
+
+def test_a_month_without_ruled_trips_gets_a_null_cutoff(spark):
+    out = tempfile.mkdtemp(prefix="clean-")
+    run_cleaning(spark, trips_df(spark, [trip(trip_distance=1.0 + i / 10, source_month="2023-01") for i in range(9)]), out, exact=True)
+    report = run_cleaning(spark, trips_df(spark, [trip(trip_distance=-1.0, source_month="2023-01")]), out, exact=True).collect()
+    assert [(r.source_month, r.raw_rows, r.clean_rows, r.max_distance) for r in report] == [("2023-01", 1, 0, None)]
