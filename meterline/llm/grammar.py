@@ -64,8 +64,9 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> Grammar:
         taken[1:] &= rank[1:] < rank[:-1]
         taken[:-1] &= rank[:-1] <= rank[1:]
         where = np.flatnonzero(taken)
-        used, new = np.unique(rank[where], return_inverse=True)
-        symbols[where] = (first_rule + made + new).astype(np.uint32)
+        is_used = np.bincount(rank[where], minlength=len(chosen)) > 0
+        used, new = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+        symbols[where] = (first_rule + made + new[rank[where]]).astype(np.uint32)
         last[where] = last[where + 1]
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
@@ -87,14 +88,15 @@ def _ranks(pair: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     table = np.full(1 << bits, len(chosen), np.int32)
     slots = slot(chosen)
     table[slots[::-1]] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
-    found = table[slot(pair)]
+    places = slot(pair)
+    found = table[places]
     known = np.append(chosen, np.uint64(0xFFFFFFFFFFFFFFFF))
     rank = np.where(known[found] == pair, found, len(chosen)).astype(np.int32)
     hidden = np.flatnonzero(table[slots] != np.arange(len(chosen)))
     if len(hidden):
         clash = np.zeros(1 << bits, bool)
         clash[slots[hidden]] = True
-        look = np.flatnonzero(clash[slot(pair)] & (rank == len(chosen)))
+        look = np.flatnonzero(clash[places] & (rank == len(chosen)))
         order = hidden[np.argsort(chosen[hidden])]
         at = np.minimum(np.searchsorted(chosen[order], pair[look]), len(order) - 1)
         rank[look] = np.where(chosen[order][at] == pair[look], order[at], len(chosen))

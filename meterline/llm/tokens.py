@@ -13,7 +13,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
 REMEMBERED_WORDS = 600_000
 #: Bytes of text to encode at a time; a longer text is encoded alone.
 ENCODE_BYTES = 8 << 20
+#: Marks that may end a plain word.
+_MARKS = frozenset(".,;:!?")
 
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -62,10 +64,11 @@ def _pieces(texts: pa.Array) -> Pieces:
     lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
     coded = lists.flatten().dictionary_encode()
     words, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    binding = pa.array(["", "\n"], coded.dictionary.type)
     counts = lists.value_lengths().to_numpy().astype(np.int64)
     first = np.cumsum(counts) - counts
     # White space in a row, or of another kind, may bind to what follows.
-    binds = np.fromiter((w in ("", "\n") for w in words), bool, len(words))
+    binds = pc.is_in(coded.dictionary, value_set=binding).to_numpy(zero_copy_only=False)
     if _OTHER_SPACE.search("".join(words)):
         binds |= np.fromiter((bool(_OTHER_SPACE.search(w)) for w in words), bool, len(words))
     whole = np.logical_or.reduceat(binds[code], first) if len(first) else np.zeros(0, bool)
@@ -87,6 +90,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._between = self._separator()
+        pieces = [text for text, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(" ab cd, ef")] if self._tokenizer.normalizer is None else []
+        #: Whether the model gets a space and the letters after it as one piece, and marks as another.
+        self._plain = pieces == ["Ġab", "Ġcd", ",", "Ġef"]
+        #: How the model writes each letter met so far; null for one that the tokenizer does not join to others.
+        self._letters: dict[int, str | None] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -129,10 +137,43 @@ class Encoder:
         ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter((x for one in ids for x in one), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
+    def _are_plain(self, words: list[str]) -> list[bool]:
+        """Whether each word is all letters, but for a mark at its end."""
+        plain = [w.isalpha() or (w[-1] in _MARKS and w[:-1].isalpha()) for w in words]
+        for letter in set("".join(compress(words, plain))) - _MARKS:
+            if ord(letter) not in self._letters:
+                pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(f"a{letter}a")
+                self._letters[ord(letter)] = pieces[0][0][1:-1] if len(pieces) == 1 else None
+        apart = {chr(code) for code, form in self._letters.items() if form is None}
+        return [p and apart.isdisjoint(w) for p, w in zip(plain, words, strict=True)] if apart else plain
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters after a space, perhaps with a mark at the end: the model alone encodes them, each stem once."""
+        tokenize, mark_id = self._tokenizer.model.tokenize, {m: self._tokenizer.model.token_to_id(m) for m in _MARKS}
+        marks = np.fromiter((mark_id.get(w[-1], -1) for w in words), np.int64, len(words))
+        stems = [w[:-1] if w[-1] in _MARKS else w for w in words]
+        place = {s: i for i, s in enumerate(dict.fromkeys(stems))}
+        flat, ends = [], []
+        for stem in place:
+            flat += [t.id for t in tokenize("Ġ" + (stem if stem.isascii() else stem.translate(self._letters)))]
+            ends.append(len(flat))
+        at = np.fromiter(map(place.__getitem__, stems), np.int64, len(stems))
+        bounds = np.array([0, *ends])
+        # A marked word takes one id more than its stem has, which then becomes the mark's.
+        length = np.diff(bounds)[at] + (marks >= 0)
+        ids = gather(np.array([*flat, 0], np.uint32), bounds[at], length)
+        ids[np.cumsum(length)[marks >= 0] - 1] = marks[marks >= 0]
+        return ids, length
+
     def _learn(self, words: list[str | tuple[str]]) -> None:
         # Only words after a space can share a text with others.
         spaced = [w for w in words if isinstance(w, str) and w[0] != "\n"]
         others = [w for w in words if not isinstance(w, str) or w[0] == "\n"]
+        if self._plain:
+            is_plain = self._are_plain(spaced)
+            if plain := list(compress(spaced, is_plain)):
+                self._remember(plain, *self._encode_plain(plain))
+            spaced = [w for w, known in zip(spaced, is_plain, strict=True) if not known]
         for part, texts in ((spaced, [" " + w for w in spaced]), (others, [w if isinstance(w, str) else w[0] for w in others])):
             if not part:
                 continue
