@@ -5,6 +5,11 @@ made from them are built per language and source; sketches merge, so a group wit
 few documents uses those of its language, and a rare language those of all.  A
 document is rejected when a rate lies far above what is usual for its group.
 
+Junk only raises rates, so the spread of a group is taken below its median, where its
+clean documents lie.  No group may exceed the limits of its language, nor those of all
+documents where a rate means the same in every language: a source that is mostly junk
+does not set its own standard.
+
 A null or empty text has no words.  A null language or source is a group like any
 other.  Repeated rows count as often as they occur.
 """
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.staging import stage
@@ -31,9 +36,11 @@ RATES = {
     "upper_rate": ("try_divide(n_upper, word_chars)", 0.3),
     "word_length": ("try_divide(word_chars, n_words)", 4.0),
 }
+#: Rates that depend on how a language is written; other languages say nothing about them.
+WRITTEN = ("upper_rate", "word_length")
 #: Fails texts that are too short, or have more than half of their words in repeated windows.
 BASE_RULE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-#: Spreads (upper quartile less median) above the median from which a rate is rejected.
+#: Spreads (median less lower quartile) above the median from which a rate is rejected.
 SPREADS = 6.0
 #: Documents a group needs for thresholds of its own.
 LEAST_DOCUMENTS = 200
@@ -117,16 +124,21 @@ def thresholds(measured: DataFrame) -> DataFrame:
     def limits(table: DataFrame, prefix: str) -> DataFrame:
         out = [F.col("documents").alias(f"{prefix}_documents")]
         for name, (_, least) in RATES.items():
-            middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
-            out.append((middle + F.greatest((upper - middle) * SPREADS, F.lit(least))).alias(f"{prefix}_{name}"))
+            lower, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5))
+            out.append((middle + F.greatest((middle - lower) * SPREADS, F.lit(least))).alias(f"{prefix}_{name}"))
         return table.select(*[c for c in ("lang", "source") if c in table.columns], *out)
 
     own, lang, everything = limits(sketches, "own"), limits(by_lang, "lang").withColumnRenamed("lang", "_lang"), limits(overall, "all")
     # One row for all documents, one per language: both small.
     joined = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(everything))
-    enough = lambda prefix: F.col(f"{prefix}_documents") >= LEAST_DOCUMENTS
-    chosen = [F.when(enough("own"), F.col(f"own_{n}")).when(enough("lang"), F.col(f"lang_{n}")).otherwise(F.col(f"all_{n}")).alias(f"most_{n}") for n in RATES]
-    return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *chosen)
+
+    def lowest(name: str) -> Column:
+        """The least of the limits that apply; a group or language with few documents has none."""
+        own, lang = (F.when(F.col(f"{prefix}_documents") >= LEAST_DOCUMENTS, F.col(f"{prefix}_{name}")) for prefix in ("own", "lang"))
+        overall = F.col(f"all_{name}")
+        return F.coalesce(F.least(own, lang), overall) if name in WRITTEN else F.least(own, lang, overall)
+
+    return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[lowest(n).alias(f"most_{n}") for n in RATES])
 
 
 def judge(documents: DataFrame, base_rule: str = BASE_RULE) -> DataFrame:

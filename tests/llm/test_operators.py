@@ -123,6 +123,19 @@ def test_quality_counts_and_rules(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_junk_does_not_raise_the_limits_of_its_source(spark):
+    # Made up: sources with a third and with four fifths of junk, beside a clean one.
+    junk = {"clean": 0, "mixed": 100, "dirty": 240}
+    rows = [(1000 * s + i, " ".join(f"w{i}x{k}" + "%%%" * (i < n) for k in range(80)), "en", source, 0) for s, (source, n) in enumerate(junk.items()) for i in range(300)]
+    kept = {r.doc_id for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect() if r.kept}
+    assert kept == {i for i, text, *_ in rows if "%" not in text}
+
+
+def test_long_words_are_usual_in_their_language(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" + "o" * 15 * (i < 300) for k in range(80)), "xx" if i < 300 else "en", "s", 0) for i in range(1500)]
+    assert all(r.kept for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_packing_keeps_every_id_once(docs, empty):
     want, got, used = ids_of("word_bpe_49k.json", 1), {}, {}
     for r in packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), capacity=64).collect():
