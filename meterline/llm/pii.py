@@ -4,9 +4,15 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 removed address can still be told from what stands around it, so the corpus is asked
 which words reveal which entity: how much of the information that names the entity
 does a word carry?  It is the word's pointwise mutual information with the entity, as a
-share of the entity's own information content.  Words that stand near an entity in
-several different passages and carry more than the threshold are removed from the
-documents that hold the entity, those just below are generalised to a shape.
+share of the entity's own information content.  All words of the documents that hold
+the entity are asked, wherever they stand.
+
+Any rare word of a single document would seem to reveal what that document holds, so the
+share counts as far as it is confirmed: by other documents that hold both and are no
+copies, or by other passages of one document that have both side by side.  Each of them
+would hold the entity by chance as often as any document does.  Words above the threshold
+are removed from the documents that hold the entity, those just below are generalised to
+a shape.
 
 Everything is built from DataFrame functions.  A null text is empty and has no spans.
 Positions count code points; ends are exclusive.
@@ -30,10 +36,10 @@ PATTERNS = {
 }
 #: A text without this string has no match, which is quick to see.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-#: Characters on each side of an entity whose words may reveal it.
+#: Characters on each side of an entity that make a passage, where one document has it several times.
 NEAR = 60
-#: Different passages in which a word must stand near an entity.
-LEAST_PASSAGES = 3
+#: Copies agree in one of so many bands of so many least hashes.
+BANDS, BAND_HASHES = 16, 4
 #: Shares of the entity's information from which a word is removed, or generalised.
 REMOVE, GENERALISE = 0.9, 0.8
 SPAN = "struct<start: long, kind: string, end: long, value: string>"
@@ -98,48 +104,88 @@ def find_entities(documents: DataFrame) -> DataFrame:
     return matched.withColumn("entities", ordered).drop(*[f"_{kind}" for kind in PATTERNS])
 
 
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def origins(texts: DataFrame) -> DataFrame:
+    """key and ``origin``, which exact and near copies share; ``texts`` has one row per key, with its text.
+
+    Texts are compared by the least hashes of their runs of three words.
+    """
+    follow = lambda a, b: F.xxhash64(a, b)
+    rest = lambda column, start: F.slice(column, F.lit(start), F.size(column))
+    words = texts.select("key", _words("text").alias("words"))
+    runs = words.select("key", F.explode(F.zip_with(F.zip_with("words", rest("words", 2), follow), rest("words", 3), follow)).alias("run"))
+    least = [F.min(F.col("run").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"_{k}") for k in range(BANDS * BAND_HASHES)]
+    bands = F.array(*[F.xxhash64(F.lit(b), *[f"_{k}" for k in range(b * BAND_HASHES, (b + 1) * BAND_HASHES)]) for b in range(BANDS)])
+    placed = stage(runs.groupBy("key").agg(*least).select("key", F.explode(bands).alias("band")), "text-bands")
+    shared = placed.groupBy("band").agg(F.min("key").alias("origin"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return placed.join(shared, "band").groupBy("key").agg(F.min("origin").alias("origin"))
+
+
+def _passages(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """value, term, and the most passages of one text in which the term stands beside the value."""
+    mentions = texts.select("key", "text", F.explode("entities").alias("e")).withColumn("value", F.col("e.value")).join(repeated, ["key", "value"], "left_semi")
+    # A passage ends at the next mention, so that no word counts for two; a word at its edge may be cut off.
+    from_start = F.col("e.start") <= NEAR
+    before = F.substr("text", F.greatest(F.col("e.start") - NEAR + 1, F.lit(1)).cast("int"), F.least(F.col("e.start"), F.lit(NEAR)).cast("int"))
+    before = F.regexp_replace(F.when(from_start, before).otherwise(F.regexp_replace(before, r"^[^\x20\x09-\x0D]*", "")), r"[^\x20\x09-\x0D]*$", "")
+    after = F.substr("text", (F.col("e.end") + 1).cast("int"), F.lit(NEAR))
+    cut = F.call_function("substring_index", after, F.col("value"), F.lit(1))
+    after = F.regexp_replace(cut, r"^[^\x20\x09-\x0D]*|[^\x20\x09-\x0D]*$", "")
+    before = F.call_function("substring_index", before, F.col("value"), F.lit(-1))
+    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), before.alias("passage")), F.struct(F.lit(1).alias("side"), after.alias("passage")))).alias("s")
+    passages = mentions.select("key", "value", sides).select("key", "value", "s.side", "s.passage").distinct()
+    counted = passages.select("key", "value", "side", F.explode(F.array_distinct(_words("passage"))).alias("term")).groupBy("key", "value", "side", "term").agg(F.count("*").alias("n"))
+    return counted.groupBy("value", "term").agg(F.max("n").alias("passages"))
+
+
 def revealing_terms(documents: DataFrame, entities: DataFrame) -> DataFrame:
-    """Per entity: its value, a word that reveals it, and the share of its information that the word carries.
+    """Per entity: its value, a word that reveals it, and the confirmed share of its information that the word carries.
 
-    ``entities`` has doc_id, text and entities.  Copies of a passage count once.
+    ``entities`` has key, text and entities; equal texts have equal keys.
     """
-    mention = F.explode("entities").alias("e")
-    mentions = entities.filter(F.size("entities") > 0).select("doc_id", "text", mention)
-    before = F.regexp_replace(F.substr("text", F.greatest(F.col("e.start") - NEAR + 1, F.lit(1)).cast("int"), F.least(F.col("e.start"), F.lit(NEAR)).cast("int")), r"[^\x20\x09-\x0D]*$", "")
-    after = F.regexp_replace(F.substr("text", (F.col("e.end") + 1).cast("int"), F.lit(NEAR)), r"^[^\x20\x09-\x0D]*|[^\x20\x09-\x0D]*$", "")
-    # The word at the far edge may be cut off.
-    before = F.when(F.col("e.start") > NEAR, F.regexp_replace(before, r"^[^\x20\x09-\x0D]*", "")).otherwise(before)
-    near = mentions.select("doc_id", F.col("e.value").alias("value"), F.xxhash64(before, after).alias("passage"), F.explode(F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(WORD), F.lit(0)))).alias("term"))
-    near = stage(near, "near-terms")
-    by_document = entities.filter(F.size("entities") > 0).select("doc_id", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("value"), F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("words"))
-    with_value = by_document.groupBy("value").agg(F.count("*").alias("n_value"))
     total = F.greatest(F.lit(float(documents.count())), F.lit(2.0))
-    information = F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))
-    # A word near entities in many documents is too common to reveal one: its share has an upper bound.
-    around = near.select("term", "doc_id").distinct().groupBy("term").agg(F.count("*").alias("n_near"))
-    bound = 1 + F.log(F.col("n_value") / F.greatest("n_value", "n_near")) / information
-    often = near.select("value", "term", "passage").distinct().groupBy("value", "term").agg(F.count("*").alias("passages")).filter(F.col("passages") >= LEAST_PASSAGES)
-    together = stage(often.join(around, "term").join(with_value, "value").filter(bound >= GENERALISE).select("value", "term"), "revealing-terms")
-    held = documents.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)))).alias("term"))
-    # Documents that hold a term, all and those with the entity, and documents that hold the entity.
+    holders = entities.filter(F.size("entities") > 0)
+    texts = stage(holders.groupBy("key").agg(F.first("text").alias("text"), F.first("entities").alias("entities"), F.count("*").alias("copies")), "entity-texts")
+    held = texts.select("key", "copies", F.explode("entities").alias("e")).groupBy("key", F.col("e.value").alias("value")).agg(F.first("copies").alias("copies"), F.count("*").alias("mentions"))
+    # What one text says once has nothing to confirm it: its words would all get a share of zero.
+    values = held.groupBy("value").agg(F.sum("copies").alias("n_value"), F.count("*").alias("n_texts"), F.max("mentions").alias("most")).filter("n_texts > 1 OR most > 1")
+    held = stage(held.join(values, "value"), "entity-values")
+    origin = origins(texts.join(held.filter("n_texts > 1").select("key").distinct(), "key", "left_semi"))
+    words = texts.select("key", F.array_distinct(_words("text")).alias("words"))
+    pairs = held.join(origin, "key", "left").join(words, "key").select("value", "n_value", "copies", F.coalesce("origin", "key").alias("origin"), F.explode("words").alias("term"))
+    by_origin = pairs.groupBy("value", "n_value", "term", "origin").agg(F.sum("copies").alias("n_both"))
+    both = by_origin.groupBy("value", "n_value", "term").agg(F.sum("n_both").alias("n_both"), F.count("*").alias("origins"))
+    passages = _passages(texts, held.filter("mentions > 1").select("key", "value"))
+    support = F.greatest("origins", F.coalesce("passages", F.lit(1)))
+    both = stage(both.join(passages, ["value", "term"], "left").withColumn("support", support).filter("support > 1").drop("origins", "passages"), "confirmed-terms")
     # Words are counted before any join: frequent ones become a row in each task, however many of them reveal something.
-    with_term = held.groupBy("term").agg(F.count("*").alias("n_term"))
-    both = by_document.select("value", F.explode("words").alias("term")).join(together, ["value", "term"], "left_semi").groupBy("value", "term").agg(F.count("*").alias("n_both"))
+    with_term = documents.select(F.explode(F.array_distinct(_words(F.coalesce("text", F.lit(""))))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    information = F.greatest(F.log(total / F.col("n_value")), F.lit(1e-9))
     share = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value"))) / information
-    return both.join(with_term, "term").join(with_value, "value").select("value", "term", share.alias("share")).filter(F.col("share") >= GENERALISE)
+    confirmed = 1 - F.pow(F.col("n_value") / total, F.col("support") - 1)
+    return both.join(with_term, "term").select("value", "term", (share * confirmed).alias("share")).filter(F.col("share") >= GENERALISE)
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """doc_id, ``entities``, and ``terms``: spans of revealing words, of kind ``term`` (to remove) or ``shape`` (to generalise).
+def _key(text: str) -> Column:
+    """Tells apart the texts of documents that share a doc_id or have none."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
-    Documents that share a doc_id share their terms.
-    """
+
+def _locate(documents: DataFrame) -> DataFrame:
+    """What ``find_personal_data`` returns, with the key of each document's text."""
     found = find_entities(documents.select("doc_id", "text"))
     # Few documents hold an entity; only their texts are kept for the terms.
-    holders = stage(found.select("doc_id", F.when(F.size("entities") > 0, F.coalesce("text", F.lit(""))).alias("text"), "entities"), "entities")
+    holders = stage(found.select("doc_id", _key("text").alias("key"), F.when(F.size("entities") > 0, F.coalesce("text", F.lit(""))).alias("text"), "entities"), "entities")
     terms = revealing_terms(documents, holders)
     values = holders.filter(F.size("entities") > 0).select("doc_id", "text", "entities", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("value"))
-    own = values.join(terms, "value").groupBy("doc_id", "text").agg(F.first("entities").alias("entities"), F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term"))).alias("remove"), F.collect_set(F.when(F.col("share") < REMOVE, F.col("term"))).alias("shape"))
+    # One row per value, so that a document does not meet each term on its own.
+    by_value = terms.groupBy("value").agg(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term"))).alias("remove"), F.collect_set(F.when(F.col("share") < REMOVE, F.col("term"))).alias("shape"))
+    present = lambda column: F.array_intersect(column, _words("text")).alias(column)
+    own = values.join(by_value, "value").select("doc_id", "text", "entities", present("remove"), present("shape")).groupBy("doc_id", "text").agg(F.first("entities").alias("entities"), F.array_distinct(F.flatten(F.collect_list("remove"))).alias("remove"), F.array_distinct(F.flatten(F.collect_list("shape"))).alias("shape"))
+    own = own.withColumn("shape", F.array_except("shape", "remove"))
 
     def words(column: str, kind: str) -> Column:
         quoted = F.transform(column, lambda t: F.regexp_replace(t, r"([^\p{L}\p{N}])", r"\\$1"))
@@ -148,9 +194,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         apart = F.filter(spans, lambda s: ~F.exists("entities", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
         return F.when(F.size(column) > 0, apart).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    marked = own.select(F.col("doc_id").alias("_doc"), F.concat(words("remove", "term"), words("shape", "shape")).alias("terms")).dropDuplicates(["_doc"])
+    marked = own.select(F.col("doc_id").alias("_doc"), _key("text").alias("_key"), F.concat(words("remove", "term"), words("shape", "shape")).alias("terms"))
     none = F.array().cast(f"array<{SPAN}>")
-    return holders.select("doc_id", "entities").join(marked, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select("doc_id", "entities", F.coalesce("terms", none).alias("terms"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("key") == F.col("_key"))
+    return holders.select("doc_id", "key", "entities").join(marked, same, "left").select("doc_id", "key", "entities", F.coalesce("terms", none).alias("terms"))
+
+
+def find_personal_data(documents: DataFrame) -> DataFrame:
+    """doc_id, ``entities``, and ``terms``: spans of revealing words, of kind ``term`` (to remove) or ``shape`` (to generalise)."""
+    return _locate(documents).drop("key")
 
 
 def sanitise(documents: DataFrame) -> DataFrame:

@@ -165,6 +165,20 @@ def test_personal_data_and_revealing_words(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_names_far_from_an_entity_reveal_it(spark):
+    # Made-up letters: the name opens each, the address closes it; one letter is also there as a near copy.
+    pick = random.Random(6)
+    text = lambda i, n=60: " ".join(f"w{i}x{k}" if k % 7 == 0 else f"c{pick.randint(0, 300)}" for k in range(n))
+    letter = f"Zorblax {text(1)} kim@mail.example.org"
+    alone = f"Quimby {text(3)} lee@mail.example.org {text(4)}"
+    twice = f"{text(5)} Vantongeren pat@mail.example.org {text(6)} Vantongeren pat@mail.example.org {text(7)}"
+    texts = [letter, f"Zorblax {text(2)} kim@mail.example.org", alone, alone.replace("w3x7 ", "changed "), twice, *[text(i) for i in range(10, 300)]]
+    found = pii.find_personal_data(spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
+    terms = {r.doc_id: {s.value for s in r.terms} for r in found}
+    assert [terms[i] for i in range(5)] == [{"Zorblax"}, {"Zorblax"}, set(), set(), {"Vantongeren"}]
+    assert not any(terms[i] for i in range(5, len(texts)))
+
+
 def test_resharding_balances_and_numbers_slots(spark, docs, empty):
     rows = resharding.reshard(docs, F.lit(1), shards=3).collect()
     for shard in range(3):
