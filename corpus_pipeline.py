@@ -7,7 +7,6 @@ of each class of similar documents, sanitise personal data, mix sources, and pac
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.llm import jaccard_join, mixing, packing, pii, quality
 from meterline.llm.queries import CURRICULA, tokenizer
@@ -16,8 +15,7 @@ from meterline.workspace import join_path, new_work_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    rejected = quality.judge(docs).filter("NOT kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_anti")
+    return quality.keep(docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

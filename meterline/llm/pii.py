@@ -207,9 +207,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 def sanitise(documents: DataFrame) -> DataFrame:
     """The documents with each entity replaced by its kind in brackets, and revealing words removed or generalised."""
-    found = find_personal_data(documents).filter((F.size("entities") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id"])
-    spans = found.select(F.col("doc_id").alias("_doc"), F.sort_array(F.concat("entities", "terms")).alias("_spans"))
-    joined = documents.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    found = _locate(documents).filter((F.size("entities") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id", "key"])
+    spans = found.select(F.col("doc_id").alias("_doc"), F.col("key").alias("_key"), F.sort_array(F.concat("entities", "terms")).alias("_spans"))
+    joined = documents.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & (_key("text") == F.col("_key")), "left")
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
     def replace(state: Column, span: Column) -> Column:

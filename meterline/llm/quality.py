@@ -27,6 +27,8 @@ from meterline.llm.staging import stage
 from meterline.llm.words import Words, mix, span_hashes, split_words, steps
 
 SYMBOLS = "#*$%&|<>"
+#: Documents equal in these get the same verdict.
+IDENTITY = ("doc_id", "lang", "source", "text_key")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Rate, and how far above the middle of its group it must at least lie to be rejected.
 RATES = {
@@ -89,9 +91,15 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - np.bincount(doc[earliest], minlength=n)
 
 
+def _with_key(documents: DataFrame) -> DataFrame:
+    """Adds ``text_key``, which tells apart the texts of documents that share a doc_id or have none."""
+    return documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def measure(documents: DataFrame) -> DataFrame:
-    """doc_id, lang, source and the counts of every document."""
-    kept = ["doc_id", "lang", "source"]
+    """doc_id, lang, source, text_key and the counts of every document."""
+    documents = _with_key(documents)
+    kept = list(IDENTITY)
     names = [*COUNTS, "n_lines", "n_upper"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +149,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return joined.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[lowest(n).alias(f"most_{n}") for n in RATES])
 
 
-def judge(documents: DataFrame, base_rule: str = BASE_RULE) -> DataFrame:
-    """doc_id, the counts, ``base_failed`` and ``kept``, which is false for documents of unusual rates and where the base rule failed."""
+def _verdicts(documents: DataFrame, base_rule: str) -> DataFrame:
+    """What identifies each document, its counts and its verdict."""
     measured = stage(measure(documents), "quality-counts")
     failed = F.expr(base_rule)
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
@@ -150,7 +158,19 @@ def judge(documents: DataFrame, base_rule: str = BASE_RULE) -> DataFrame:
     for name, (rate, _) in RATES.items():
         usual = usual & F.coalesce(F.expr(rate) <= F.col(f"most_{name}"), F.lit(True))
     verdict = F.when(failed, F.lit(False)).otherwise(usual)
-    return measured.join(thresholds(measured), same, "left").select("doc_id", *COUNTS, failed.alias("base_failed"), verdict.alias("kept"))
+    return measured.join(thresholds(measured), same, "left").select(*IDENTITY, *COUNTS, failed.alias("base_failed"), verdict.alias("kept"))
+
+
+def judge(documents: DataFrame, base_rule: str = BASE_RULE) -> DataFrame:
+    """doc_id, the counts, ``base_failed`` and ``kept``, which is false for documents of unusual rates and where the base rule failed."""
+    return _verdicts(documents, base_rule).select("doc_id", *COUNTS, "base_failed", "kept")
+
+
+def keep(documents: DataFrame, base_rule: str = BASE_RULE) -> DataFrame:
+    """The documents that the rules accept, each by its own verdict where several share a doc_id or have none."""
+    rejected = _verdicts(documents, base_rule).filter("NOT kept").select(*[F.col(k).alias(f"_{k}") for k in IDENTITY]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in IDENTITY]
+    return _with_key(documents).join(rejected, same, "left_anti").select(*documents.columns)
 
 
-__all__ = ["BASE_RULE", "COUNTS", "RATES", "judge", "measure", "thresholds"]
+__all__ = ["BASE_RULE", "COUNTS", "RATES", "judge", "keep", "measure", "thresholds"]

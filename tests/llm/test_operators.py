@@ -179,6 +179,16 @@ def test_names_far_from_an_entity_reveal_it(spark):
     assert not any(terms[i] for i in range(5, len(texts)))
 
 
+def test_documents_without_an_id_of_their_own_are_told_apart(spark):
+    # Made-up addresses; ids are missing or given twice.
+    letters = [(i, f"{'a ' * k}mail kim{k}@mail.example.org", "en", "s", 0) for k, i in enumerate([None, None, 7, 7])]
+    clean = pii.sanitise(spark.createDataFrame([*letters, (None, "nothing to hide in here", "en", "s", 0)], SCHEMA)).collect()
+    assert sorted(r.text for r in clean) == sorted([*[f"{'a ' * k}mail [email]" for k in range(4)], "nothing to hide in here"])
+    good = [(i, " ".join(f"w{k}x{n}" for n in range(80)), "en", None, 0) for k, i in enumerate([None, None, 7])]
+    kept = quality.keep(spark.createDataFrame([*good, (None, "short", "en", None, 0), (7, None, "en", None, 0)], SCHEMA)).collect()
+    assert sorted(r.text for r in kept) == sorted(text for _, text, *_ in good)
+
+
 def test_resharding_balances_and_numbers_slots(spark, docs, empty):
     rows = resharding.reshard(docs, F.lit(1), shards=3).collect()
     for shard in range(3):
