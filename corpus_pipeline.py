@@ -7,6 +7,7 @@ of each class of similar documents, sanitise personal data, mix sources, and pac
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.llm import jaccard_join, mixing, packing, pii, quality
 from meterline.llm.queries import CURRICULA, tokenizer
@@ -34,8 +35,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their ids, packed into sequences."""
-    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), capacity=2048, end_id=1)
+    """Pieces of documents with their ids, packed into sequences that follow the training order.
+
+    The mix is stored in that order: files by name, then rows.  Reading alone does not
+    keep it, as Spark takes large files first.
+    """
+    stored = F.struct("_metadata.file_name", "_metadata.row_index")
+    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), capacity=2048, end_id=1, order=stored)
 
 
 STAGES = [("quality rules", keep_good), ("similar documents", keep_distinct), ("personal data", sanitise), ("source mix", mix), ("packing", pack)]

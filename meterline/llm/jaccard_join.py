@@ -265,9 +265,17 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
 
 
 def keep_one(documents: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
-    """The documents without those that a class of similar ones holds besides its smallest doc_id; null doc_ids stay."""
-    classes = join_similar(documents, threshold, size).filter("doc_id <> class_id").select(F.col("doc_id").alias("_doc"))
-    return documents.join(classes, F.col("doc_id") == F.col("_doc"), "left_anti")
+    """The documents without those that a class of similar ones holds besides its smallest doc_id; null comes last.
+
+    Documents that share a doc_id or have none are told apart by their texts; rows that
+    agree in both are one document and stay or go together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    linked = join_similar(documents.select(key.alias("doc_id"), "text"), threshold, size).filter("n_links > 0").select(F.col("doc_id").alias("key"), "class_id").distinct()
+    members = stage(linked.join(documents.select(key.alias("key"), "doc_id").distinct(), "key"), "similar-members")
+    kept = members.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key")).alias("kept")).select("kept.key")
+    gone = members.select("key").join(kept, "key", "left_anti").withColumnRenamed("key", "_key")
+    return documents.join(gone, key == F.col("_key"), "left_anti")
 
 
 __all__ = ["join_similar", "keep_one", "leaves", "shingles", "similar", "sketches"]

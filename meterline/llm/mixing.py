@@ -87,7 +87,7 @@ def _due(share: Column, schedule: Column, schedules: Sequence[Schedule]) -> Colu
 
 
 def mix_plan(documents: DataFrame, schedules: Sequence[Schedule], budget: float = 1.0, most_repeats: float = 2.0, seed: int = 0) -> DataFrame:
-    """One row per document: its size in words, its source's size and target, and its turns.
+    """One row per document: its size in words, its source's size and target, its turns, and a hash of its text.
 
     ``turns`` lists (words, position): how many words each turn takes and when it
     is due, from 0 to 1.  A turn takes the whole document, except that the last
@@ -96,9 +96,10 @@ def mix_plan(documents: DataFrame, schedules: Sequence[Schedule], budget: float
     sized = stage(
         documents.select(
             "doc_id",
+            F.xxhash64("text").alias("text_key"),
             source_key(F.col("source")).alias("key"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64("doc_id", F.lit(seed)).alias("place"),
+            F.xxhash64("doc_id", "text", F.lit(seed)).alias("place"),
         ),
         "mix-sizes",
     )
@@ -113,7 +114,7 @@ def mix_plan(documents: DataFrame, schedules: Sequence[Schedule], budget: float
         return F.struct(words.alias("words"), _due(F.try_divide(start + words / 2, F.col("target")), F.col("schedule"), schedules).alias("position"))
 
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(int(-(-most_repeats // 1)) - 1)), turn), lambda t: t["words"] > 0)
-    return queued.select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, turns).otherwise(F.filter(turns, lambda t: F.lit(False))).alias("turns"))
+    return queued.select("doc_id", "text_key", "size", "source_size", "target", F.when(F.col("size") > 0, turns).otherwise(F.filter(turns, lambda t: F.lit(False))).alias("turns"))
 
 
 def first_words(text: Column, count: Column) -> Column:
@@ -124,12 +125,12 @@ def first_words(text: Column, count: Column) -> Column:
 def mix_documents(documents: DataFrame, schedules: Sequence[Schedule], budget: float = 1.0, most_repeats: float = 2.0, seed: int = 0) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with their own columns.
 
-    Documents whose turn never comes are left out.  ``doc_id`` must tell documents
-    apart: rows that repeat one share its turns.
+    Documents whose turn never comes are left out.  Documents without a doc_id, or with
+    one that others have too, are told apart by their texts.
     """
     plan = mix_plan(documents, schedules, budget, most_repeats, seed)
-    turns = plan.groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("turns").alias("_turns")).withColumnRenamed("doc_id", "_id")
-    taken = documents.join(turns, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*documents.columns, "_size", F.explode("_turns").alias("_turn"))
+    turns = plan.filter(F.size("turns") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.max("size").alias("_size"), F.max("turns").alias("_turns"))
+    taken = documents.join(turns, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))).select(*documents.columns, "_size", F.explode("_turns").alias("_turn"))
     cut = F.when(F.col("_turn.words") < F.col("_size"), first_words(F.col("text"), F.col("_turn.words"))).otherwise(F.col("text"))
     return taken.withColumn("text", cut).orderBy("_turn.position", "doc_id").select(*documents.columns)
 

@@ -4,6 +4,10 @@ A document longer than a sequence is first cut into full windows.  What is left
 each document goes, longest first, into the open sequence with the least room that
 still holds it.  A segment tree over the room left finds that sequence.
 
+Documents may come in an order to train in.  Then sequences ascend with it: batches of
+documents follow each other, and within a batch the sequences are numbered by their
+first documents.
+
 A null or empty text is a document of its end token alone.  Rows that repeat a
 document are packed as often as they occur.
 """
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
 from meterline.llm.words import steps
@@ -76,8 +80,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
-    """One row per piece of a document: where it starts there, its ids (little-endian, 32 bits each), its sequence and its place in it."""
+def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, order: Column | None = None) -> DataFrame:
+    """One row per piece of a document: where it starts there, its ids (little-endian, 32 bits each), its sequence and its place in it.
+
+    ``order`` is the training order of the documents; without it they are packed as they lie.
+    """
 
     def packed(ids: list[np.ndarray], doc_ids: list, sizes: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         flat, tokens = np.concatenate(ids), np.concatenate(sizes)
@@ -86,6 +93,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
         start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
         length = np.minimum(capacity, tokens[doc] - start)
         sequence, offset = best_fit(length, capacity)
+        _, met = np.unique(sequence, return_index=True)
+        sequence = np.argsort(np.argsort(met))[sequence]
         bounds = np.concatenate([[0], np.cumsum(length)]) * 4
         blob = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(flat)])
         columns = [pa.chunked_array(doc_ids).combine_chunks().cast(pa.int64()).take(pa.array(doc)), start, length, tokens[doc], sequence + first, offset, blob.cast(pa.binary())]
@@ -109,7 +118,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
         if sizes:
             yield packed(ids, doc_ids, sizes, first)[0]
 
-    return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
+    if order is None:
+        return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = documents.select("doc_id", "text", order.alias("_order")).repartitionByRange(parts, "_order").sortWithinPartitions("_order")
+    return ordered.select("doc_id", "text").mapInArrow(pack, PIECES)
 
 
 __all__ = ["BATCH_TOKENS", "OpenSequences", "best_fit", "pack_documents"]

@@ -189,6 +189,69 @@ def test_documents_without_an_id_of_their_own_are_told_apart(spark):
     assert sorted(r.text for r in kept) == sorted(text for _, text, *_ in good)
 
 
+def test_spans_and_replacements_match_a_plain_search(spark):
+    """Texts of many blocks and pieces, with characters outside the basic plane; all addresses are made up."""
+    pick = random.Random(9)
+    filler = ["plain", "wörter", "\U0001f600", "line\nbreak", "x" * 700, "10.0.0.300", "+1"]
+    entity = [lambda i: f"user{i}@host.example", lambda i: f"10.0.{i % 256}.{i % 250}", lambda i: f"+49 30 {i:07d}"]
+    texts = [" ".join(pick.choice(entity)(i) if pick.random() < 0.4 else pick.choice(filler) for i in range(n)) for n in (1, 3, 40, 900, 2000)]
+    rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    valid = {"email": lambda v: True, "ip": lambda v: all(int(x) < 256 for x in v.split(".")), "phone": lambda v: 9 <= sum(c.isdigit() for c in v) <= 15}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.entities for r in pii.find_entities(table).collect()}
+    clean = {r.doc_id: r.clean for r in pii.find_entities(table).select("doc_id", pii.replace_spans(F.col("text"), F.col("entities")).alias("clean")).collect()}
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), k, m.end()) for k, rule in rules.items() for m in re.finditer(rule, text) if valid[k](m.group()))
+        assert [(s.start, s.kind, s.end) for s in found[i] if s.kind != "card"] == spans
+        plain, at = "", 0
+        for s in found[i]:
+            if s.start >= at:
+                plain += text[at : s.start] + f"[{s.kind}]"
+            at = max(at, s.end)
+        assert clean[i] == (plain + text[at:] if found[i] else text)
+
+
+def test_a_text_of_100000_addresses_is_sanitised(spark):
+    """Every address is made up; the same one at both ends is mentioned twice."""
+    text = " ".join(f"user{i % 99_999}@host.example" for i in range(100_000))
+    clean = pii.sanitise(spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in clean} == {1: " ".join(["[email]"] * 100_000), 2: "nothing here"}
+
+
+def test_stages_tell_documents_of_one_id_apart(spark):
+    """Two ids occur twice and two are missing; only copies of a text go, and every text keeps its own length."""
+    words = lambda seed, n: " ".join(f"{seed}{i}" for i in range(n))
+    rows = [(1, words("a", 40)), (2, words("a", 40)), (2, words("b", 20)), (None, words("c", 30)), (None, words("d", 10)), (None, words("b", 20))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    kept = sorted((r.doc_id or 0, r.text) for r in jaccard_join.keep_one(table).collect())
+    assert kept == sorted([(1, rows[0][1]), (2, rows[2][1]), (0, rows[3][1]), (0, rows[4][1])])
+    steady = (((0.0, 1.0), (1.0, 1.0)),)
+    mixed = mixing.mix_documents(table, steady, budget=1.0).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted((i or 0, t) for i, t in rows)
+
+
+def test_packed_sequences_follow_the_stored_order(spark, tmp_path):
+    """Later files are larger, so that a plain read would take them first."""
+    import corpus_pipeline
+
+    sizes, first = [20, 60, 200, 500], 0
+    for number, n in enumerate(sizes):
+        rows = [(first + i, "some words to pack " * (5 + number * 30)) for i in range(n)]
+        first += n
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / f"part={number}"))
+    files = [str(p) for p in sorted(tmp_path.glob("part=*/*.parquet"))]
+    stored = tmp_path / "stored"
+    stored.mkdir()
+    for number, name in enumerate(files):
+        os.link(name, stored / f"part-{number:05d}.parquet")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(str(stored)), "").collect()
+    first_document = {}
+    for p in pieces:
+        first_document[p.sequence_id] = min(p.doc_id, first_document.get(p.sequence_id, p.doc_id))
+    in_order = [first_document[s] for s in sorted(first_document)]
+    assert in_order == sorted(in_order) and len(in_order) > 10
+
+
 def test_resharding_balances_and_numbers_slots(spark, docs, empty):
     rows = resharding.reshard(docs, F.lit(1), shards=3).collect()
     for shard in range(3):
