@@ -13,11 +13,8 @@ import numpy as np
 
 from meterline.llm.tokens import gather
 
-#: A pair must occur this often in a shard to get a rule; a rule costs as much as it saves in two places.
+#: A pair must occur this often in a shard to get a rule; a rule costs as much as it saves in three places.
 LEAST_PAIRS = 8
-#: Rules made in one pass over a shard, most frequent pairs first, and passes at most.
-PASS_RULES = 1 << 14
-PASSES = 12
 
 
 @dataclass
@@ -38,69 +35,83 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, lengths: np.ndarray) -> Grammar:
-    """Build the grammar of some documents' ids, given end to end."""
+    """Build the grammar of some documents' ids, given end to end, until no pair is frequent."""
     symbols = ids.astype(np.uint32)
     first_rule = int(symbols.max()) + 1 if len(symbols) else 0
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(lengths)[lengths > 0] - 1] = True
     rules = [np.zeros((0, 2), np.uint32)]
-    made = 0
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        pair = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        ordered = np.sort(pair[~last[:-1]])
-        at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-        often = np.diff(np.append(at, len(ordered)))
-        frequent = np.flatnonzero(often >= LEAST_PAIRS)
-        frequent = frequent[np.argsort(-often[frequent], kind="stable")][:PASS_RULES]
-        if not len(frequent):
-            break
-        chosen = ordered[at[frequent]]
-        rank = _ranks(pair, chosen)
-        rank[last[:-1]] = len(chosen)
-        # Where chosen pairs overlap, the more frequent one is replaced.
-        taken = rank < len(chosen)
-        taken[1:] &= rank[1:] < rank[:-1]
-        taken[:-1] &= rank[:-1] <= rank[1:]
-        where = np.flatnonzero(taken)
-        is_used = np.bincount(rank[where], minlength=len(chosen)) > 0
-        used, new = np.flatnonzero(is_used), np.cumsum(is_used) - 1
-        symbols[where] = (first_rule + made + new[rank[where]]).astype(np.uint32)
+    made, at, recounted = 0, np.flatnonzero(~last[:-1]), False
+    while True:
+        pair = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+        rank, count = _frequent(pair)
+        taken = _apart(at, rank, count)
+        taken = taken[np.bincount(rank[taken], minlength=count + 1)[rank[taken]] >= LEAST_PAIRS // 2]
+        if not len(taken):
+            if recounted:
+                break
+            # Pairs that gave way to others were not counted since, so all are counted once more.
+            at, recounted = np.flatnonzero(~last[:-1]), True
+            continue
+        where = at[taken]
+        new, used = np.full(count + 1, -1), np.unique(rank[taken])
+        new[used] = np.arange(len(used))
+        new = new[rank[taken]]
+        pairs = np.zeros((len(used), 2), np.uint32)
+        pairs[new, 0], pairs[new, 1] = symbols[where], symbols[where + 1]
+        symbols[where] = first_rule + made + new
         last[where] = last[where + 1]
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
         symbols, last = symbols[keep], last[keep]
-        pairs = chosen[used]
-        rules.append(np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        rules.append(pairs)
         made += len(used)
-        if len(where) < len(symbols) // 50:
-            break
+        # Only pairs with a new symbol can have become frequent.
+        place = where - np.arange(len(where))
+        beside = np.stack([place - 1, place], 1).ravel()
+        beside = beside[np.diff(beside, prepend=-1) > 0]
+        at = beside[~last[beside]]
     ends = np.zeros(len(lengths) + 1, np.int64)
     ends[1:][lengths > 0] = np.flatnonzero(last) + 1
     return Grammar(first_rule, np.concatenate(rules), symbols, np.maximum.accumulate(ends))
 
 
-def _ranks(pair: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each pair's place in ``chosen``, or its length: a hash table with the rare collision settled by search."""
-    bits = max(16, int(len(chosen)).bit_length() + 4)
-    slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
-    table = np.full(1 << bits, len(chosen), np.int32)
-    slots = slot(chosen)
-    table[slots[::-1]] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
-    places = slot(pair)
-    found = table[places]
-    known = np.append(chosen, np.uint64(0xFFFFFFFFFFFFFFFF))
-    rank = np.where(known[found] == pair, found, len(chosen)).astype(np.int32)
-    hidden = np.flatnonzero(table[slots] != np.arange(len(chosen)))
-    if len(hidden):
-        clash = np.zeros(1 << bits, bool)
-        clash[slots[hidden]] = True
-        look = np.flatnonzero(clash[places] & (rank == len(chosen)))
-        order = hidden[np.argsort(chosen[hidden])]
-        at = np.minimum(np.searchsorted(chosen[order], pair[look]), len(order) - 1)
-        rank[look] = np.where(chosen[order][at] == pair[look], order[at], len(chosen))
-    return rank
+def _frequent(pair: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each pair's rank among the frequent ones, most frequent first, and how many those are, which is the rank of all others.
+
+    Pairs are counted by hash.  Where two frequent ones meet in the table, the lesser waits for a later pass.
+    """
+    hashed = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+    ordered = np.sort(hashed)
+    at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+    often = np.diff(np.append(at, len(ordered)))
+    frequent = np.flatnonzero(often >= LEAST_PAIRS)
+    keys = ordered[at[frequent[np.argsort(-often[frequent], kind="stable")]]]
+    count = len(keys)
+    shift = np.uint32(32 - max(16, min(24, count.bit_length() + 4)))
+    table = np.full(1 << (32 - int(shift)), count, np.int32)
+    table[(keys >> shift)[::-1]] = np.arange(count - 1, -1, -1, dtype=np.int32)
+    rank = table[hashed >> shift]
+    rank[np.append(keys, np.uint32(0))[rank] != hashed] = count
+    # Of different pairs with one hash, the first keeps it.
+    found = np.flatnonzero(rank < count)
+    own = np.zeros(count + 1, np.uint64)
+    own[rank[found[::-1]]] = pair[found[::-1]]
+    rank[found[own[rank[found]] != pair[found]]] = count
+    return rank, count
+
+
+def _apart(at: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
+    """Which of the pairs at the places ``at`` to replace: where frequent ones overlap, the more frequent, and every second one of a run of equal ones."""
+    taken = rank < count
+    beside = np.diff(at) == 1
+    taken[1:] &= ~beside | (rank[1:] <= rank[:-1])
+    taken[:-1] &= ~beside | (rank[:-1] <= rank[1:])
+    again = np.flatnonzero(beside & (rank[1:] == rank[:-1]) & (rank[1:] < count)) + 1
+    if len(again):
+        start = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) != 1, again, 0))
+        taken[again[(again - start) % 2 == 0]] = False
+    return np.flatnonzero(taken)
 
 
 class Decoder:
@@ -135,4 +146,4 @@ class Decoder:
         return gather(source, start, length), length
 
 
-__all__ = ["Decoder", "Grammar", "LEAST_PAIRS", "PASSES", "PASS_RULES", "compress"]
+__all__ = ["Decoder", "Grammar", "LEAST_PAIRS", "compress"]

@@ -25,7 +25,7 @@ from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
 from meterline.llm.words import steps
 
 #: Tokens packed together by one task; a task packs its documents in such batches.
-BATCH_TOKENS = 6_000_000
+BATCH_TOKENS = 3_000_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 

@@ -100,6 +100,9 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
 
 
 def test_grammar_restores_any_ids():
+    runs = np.repeat(np.arange(3, dtype=np.uint32), [1000, 1, 777])
+    one = compress(runs, np.array([len(runs)]))
+    assert len(one.symbols) < 40 and (Decoder(one.first_rule, one.rules, one.expansion_lengths()).decode(one.symbols)[0] == runs).all()
     for seed in range(5):
         pick = np.random.default_rng(seed)
         lengths = pick.integers(0, 300, 40)
