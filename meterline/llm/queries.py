@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import jaccard_join, mixing, packing, pii, quality, repeats, resharding, token_files, vectors
+from meterline.llm import jaccard_join, mixing, packing, pii, quality, repeats, resharding, token_files, vector_codes, vectors
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -77,6 +77,11 @@ def search_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.nearest_neighbours(table, F.pmod("vec_id", F.lit(50)) == 0, k=5)
 
 
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as 16 bytes, each the number of one of 64 entries, with its error."""
+    return vector_codes.code_digests(spark.read.parquet(join_path(tables_dir, "embeddings.parquet")))
+
+
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, checksum and list of the spans of personal data in every document."""
     found = pii.find_personal_data(documents_of(spark, tables_dir))
