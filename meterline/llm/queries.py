@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import jaccard_join, mixing, packing, pii, quality, repeats, resharding, token_files, vector_codes, vectors
+from meterline.llm import jaccard_join, language_model, mixing, packing, pii, quality, repeats, resharding, token_files, vector_codes, vectors
 from meterline.workspace import join_path, new_work_dir
 
 #: Three curricula that sources take in turn: fading out, fading in, and steady; their weights are 3, 1 and 2.
@@ -82,6 +82,12 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_codes.code_digests(spark.read.parquet(join_path(tables_dir, "embeddings.parquet")))
 
 
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model that learns from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(documents_of(spark, tables_dir), held_out)
+
+
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, checksum and list of the spans of personal data in every document."""
     found = pii.find_personal_data(documents_of(spark, tables_dir))
