@@ -33,6 +33,7 @@ from meterline.llm.hidden_markov import Model, Texts, expected_counts, forward
 from meterline.llm.staging import stage
 from meterline.llm.words import split_words, steps
 
+#: Hidden states, classes of words (as many as 16 bits can number), and passes over the corpus.
 STATES, CLASSES, PASSES = 8, 1 << 16, 3
 #: Share of every state's habits that is the corpus's as a whole.
 COMMON = 0.01
@@ -55,27 +56,32 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents, with each word as a number in the block's own list of words and their occurrences in training."""
     block = TaskContext.get().partitionId() << 32
     for batch in steps(batches, limit=BLOCK_BYTES):
-        found = split_words(pc.ascii_lower(batch.column("text")))
-        lengths = found.counts() + 1
+        found = [split_words(pc.ascii_lower(part.column("text"))) for part in steps(iter([batch]))]
+        lengths = np.concatenate([part.counts() for part in found]) + 1
         hashes = np.full(int(lengths.sum()), END)
         inside = np.ones(len(hashes), bool)
         inside[np.cumsum(lengths) - 1] = False
-        hashes[inside] = found.hash
-        words, tokens = np.unique(hashes, return_inverse=True)
+        hashes[inside] = np.concatenate([part.hash for part in found])
+        del found
+        words, tokens, often = np.unique(hashes, return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, whose upper halves are zero and take no space.
+        order = np.argsort(-often, kind="stable")
+        words, tokens = words[order], np.argsort(order).astype(np.uint32)[tokens]
+        halves = tokens.view(np.uint16).reshape(-1, 2).T
         training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), lengths)
         times = np.bincount(tokens[training], minlength=len(words))
         ids = [pa.array([block], pa.int64()), _list(batch.column("doc_id")), _list(batch.column("held_out")), _list(lengths)]
-        yield pa.record_batch([*ids, pa.array([tokens.astype(np.int32).tobytes()]), _list(words.view(np.int64)), _list(times)], ["block", "doc_ids", "held_out", "lengths", "tokens", "words", "times"])
+        yield pa.record_batch([*ids, pa.array([halves.tobytes()]), _list(words.view(np.int64)), _list(times)], ["block", "doc_ids", "held_out", "lengths", "tokens", "words", "times"])
         block += 1
 
 
 def _code(blocks: pa.Table, counts: pa.Table) -> pa.Table:
     """Replace a block's words by their classes, and sum up what depends on the words alone."""
     place = counts.column("place").to_numpy()
-    count, kind = np.zeros(len(place), np.int64), np.zeros(len(place), np.int32)
+    count, kind = np.zeros(len(place), np.int64), np.zeros(len(place), np.uint16)
     count[place], kind[place] = counts.column("count").to_numpy(), counts.column("class").to_numpy()
     first = counts.column("count").to_numpy()[counts.column("first").to_numpy()]
-    tokens = np.frombuffer(blocks.column("tokens")[0].as_py(), np.int32)
+    tokens = np.frombuffer(blocks.column("tokens")[0].as_py(), np.uint16).reshape(2, -1).T.ravel().view(np.uint32)
     lengths = blocks.column("lengths")[0].values.to_numpy()
     text = np.repeat(np.arange(len(lengths)), lengths)
     per_text = lambda values: np.bincount(text, values[tokens], len(lengths))
@@ -103,7 +109,7 @@ def code_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
 def _layout(row: dict[str, pa.Scalar], kept: np.ndarray) -> Texts:
     lengths = row["lengths"].values.to_numpy()
-    classes = np.frombuffer(row["classes"].as_py(), np.int32)
+    classes = np.frombuffer(row["classes"].as_py(), np.uint16)
     return Texts.lay_out(classes[np.repeat(kept, lengths)], lengths[kept])
 
 
