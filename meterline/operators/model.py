@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.time import weekday_monday0
@@ -40,9 +40,9 @@ PLAIN_COLUMNS = ["RatecodeID", "PULocationID", "DOLocationID"]
 TERMS = ["intercept", *SCALED_COLUMNS, *PLAIN_COLUMNS]
 
 
-def fare_features(clean: DataFrame) -> DataFrame:
-    """The seven features and the label of each clean trip; nothing scaled or dropped."""
-    return clean.select(
+def fare_values() -> list[Column]:
+    """The seven features and the label, as columns over trip rows."""
+    return [
         F.col("trip_distance").cast("double"),
         F.col("RatecodeID").cast("double"),
         F.col("PULocationID").cast("long"),
@@ -51,7 +51,26 @@ def fare_features(clean: DataFrame) -> DataFrame:
         F.hour(PICKUP).cast("int").alias("pickup_hour"),
         weekday_monday0(PICKUP).cast("int").alias("day_of_week"),
         F.col(LABEL).cast("double"),
-    )
+    ]
+
+
+def fare_features(clean: DataFrame) -> DataFrame:
+    """The seven features and the label of each clean trip; nothing scaled or dropped."""
+    return clean.select(*fare_values())
+
+
+def monthly_features(clean: DataFrame) -> DataFrame:
+    """The same with each trip's ``source_month``."""
+    return clean.select("source_month", *fare_values())
+
+
+def finite_rows(features: DataFrame) -> DataFrame:
+    """Feature rows whose features and label are neither null, NaN nor infinite."""
+    every = F.lit(True)
+    for c in [*FEATURE_COLUMNS, LABEL]:
+        value = F.col(c).cast("double")
+        every = every & value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return features.filter(every)
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
@@ -252,9 +271,12 @@ __all__ = [
     "complete_rows",
     "error_by_rate_code",
     "fare_features",
+    "fare_values",
+    "finite_rows",
     "fit_fare_model",
     "fit_fare_model_within",
     "fit_scaler",
+    "monthly_features",
     "predict_fares",
     "rmse_report",
     "split_train_test",

@@ -238,4 +238,21 @@ def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) ->
     return {(*(r[k] for k in keys), r["_q"]): (r["_bv"], r["_c"], r["_n_below"]) for r in band.collect()}
 
 
-__all__ = ["approx_quantile_by", "exact_quantile_by", "exact_quantiles_by", "target_rank"]
+def counted_quantiles(df: DataFrame, values: Sequence[str], ps: dict[str, float], groups: Sequence[str]) -> DataFrame:
+    """Exact order statistics of several columns for many groups: one column ``<value>_<name>`` for each entry of ``ps``.
+
+    Meant for values that repeat, such as amounts in cents: equal values become one row with their
+    count before anything is put in order.  Nulls are ignored, and NaN comes last.
+    """
+    named = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in values])
+    counts = df.select(*groups, F.explode(named).alias("v")).groupBy(*groups, "v.name", "v.value").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*groups, "name")
+    known = counts.filter(F.col("value").isNotNull()).withColumn("_total", F.sum("_n").over(group))
+    reached = known.withColumn("_rank", F.sum("_n").over(group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # ceil(p * n) in whole numbers, as p is written.
+    rank = lambda p: F.ceil(F.col("_total") * F.lit(Decimal(repr(p))))
+    least = lambda c, p: F.min(F.when((F.col("name") == c) & (F.col("_rank") >= rank(p)), F.col("value")))
+    return reached.groupBy(*groups).agg(*[least(c, p).alias(f"{c}_{name}") for c in values for name, p in ps.items()])
+
+
+__all__ = ["approx_quantile_by", "counted_quantiles", "exact_quantile_by", "exact_quantiles_by", "target_rank"]

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import rate_ruled_trips
+from meterline.plans.cleaning import exact_clean_trips
 from meterline.plans.inputs import raw_trips, zone_lookup
+from meterline.sources.constant import constant_frame
+from meterline.streaming import fares, redelivered
 from meterline.streaming import trips as st
 from meterline.workspace import join_path, new_work_dir
 
@@ -72,3 +75,22 @@ def stream_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, join_path(work, "star")).table("fact_trips")
 
 
+
+
+def stream_fare_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual and predicted total of each trip of later months, by a model saved from the first month."""
+    work = new_work_dir(spark, "stream-fares")
+    model, out = join_path(work, "model"), join_path(work, "out")
+    month = fares.save_fare_model(exact_clean_trips(spark, tables_dir), model)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in raw_trips(spark, tables_dir).select(*fares.SHOWN).schema) + ", Actual double, Predicted double"
+    if month is None:
+        return constant_frame(spark, [], schema)
+    _finish(fares.stream_fare_predictions(_trip_stream(spark, tables_dir), model, month, out, join_path(work, "checkpoint")))
+    return spark.read.schema(schema).parquet(out)
+
+
+def stream_repeated_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that the month before already held, as the months arrive."""
+    work = new_work_dir(spark, "stream-repeated")
+    _finish(redelivered.stream_repeated_trips(_trip_stream(spark, tables_dir), work, join_path(work, "checkpoint")))
+    return redelivered.read_repeated_trips(raw_trips(spark, tables_dir), work)

@@ -69,3 +69,46 @@ def test_monthly_load_resumes_and_replaces_redelivered_months(spark):
     assert set(per_month) == {"2023-01", "2023-02", "2023-03"}
     assert per_month["2023-01"] == january_first and per_month["2023-03"] <= 20
     assert facts.select("trip_id").distinct().count() == facts.count()
+
+
+def test_repeated_trips_are_found_across_restarts_and_forgotten(spark):
+    """Three months with a gap between them; the second one arrives in two files."""
+    from meterline.streaming.redelivered import read_repeated_trips, stream_repeated_trips
+
+    base = tempfile.mkdtemp(prefix="redelivered-")
+    incoming, work = os.path.join(base, "incoming"), os.path.join(base, "work")
+    os.makedirs(incoming)
+    january = _rows("2023-01", 10, 8)
+    moved = lambda rows, month: [{**r, "source_month": month} for r in rows]
+    odd = trip(VendorID=None, tip_amount=float("nan"), source_month="2023-01")
+    deliveries = [("a", [*january, odd]), ("b", moved(january[:3] + january[:1], "2023-03")), ("c", moved([odd, *_rows("2023-03", 2, 11) * 2], "2023-03")), ("d", moved(january, "2023-04"))]
+    for name, rows in deliveries:
+        _write_file(spark, incoming, name, rows)
+        stream = st.read_trip_stream(spark, os.path.join(incoming, "*"), incoming)
+        stream_repeated_trips(stream, work, os.path.join(base, "ck")).awaitTermination()
+    found = read_repeated_trips(trips_df(spark, january), work).collect()
+    count = {m: sum(r.source_month == m for r in found) for m in ("2023-01", "2023-03", "2023-04")}
+    assert count == {"2023-01": 0, "2023-03": 5, "2023-04": 3}
+    assert {(r.source_month, r.previous_month) for r in found} == {("2023-03", "2023-01"), ("2023-04", "2023-03")}
+    kept = spark.read.parquet(os.path.join(work, "arrived")).filter("trip IS NOT NULL").select("source_month").distinct().collect()
+    assert {r[0] for r in kept} == {"2023-03", "2023-04"}
+
+
+def test_a_saved_model_scores_arriving_trips_once(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.streaming.fares import save_fare_model, stream_fare_predictions
+
+    base = tempfile.mkdtemp(prefix="fares-")
+    incoming, model, out = (os.path.join(base, n) for n in ("incoming", "model", "out"))
+    os.makedirs(incoming)
+    history = [{**r, "total_amount": 3.0 + 4 * r["trip_distance"]} for r in _rows("2023-01", 40, 8)]
+    assert save_fare_model(trips_df(spark, history), model) == "2023-01"
+    later = _rows("2023-02", 12, 8)
+    for name, rows in (("a", history + later[:5]), ("b", [*later[5:], {**later[0], "PULocationID": None}])):
+        _write_file(spark, incoming, name, rows)
+        stream = st.read_trip_stream(spark, os.path.join(incoming, "*"), incoming)
+        stream_fare_predictions(stream, model, "2023-01", out, os.path.join(base, "ck")).awaitTermination()
+    found = spark.read.parquet(out)
+    assert found.count() == rate_ruled_trips(trips_df(spark, later)).count() > 5
+    assert found.filter(F.abs(F.col("Predicted") - 3 - 4 * F.col("trip_distance")) > 1e-3).count() == 0
