@@ -3,26 +3,22 @@
 The exact value at position ``k = ceil(p * n)`` is found without sorting a
 whole group in one task:
 
-1. One pass computes, per group, the count and two approximate quantiles that
-   bracket ``p`` by a margin larger than their rank error (Greenwald-Khanna,
-   rank error at most ``n / accuracy``).
-2. A second pass classifies every value as below, inside or above that band.
-   Only values inside the band are grouped by value; the rest are counted.
-   The band holds about ``6 n / accuracy`` rows, so even a group holding a
-   third of all data leaves a small per-value table, sorted per group to find
-   the value where the running count first reaches ``k``.
-3. If a band failed to contain position ``k`` (it cannot, by the bound, but it
-   is checked), that group is recomputed over its full value range.
+1. One pass counts, per group, the rows in each of some thousand buckets that
+   follow the order of the values.  Tasks add up their own counts first, so a
+   group holding a third of all data costs no more than a small one.  A
+   running sum over the buckets tells which one holds position ``k``.
+2. A second pass counts the single values of that bucket alone and finds the
+   one where the running count reaches ``k``.
 
 NaN sorts above every number, as Spark orders doubles.
-``percentile_approx`` does not order NaN that way, so NaN values are counted
-apart and never enter the bracketing quantiles.
+``percentile_approx`` does not order NaN that way, so the approximate quantile
+counts NaN values apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import ROUND_CEILING, Decimal
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,170 +68,76 @@ def approx_quantile_by(
     return grouped
 
 
-def target_rank(p: float, n: int) -> int:
-    """Position ``ceil(p * n)`` (1-based, at least 1), with ``p`` taken as the exact decimal it is written as.
-
-    Decimal arithmetic keeps ``0.997 * 1000`` at exactly 997, where binary
-    floating point could round it up to the next position.
-    """
-    exact = Decimal(repr(p)) * n
-    return max(1, min(n, int(exact.to_integral_value(rounding=ROUND_CEILING))))
-
-
-def exact_quantile_by(
-    df: DataFrame,
-    value: str,
-    p: float,
-    groups: Sequence[str] = (),
-    accuracy: int = 100_000,
-    rank: int | None = None,
-) -> DataFrame:
+def exact_quantile_by(df: DataFrame, value: str, p: float, groups: Sequence[str] = (), rank: int | None = None) -> DataFrame:
     """Exact per-group order statistic; returns a small DataFrame.
 
     Columns: ``groups..., n_rows, k, cutoff, n_below, n_equal`` where
     ``cutoff`` is the ``k = ceil(p * n_rows)``-th smallest non-null value,
     ``n_below`` counts values strictly below it and ``n_equal`` values equal
     to it.  Nulls are ignored.  ``rank`` replaces ``ceil(p * n_rows)`` by a
-    fixed position (``p`` then only centres the band).
+    fixed position.
     """
-    out = exact_quantiles_by(df, value, [p], groups, accuracy, None if rank is None else [rank])
-    return out.drop("quantile")
+    return exact_quantiles_by(df, value, [p], groups, None if rank is None else [rank]).drop("quantile")
+
+
+#: Buckets for each doubling of a value, and the bits by which integers beyond 2^47 are grouped.
+OCTAVE, FAR_BITS = 256, 47
+
+
+def _bucket(v: Column, floating: bool) -> Column:
+    """A whole number that never falls as ``v`` grows."""
+    size = F.abs(v.cast("double"))
+    near = F.when(v == 0, 0).otherwise(F.floor(F.log2(size) * OCTAVE) + 1100 * OCTAVE)
+    signed = F.when(v < 0, -near).otherwise(near).cast("long")
+    top = F.lit(1 << 40).cast("long")
+    if floating:
+        return F.when(F.isnan(v), top + 1).when(v == float("inf"), top).when(v == float("-inf"), -top).otherwise(signed)
+    # Hashes fill the whole range evenly, where doublings would leave half of them in a few hundred buckets.
+    far = F.shiftright(v, FAR_BITS)
+    return F.when(far > 0, top + far).when(far < -1, far - top).otherwise(signed)
 
 
 def exact_quantiles_by(
-    df: DataFrame,
-    value: str,
-    ps: Sequence[float],
-    groups: Sequence[str] = (),
-    accuracy: int = 100_000,
-    ranks: Sequence[int] | None = None,
+    df: DataFrame, value: str, ps: Sequence[float], groups: Sequence[str] = (), ranks: Sequence[int] | None = None
 ) -> DataFrame:
     """Several exact order statistics per group from the same two passes.
 
     Columns: ``groups..., quantile, n_rows, k, cutoff, n_below, n_equal``,
-    one row per group and entry of ``ps``.  Runs two Spark jobs (a third only
-    if a band missed its position) whose results, one row per group and
-    quantile, are collected; the rows themselves never leave the executors.
-    The approximate summaries keep about ``accuracy`` entries per group and
-    task, so this is meant for few groups (months, rate codes).
+    one row per group and entry of ``ps``.  Both passes end in one row per group
+    and quantile, which is collected; the rows themselves never leave the executors.
     """
     spark = df.sparkSession
-    groups = list(groups)
-    ps = list(ps)
+    groups, ps = list(groups), list(ps)
     dtype = df.schema[value].dataType
     floating = _is_floating(dtype)
     keys = groups or [_ALL]
-
-    base = df.select(*[F.col(g) for g in groups], F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    v = F.col(value) if floating else F.col(value).cast("long")
+    base = df.select(*[F.col(g) for g in groups], v.alias("_v")).filter(F.col("_v").isNotNull())
     if not groups:
         base = base.withColumn(_ALL, F.lit(0))
-    v = F.col("_v")
-    not_nan = ~F.isnan(v) if floating else F.lit(True)
-    ranked = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v) if floating else v
-
-    margin = 3.0 / accuracy
-    band_ps = []
-    for p in ps:
-        band_ps += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = base.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.count_if(~not_nan).alias("n_nan"),
-        F.min(F.when(not_nan, v)).alias("vmin"),
-        F.max(F.when(not_nan, v)).alias("vmax"),
-        F.percentile_approx(ranked, band_ps, accuracy).alias("band"),
-    )
-    key_fields = [base.schema[k] for k in keys]
-    results: dict[tuple, tuple] = {}
-    pending: list[tuple] = []
-    for row in stats.collect():
-        key = tuple(row[k] for k in keys)
-        n, n_nan = row["n"], row["n_nan"]
-        for q, p in enumerate(ps):
-            k = target_rank(p, n) if ranks is None else max(1, min(n, ranks[q]))
-            if k > n - n_nan:
-                results[(*key, q)] = (n, k, float("nan"), n - n_nan, n_nan)
-                continue
-            low = max(row["band"][2 * q], row["vmin"])
-            high = min(row["band"][2 * q + 1], row["vmax"])
-            pending.append(((*key, q), n, k, low, high, row["vmin"], row["vmax"]))
-
-    bound_type = dtype if floating else T.LongType()
-    if not floating:
-        base = base.withColumn("_v", F.col("_v").cast("long"))
-    for attempt in range(2):
-        if not pending:
-            break
-        bounds = [
-            (*qkey, lo if attempt == 0 else vmin, hi if attempt == 0 else vmax, k)
-            for qkey, n, k, lo, hi, vmin, vmax in pending
-        ]
-        hits = _band_hits(spark, base, keys, key_fields, bound_type, bounds)
-        missed = []
-        for item in pending:
-            qkey, n, k = item[0], item[1], item[2]
-            if qkey in hits:
-                cutoff, n_equal, n_below = hits[qkey]
-                results[qkey] = (n, k, cutoff, n_below, n_equal)
-            else:
-                missed.append(item)
-        pending = missed
-    if pending:
-        raise RuntimeError(f"exact quantile not found for groups {[item[0] for item in pending]}")
-
-    out_schema = T.StructType(
-        [base.schema[g] for g in groups]
-        + [
-            T.StructField("quantile", T.DoubleType()),
-            T.StructField("n_rows", T.LongType()),
-            T.StructField("k", T.LongType()),
-            T.StructField("cutoff", dtype if floating else df.schema[value].dataType),
-            T.StructField("n_below", T.LongType()),
-            T.StructField("n_equal", T.LongType()),
-        ]
-    )
-    rows = [
-        (*(qkey[:-1] if groups else ()), float(ps[qkey[-1]]), n, k, cutoff, n_below, n_equal)
-        for qkey, (n, k, cutoff, n_below, n_equal) in sorted(results.items(), key=lambda kv: str(kv[0]))
-    ]
-    return constant_frame(spark, rows, out_schema)
-
-
-def _band_hits(spark, base: DataFrame, keys, key_fields, bound_type, bounds) -> dict:
-    """For each group and quantile, the band value where the running count first reaches ``k``.
-
-    Every row meets the bounds of each quantile of its group (a broadcast
-    lookup); values below a band collapse to one row per group and
-    quantile, values above to another, and values inside to one row each.
-    A single running sum over that small table (ordered below, band values,
-    above) finds each value.
-    """
-    bounds_schema = T.StructType(
-        list(key_fields)
-        + [
-            T.StructField("_q", T.IntegerType()),
-            T.StructField("_lo", bound_type),
-            T.StructField("_hi", bound_type),
-            T.StructField("_k", T.LongType()),
-        ]
-    )
-    bounds_df = F.broadcast(constant_frame(spark, bounds, bounds_schema))
-    v = F.col("_v")
-    cls: Column = F.when(v < F.col("_lo"), 0).when(v <= F.col("_hi"), 1).otherwise(2)
-    counted = (
-        base.join(bounds_df, list(keys), "inner")
-        .withColumn("_cls", cls)
-        .groupBy(*keys, "_q", "_k", "_cls", F.when(F.col("_cls") == 1, v).alias("_bv"))
-        .agg(F.count("*").alias("_c"))
-    )
-    running = Window.partitionBy(*keys, "_q").orderBy("_cls", "_bv").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    band = (
-        counted.withColumn("_cum", F.sum("_c").over(running))
-        .filter((F.col("_cls") == 1) & (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-        .select(*keys, "_q", "_bv", "_c", (F.col("_cum") - F.col("_c")).alias("_n_below"))
+    base = base.withColumn("_bucket", _bucket(F.col("_v"), floating))
+
+    # Position k of each quantile, as ceil(p * n) in whole numbers, p taken as it is written.
+    n = F.col("_n")
+    at = [F.greatest(F.lit(1), F.least(n, F.ceil(n * F.lit(Decimal(repr(p)))) if ranks is None else F.lit(ranks[q]))).cast("long") for q, p in enumerate(ps)]
+    asked = F.explode(F.array(*[F.struct(F.lit(q).alias("_q"), k.alias("_k")) for q, k in enumerate(at)])).alias("_ask")
+    group = Window.partitionBy(*keys)
+    counts = base.groupBy(*keys, "_bucket").agg(F.count("*").alias("_c")).withColumn("_n", F.sum("_c").over(group))
+    summed = counts.withColumn("_to", F.sum("_c").over(group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    placed = summed.select("*", asked).filter((F.col("_to") >= F.col("_ask._k")) & (F.col("_to") - F.col("_c") < F.col("_ask._k")))
+    hits = placed.select(*keys, "_bucket", "_ask._q", "_ask._k", "_n", (F.col("_to") - F.col("_c")).alias("_from"))
+    wanted = constant_frame(spark, [tuple(r) for r in hits.collect()], hits.schema)
+
+    values = base.join(F.broadcast(wanted), [*keys, "_bucket"]).groupBy(*keys, "_q", "_k", "_n", "_from", "_v").agg(F.count("*").alias("_c"))
+    within = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.withColumn("_to", F.col("_from") + F.sum("_c").over(within))
+    found = ranked.filter((F.col("_to") >= F.col("_k")) & (F.col("_to") - F.col("_c") < F.col("_k")))
+    quantile = F.get(F.array(*[F.lit(float(p)) for p in ps]), F.col("_q"))
+    out = found.select(
+        *groups, quantile.alias("quantile"), F.col("_n").alias("n_rows"), F.col("_k").alias("k"), F.col("_v").cast(dtype).alias("cutoff"),
+        (F.col("_to") - F.col("_c")).alias("n_below"), F.col("_c").alias("n_equal"),
     )
-    return {(*(r[k] for k in keys), r["_q"]): (r["_bv"], r["_c"], r["_n_below"]) for r in band.collect()}
+    return constant_frame(spark, sorted((tuple(r) for r in out.collect()), key=str), out.schema)
 
 
 def counted_quantiles(df: DataFrame, values: Sequence[str], ps: dict[str, float], groups: Sequence[str]) -> DataFrame:
@@ -255,4 +157,4 @@ def counted_quantiles(df: DataFrame, values: Sequence[str], ps: dict[str, float]
     return reached.groupBy(*groups).agg(*[least(c, p).alias(f"{c}_{name}") for c in values for name, p in ps.items()])
 
 
-__all__ = ["approx_quantile_by", "counted_quantiles", "exact_quantile_by", "exact_quantiles_by", "target_rank"]
+__all__ = ["approx_quantile_by", "counted_quantiles", "exact_quantile_by", "exact_quantiles_by"]

@@ -1,13 +1,15 @@
 """Reading landed monthly trip files with a schema check.
 
-The check looks only at the file footers (the DataFrame schema), so a file
-missing a required column, or carrying one of a non-numeric type, fails the
-job before any row is read or anything is written.
+The check looks only at the file footers, of every delivered file, so one that
+lacks a required column, or carries it with a non-numeric type, fails the job
+before any row is read or anything is written.  Files may differ in the numeric
+types of their columns: those that agree are read together and converted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +83,65 @@ def conform_raw_trips(df: DataFrame, source_month: str | None = None) -> DataFra
     return df.select(*out, *extra)
 
 
+def delivered_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """What was delivered under ``paths`` (files, folders or patterns): single files, and folders of part files.
+
+    The part files of a folder come from one write and share its schema, so a folder counts as one file however many it has.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found: list[str] = []
+
+    def visit(system, status) -> None:
+        if not status.isDirectory():
+            found.append(status.getPath().toString())
+            return
+        inside = [s for s in system.listStatus(status.getPath()) if s.getPath().getName()[0] not in "._"]
+        parts = [s for s in inside if s.getPath().getName().startswith("part-") and not s.isDirectory()]
+        if parts:
+            found.append(status.getPath().toString())
+        for other in inside:
+            if other not in parts:
+                visit(system, other)
+
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        system = place.getFileSystem(conf)
+        for status in system.globStatus(place) or []:
+            visit(system, status)
+    return sorted(found)
+
+
+def _schema_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[T.StructType, list[str]]]:
+    """The delivered files by schema, each checked."""
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for file in delivered_files(spark, paths):
+        schema = spark.read.parquet(file).schema
+        try:
+            check_raw_schema(schema)
+        except RawSchemaError as problem:
+            raise RawSchemaError(f"{file}: {problem}") from None
+        groups.setdefault(schema.json(), (schema, []))[1].append(file)
+    return list(groups.values())
+
+
+def check_delivered_files(spark: SparkSession, paths: str | Sequence[str]) -> None:
+    """Raise :class:`RawSchemaError` unless every file under ``paths`` has the required columns."""
+    _schema_groups(spark, [paths] if isinstance(paths, str) else list(paths))
+
+
 def read_raw_trips(
     spark: SparkSession, paths: str | Sequence[str], source_month: str | None = None
 ) -> DataFrame:
-    """Read raw trip Parquet files (local, HDFS or an object store) and conform them.
+    """Read raw trip Parquet files (local, HDFS or an object store), check each one, and conform them.
 
     Credentials and endpoints of an object store come from the session's
     ``spark.hadoop.fs.*`` settings, never from here.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    return conform_raw_trips(spark.read.parquet(*path_list), source_month)
+    groups = _schema_groups(spark, path_list)
+    if len(groups) < 2:
+        return conform_raw_trips(spark.read.parquet(*path_list), source_month)
+    # Folders named like source_month=2023-01 keep their column when read below their common base.
+    reader = spark.read.option("basePath", path_list[0]) if len(path_list) == 1 and "*" not in path_list[0] else spark.read
+    frames = [conform_raw_trips(reader.parquet(*files), source_month) for _, files in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

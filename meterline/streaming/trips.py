@@ -23,7 +23,7 @@ from meterline.operators.cleaning import filter_valid_trips, rate_ruled_trips
 from meterline.operators.profiling import late_trips
 from meterline.operators.star import dim_location
 from meterline.schemas import PICKUP
-from meterline.sources.trips import check_raw_schema, conform_raw_trips
+from meterline.sources.trips import check_delivered_files, conform_raw_trips
 from meterline.workspace import join_path
 
 
@@ -36,8 +36,8 @@ def read_trip_stream(
     the stream starts, so a file set without the required columns fails
     early.
     """
+    check_delivered_files(spark, files)
     schema = spark.read.parquet(files).schema
-    check_raw_schema(schema)
     reader = spark.readStream.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)

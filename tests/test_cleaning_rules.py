@@ -128,3 +128,19 @@ def test_conform_converts_types_without_changing_values(spark):
     out = conform_raw_trips(df).collect()[0]
     assert out.passenger_count == 2.0 and out.PULocationID == 7
     assert dict(conform_raw_trips(df).dtypes)["PULocationID"] == "bigint"
+
+
+def test_every_delivered_file_is_checked(spark, tmp_path):
+    """A later file without a total stops the read; files that differ in numeric types are read together."""
+    from meterline.sources.trips import RawSchemaError, read_raw_trips
+
+    whole = trips_df(spark, [trip(total_amount=9.0), trip(passenger_count=2.0)]).drop("source_month")
+    folder = tmp_path / "trips"
+    whole.coalesce(1).write.parquet(str(folder / "trips_2023-01"))
+    counted = whole.withColumn("passenger_count", F.col("passenger_count").cast("int")).withColumn("VendorID", F.col("VendorID").cast("double"))
+    counted.coalesce(1).write.parquet(str(folder / "trips_2023-02"))
+    rows = read_raw_trips(spark, str(folder) + "/*").collect()
+    assert sorted((r.source_month, r.VendorID, r.passenger_count) for r in rows) == [("2023-01", 1, 1.0), ("2023-01", 1, 2.0), ("2023-02", 1, 1.0), ("2023-02", 1, 2.0)]
+    whole.drop("total_amount").write.parquet(str(folder / "trips_2023-03"))
+    with pytest.raises(RawSchemaError, match="trips_2023-03.*total_amount"):
+        read_raw_trips(spark, str(folder) + "/*")

@@ -68,18 +68,12 @@ def test_repeated_rows_semi_join_candidate_hashes_by_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
-def test_exact_quantile_band_counts_below_and_inside(spark):
+def test_exact_quantile_takes_a_position_in_every_group(spark):
     from pyspark.sql import functions as F
 
-    from meterline.operators.quantiles import _band_hits
+    from meterline.operators.quantiles import exact_quantile_by
 
-    base = spark.range(0, 1000).select(
-        (F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("_v")
-    )
-    bounds = [("0", 0, 10.0, 20.0, 5), ("1", 0, 10.0, 20.0, 5), ("2", 0, 10.0, 20.0, 1)]
-    hits = _band_hits(spark, base, ["g"], [base.schema["g"]], base.schema["_v"].dataType, bounds)
+    base = spark.range(0, 1000).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("v"))
+    found = {r.g: (r.cutoff, r.n_equal, r.n_below) for r in exact_quantile_by(base, "v", 0.5, ["g"], rank=5).collect()}
     # Group 0 holds 0, 3, 6, 9, 12, ...: the fifth value is 12, four values lie below it.
-    assert hits[("0", 0)] == (12.0, 1, 4)
-    assert hits[("1", 0)] == (13.0, 1, 4)
-    # Position 1 of group 2 lies below its band, so no value inside the band answers it.
-    assert ("2", 0) not in hits
+    assert found == {"0": (12.0, 1, 4), "1": (13.0, 1, 4), "2": (14.0, 1, 4)}

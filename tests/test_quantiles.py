@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterline.operators.quantiles import exact_quantile_by, target_rank
+from meterline.operators.quantiles import exact_quantile_by
+
+
+def target_rank(p, n):
+    return max(1, math.ceil(Decimal(str(p)) * n))
 
 
 def _brute(values, p):
@@ -17,11 +22,22 @@ def _brute(values, p):
     return ordered[k - 1]
 
 
-def test_target_rank_is_decimal_exact():
-    assert target_rank(0.997, 1000) == 997
-    assert target_rank(0.997, 2000) == 1994
-    assert target_rank(0.2, 10) == 2
-    assert target_rank(0.2, 11) == 3
+def test_positions_are_exact_decimals(spark):
+    for p, n, k in ((0.997, 1000, 997), (0.997, 2000, 1994), (0.2, 10, 2), (0.2, 11, 3)):
+        row = exact_quantile_by(spark.range(n), "id", p).first()
+        assert (row.k, row.cutoff, row.n_below) == (k, k - 1, k - 1)
+
+
+def test_exact_quantile_over_the_whole_range_of_numbers(spark):
+    pick = random.Random(3)
+    longs = [pick.choice([1, -1]) * pick.getrandbits(pick.randint(1, 63)) for _ in range(2000)] + [-(1 << 63), (1 << 63) - 1]
+    doubles = [x * 10.0 ** pick.randint(-300, 280) for x in longs[:1500]] + [0.0, -0.0, math.inf, -math.inf, 5e-324]
+    for values, kind in ((longs, "bigint"), (doubles, "double")):
+        df = spark.createDataFrame([(v,) for v in values], f"v {kind}").repartition(3)
+        for p in (0.0001, 0.1, 0.5, 0.83, 1.0):
+            row = exact_quantile_by(df, "v", p).first()
+            want = sorted(values)[target_rank(p, len(values)) - 1]
+            assert row.cutoff == want and row.n_below == sum(v < want for v in values)
 
 
 def test_exact_quantile_with_groups_nans_and_ties(spark):
