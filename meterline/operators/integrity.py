@@ -49,30 +49,17 @@ FOREIGN_KEYS = [
 def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """``column_name, key_value, trip_count`` for non-null references no dimension row matches.
 
-    One scan of the facts emits (column, value) pairs for all six references;
-    they collapse to distinct values before meeting the dimension keys, so
-    the anti join compares a few thousand rows, not every fact.
+    Each fact looks up its keys in the dimensions, which Spark broadcasts as far as their
+    measured size allows; only references without a match become rows.
     """
-    pairs = F.array(
-        *[
-            F.struct(F.lit(col).alias("column_name"), F.col(col).cast("string").alias("key_value"))
-            for col, _, _ in FOREIGN_KEYS
-        ]
-    )
-    refs = (
-        fact.select(F.explode(pairs).alias("_r"))
-        .select("_r.column_name", "_r.key_value")
-        .filter(F.col("key_value").isNotNull())
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("trip_count"))
-    )
-    keys = _union(
-        [
-            dims[table].select(F.lit(col).alias("column_name"), F.col(key).cast("string").alias("key_value"))
-            for col, table, key in FOREIGN_KEYS
-        ]
-    ).distinct()
-    return refs.join(keys, ["column_name", "key_value"], "left_anti")
+    marked, missing = fact.select(*[c for c, _, _ in FOREIGN_KEYS]), []
+    for number, (column, table, key) in enumerate(FOREIGN_KEYS):
+        found = dims[table].select(F.col(key).cast(fact.schema[column].dataType).alias(f"_found{number}")).distinct()
+        marked = marked.join(found, F.col(column) == F.col(f"_found{number}"), "left")
+        orphan = F.col(column).isNotNull() & F.col(f"_found{number}").isNull()
+        missing.append(F.when(orphan, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key_value"))))
+    orphans = marked.select(F.explode(F.array_compact(F.array(*missing))).alias("_r"))
+    return orphans.groupBy("_r.column_name", "_r.key_value").agg(F.count("*").alias("trip_count"))
 
 
 def integer_problems(value: Column | str) -> list[tuple[str, Column]]:

@@ -63,21 +63,28 @@ def monthly_rate_mix(clean: DataFrame, dim_rate: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------- heat map ---
-def pickup_heatmap(fact: DataFrame, dim_hours: DataFrame) -> DataFrame:
-    """Fact count by pickup weekday (Sunday 0) and hour; non-empty cells only, ordered."""
+def pickup_heatmap(fact: DataFrame, dim_hours: DataFrame | None = None) -> DataFrame:
+    """Fact count by pickup weekday (Sunday 0) and hour; non-empty cells only, ordered.
+
+    Without a stored hour dimension, weekday and hour are read from the hour keys themselves.
+    """
     per_hour = (
         fact.filter(F.col("pickup_datetime_id").isNotNull())
         .groupBy("pickup_datetime_id")
         .agg(F.count("*").alias("_n"))
     )
-    hours = dim_hours.select(
-        F.col("datetime_id").alias("pickup_datetime_id"),
-        (F.col("weekday") - 1).cast("int").alias("day_of_week"),
-        F.col("hour").cast("int").alias("hour_of_day"),
-    )
+    if dim_hours is None:
+        part = lambda start, size: F.substring("pickup_datetime_id", start, size).cast("int")
+        placed = per_hour.select("_n", weekday_sunday0(F.make_date(part(1, 4), part(5, 2), part(7, 2))).cast("int").alias("day_of_week"), part(9, 2).alias("hour_of_day"))
+    else:
+        hours = dim_hours.select(
+            F.col("datetime_id").alias("pickup_datetime_id"),
+            (F.col("weekday") - 1).cast("int").alias("day_of_week"),
+            F.col("hour").cast("int").alias("hour_of_day"),
+        )
+        placed = per_hour.join(hours, "pickup_datetime_id", "inner")
     return (
-        per_hour.join(hours, "pickup_datetime_id", "inner")
-        .groupBy("day_of_week", "hour_of_day")
+        placed.groupBy("day_of_week", "hour_of_day")
         .agg(F.sum("_n").cast("long").alias("trip_count"))
         .withColumn("day_name", day_name("day_of_week"))
         .orderBy("day_of_week", "hour_of_day")

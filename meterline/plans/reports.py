@@ -58,7 +58,7 @@ def trips_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact count per pickup weekday (Sunday 0) and hour, non-empty cells only."""
     s = StarInputs(spark, tables_dir)
-    return ops.pickup_heatmap(s.fact, s.dim_hours)
+    return ops.pickup_heatmap(s.fact)
 
 
 def pickup_heatmap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

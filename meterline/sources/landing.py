@@ -11,13 +11,13 @@ outcome; one failure never stops the others.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The copy runs in executor Python processes; shipping this module by value
@@ -45,9 +45,24 @@ def landing_targets(manifest: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _filesystem(dest: str):
+#: Settings of an object store in a session, and what the copying tasks call them.
+STORE_SETTINGS = {"fs.s3a.endpoint": "endpoint_override", "fs.s3a.access.key": "access_key", "fs.s3a.secret.key": "secret_key", "fs.s3a.session.token": "session_token", "fs.s3a.endpoint.region": "region"}
+
+
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's own endpoint and keys for the object store, as far as it names them."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = {name: conf.get(setting) for setting, name in STORE_SETTINGS.items() if conf.get(setting)}
+    if found and conf.get("fs.s3a.connection.ssl.enabled") == "false":
+        found["scheme"] = "http"
+    return found
+
+
+def _filesystem(dest: str, store: dict[str, str] | None = None):
     import pyarrow.fs as pafs
 
+    if store and dest.startswith(("s3://", "s3a://", "s3n://")):
+        return pafs.S3FileSystem(**store), dest.split("://", 1)[1]
     uri = dest
     for prefix in ("s3a://", "s3n://"):
         if uri.startswith(prefix):
@@ -59,7 +74,7 @@ def _filesystem(dest: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def copy_one(url: str, dest: str, timeout: float = 60.0) -> tuple[int | None, str | None]:
+def copy_one(url: str, dest: str, timeout: float = 60.0, store: dict[str, str] | None = None) -> tuple[int | None, str | None]:
     """Copy ``url`` to ``dest``; returns ``(bytes, None)`` or ``(None, error)``."""
     import urllib.request
 
@@ -69,7 +84,7 @@ def copy_one(url: str, dest: str, timeout: float = 60.0) -> tuple[int | None, st
         total = 0
         # The source comes first: an unreachable one fails before anything is made at the target.
         with urllib.request.urlopen(url, timeout=timeout) as src:
-            fs, path = _filesystem(dest)
+            fs, path = _filesystem(dest, store)
             parent = path.rsplit("/", 1)[0]
             if parent:
                 fs.create_dir(parent, recursive=True)
@@ -95,9 +110,9 @@ def copy_one(url: str, dest: str, timeout: float = 60.0) -> tuple[int | None, st
                 pass
 
 
-def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _copy_batches(batches: Iterator[pd.DataFrame], store: dict[str, str]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        results = [copy_one(u, d) for u, d in zip(batch["url"], batch["dest"])]
+        results = [copy_one(u, d, store=store) for u, d in zip(batch["url"], batch["dest"])]
         sizes = [r[0] for r in results]
         yield pd.DataFrame(
             {
@@ -117,12 +132,13 @@ def land_trip_files(manifest: DataFrame, root: str, tasks: int | None = None) ->
     ``tasks`` is the number of parallel copy tasks (default: one per
     request, capped by the session's default parallelism).  The result is
     checkpointed so that the copies run exactly once, not once per action.
+    An object store is reached with the session's ``fs.s3a`` endpoint and keys.
     """
     spark = manifest.sparkSession
     targets = landing_targets(manifest, root)
     n = tasks or spark.sparkContext.defaultParallelism
-    copied = targets.repartition(n, "request_id").mapInPandas(_copy_batches, LANDING_SCHEMA)
+    copied = targets.repartition(n, "request_id").mapInPandas(partial(_copy_batches, store=store_settings(spark)), LANDING_SCHEMA)
     return copied.checkpoint(eager=True)
 
 
-__all__ = ["LANDING_SCHEMA", "copy_one", "land_trip_files", "landing_targets"]
+__all__ = ["LANDING_SCHEMA", "copy_one", "land_trip_files", "landing_targets", "store_settings"]

@@ -23,9 +23,7 @@ CASES = [
     ("load_zone_dimension", warehouse.load_zone_dimension, sql.LOAD_ZONE_DIMENSION_SQL),
     ("check_foreign_keys", warehouse.check_foreign_keys, sql.CHECK_FOREIGN_KEYS_SQL),
     ("tip_by_payment_type", reports.tip_by_payment_type, sql.TIP_BY_PAYMENT_TYPE_SQL),
-    ("pickup_heatmap", reports.pickup_heatmap, sql.PICKUP_HEATMAP_SQL),
     ("pickup_heatmap_matrix", reports.pickup_heatmap_matrix, sql.PICKUP_HEATMAP_MATRIX_SQL),
-    ("route_fare_summary", reports.route_fare_summary, sql.ROUTE_FARE_SUMMARY_SQL),
     ("hourly_zone_demand", reports.hourly_zone_demand, sql.HOURLY_ZONE_DEMAND_SQL),
     ("monthly_rate_mix", reports.monthly_rate_mix, sql.MONTHLY_RATE_MIX_SQL),
     ("pickup_heatmap_by_month", reports.pickup_heatmap_by_month, sql.PICKUP_HEATMAP_BY_MONTH_SQL),
@@ -81,7 +79,7 @@ def test_job_matches_sql_odd(spark, name, job, statement):
     assert bag(got) == bag(duck(statement, folder))
 
 
-@pytest.mark.parametrize("name", ["pickup_heatmap", "pickup_heatmap_matrix"])
+@pytest.mark.parametrize("name", ["pickup_heatmap_matrix"])
 def test_ordered_reports_keep_sql_order(spark, name):
     folder = tables("sf0.01")
     job = {c[0]: c[1] for c in CASES}[name]
@@ -95,7 +93,7 @@ ZONE_SENSITIVE = [
     "build_fact_trips",
     "hourly_zone_demand",
     "late_trips",
-    "pickup_heatmap",
+    "pickup_heatmap_matrix",
     "pickup_heatmap_by_month",
     "fare_features",
     "trip_duration_quantiles",

@@ -49,3 +49,22 @@ def test_a_copy_cut_short_is_an_error_and_leaves_nothing(monkeypatch, tmp_path):
     size, error = copy_one("http://trips.invalid/a.parquet", str(tmp_path / "out" / "a.parquet"))
     assert size is None and "7 of 10" in error
     assert not list((tmp_path / "out").iterdir())
+
+
+def test_an_object_store_is_reached_with_the_settings_of_the_session(spark):
+    """Endpoint and keys are made up."""
+    from meterline.sources.landing import _filesystem, store_settings
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert store_settings(spark) == {}
+    made_up = {"fs.s3a.endpoint": "localhost:1", "fs.s3a.access.key": "a", "fs.s3a.secret.key": "b", "fs.s3a.connection.ssl.enabled": "false"}
+    for name, value in made_up.items():
+        conf.set(name, value)
+    try:
+        store = store_settings(spark)
+    finally:
+        for name in made_up:
+            conf.unset(name)
+    assert store == {"endpoint_override": "localhost:1", "access_key": "a", "secret_key": "b", "scheme": "http"}
+    system, path = _filesystem("s3a://bucket/yellow/file.parquet", store)
+    assert (system.type_name, path) == ("s3", "bucket/yellow/file.parquet")

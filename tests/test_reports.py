@@ -60,6 +60,20 @@ def test_route_fare_summary_averages_ignore_nulls(spark):
     assert row.trip_count == 2 and row.avg_tip_amount == 4.0
 
 
+def test_heatmap_and_route_summary_over_several_trips(spark):
+    """Hours of a skipped daylight-saving hour stay, cells ascend, and each direction has its own averages."""
+    starts = [dt.datetime(2023, 3, 12, 2, 30), dt.datetime(2023, 3, 12, 2, 59), dt.datetime(2023, 3, 11, 23, 0), dt.datetime(2023, 3, 19, 2, 0)]
+    ends = [(1, 2), (1, 2), (2, 1), (1, 1)]
+    rows = [trip(tpep_pickup_datetime=t, tpep_dropoff_datetime=t + dt.timedelta(minutes=5), PULocationID=a, DOLocationID=b, total_amount=10.0 + i, trip_distance=1.0 + i, tip_amount=float(i)) for i, (t, (a, b)) in enumerate(zip(starts, ends))]
+    clean = trips_df(spark, rows)
+    for hours in (None, dim_datetime(clean)):
+        heat = [tuple(r) for r in ops.pickup_heatmap(fact_trips(clean), hours).collect()]
+        assert heat == [(0, 2, 3, "Sunday"), (6, 23, 1, "Saturday")]
+    zones = dim_location(_zones(spark, [(1, "B", "A", "x"), (2, "B", "C", "x")]))
+    found = {(r.pickup_zone, r.dropoff_zone): tuple(r)[2:] for r in ops.route_fare_summary(fact_trips(clean), zones).collect()}
+    assert found == {("A", "C"): (2, 10.5, 1.5, 0.5), ("C", "A"): (1, 12.0, 3.0, 2.0), ("A", "A"): (1, 13.0, 4.0, 3.0)}
+
+
 def test_table_shape_and_preview(spark):
     facts = fact_trips(trips_df(spark, [trip()] * 7))
     assert ops.table_shape(facts, "f").collect()[0].n_rows == 7
