@@ -40,7 +40,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     known = nodes.select(F.col("message_id").alias("_known"))
     jumps = [stage(
         nodes.join(known, F.col("parent_id") == F.col("_known"), "left").select(F.col("message_id").alias("id"), F.col("_known").alias("up"), F.col("message_id").alias("top"), "score"), "jumps"
-    )]
+    )]
     most = nodes.count()
     while (1 << len(jumps)) <= 2 * most and not jumps[-1].filter("up IS NOT NULL").isEmpty():
         last = jumps[-1]
@@ -79,7 +79,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     texts = messages.join(chosen, F.col("message_id") == F.col("_id")).groupBy("root", "leaf").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     written = texts.withColumn("turns", F.transform("turns", lambda t: F.struct(
         F.concat(F.lit(START), _role(t["role"]), F.lit("\n")).alias("head"), escape(t["text"]).alias("body"), (t["role"] == LEARNED_ROLE).alias("learned")
-    )))
+    )))
     size = lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END)
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
@@ -119,7 +119,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
-    )
+    )
 
 
 __all__ = ["best_branches", "conversation_digests", "escape", "format_branches", "read_loss", "read_turns", "threads", "unescape"]

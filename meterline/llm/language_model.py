@@ -90,7 +90,7 @@ def _code(blocks: pa.Table, counts: pa.Table) -> pa.Table:
         *(blocks.column(name).combine_chunks() for name in ("doc_ids", "held_out", "lengths")), pa.array([kind[tokens].tobytes()]), whole(count > 0),
         _list(per_text(np.log10(count + 0.5))), _list(per_text(np.log10(np.maximum(count, 1)))), whole(count == 1),
         pa.array([int((first > 0).sum())]), pa.array([int((first == 1).sum())]),
-    ]
+    ]
     return pa.table(columns, ["doc_ids", "held_out", "lengths", "classes", "n_known", "base", "inside", "n_once", "n_words", "n_single"])
 
 

@@ -132,7 +132,7 @@ def find_entities(documents: DataFrame) -> DataFrame:
     matched = documents.select("*", *[
         (F.when(F.contains(text, F.lit(NEEDS[kind])), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none) if kind in NEEDS else F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias(f"_{kind}")
         for kind, pattern in PATTERNS.items()
-    ])
+    ])
     valid = lambda kind: lambda value: _valid(kind, value)
     valid_span = lambda kind: lambda span: _valid(kind, span["value"])
     found = []
@@ -235,7 +235,7 @@ def _apart(spans: Column, entities: Column) -> Column:
 
     def free(items: Column) -> Column:
         clear = F.zip_with(F.zip_with(items, latest(items), lambda s, end: F.struct(s["own"].alias("own"), s["end"].alias("end"), (end <= s["start"]).alias("clear"), s["span"].alias("span"))), nearest(items),
-                           lambda s, left: F.when((s["own"] == 1) & s["clear"] & (far - left >= s["end"]), s["span"]))
+                           lambda s, left: F.when((s["own"] == 1) & s["clear"] & (far - left >= s["end"]), s["span"]))
         return F.array_compact(clear)
 
     return _let(every, free)

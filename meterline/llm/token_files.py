@@ -43,7 +43,7 @@ def _row(part: int, shard: int, doc_ids: pa.ChunkedArray, ids: np.ndarray, lengt
         "doc_ids": numbers.tobytes(), "starts": grammar.documents.astype("<i8").tobytes(), "tokens": lengths.astype("<i8").tobytes(),
         "first_rule": grammar.first_rule, "rules": grammar.rules.astype("<u4").tobytes(),
         "lengths": grammar.expansion_lengths().astype("<u4").tobytes(), "symbols": grammar.symbols.astype("<u4").tobytes(),
-    }
+    }
     kinds = {"part": pa.int32(), "shard": pa.int32()}
     return pa.record_batch({k: pa.array([v], pa.binary() if isinstance(v, bytes) else kinds.get(k, pa.int64())) for k, v in row.items()})
 
