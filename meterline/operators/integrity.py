@@ -2,8 +2,8 @@
 
 Parquet tables enforce no keys or declared types, so each constraint of the
 star schema is a report: an empty result means the load may proceed.  All
-three checks aggregate map-side first (one row per distinct key or problem
-per task), so their cost is one scan and a small shuffle.
+three checks aggregate map-side first, so their cost is one scan and a small
+shuffle: one row per distinct dimension key or problem, and one bit per trip id.
 """
 
 from __future__ import annotations
@@ -12,17 +12,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.schemas import INT32_MAX, INT32_MIN
+from meterline.sources.constant import constant_frame
+
+_KEY_REPORT = "table_name string, key_value string, violation string, row_count bigint"
+
+
+def numbers_are_unique(rows: DataFrame, key: str) -> bool:
+    """Whether a column of whole numbers holds neither nulls nor repeated values.
+
+    Every value sets its bit in the bitmap of its range, so a range with more rows than
+    bits holds a repeated value.  Numbers given out densely cost one bit each in the
+    shuffle, instead of a row each.
+    """
+    ranges = rows.groupBy(F.bitmap_bucket_number(key).alias("_range")).agg(
+        F.count("*").alias("_rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("_values")
+    )
+    return ranges.filter("_range IS NULL OR _rows > _values").isEmpty()
 
 
 def check_primary_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """``table_name, key_value, violation, row_count`` for null or repeated keys.
 
-    ``tables`` maps a table name to ``(rows, key column)``.
+    ``tables`` maps a table name to ``(rows, key column)``.  64-bit keys are taken to be
+    dense numbers: they are first checked by bitmaps, and counted one by one only if
+    that finds a violation.
     """
-    parts = []
+    spark = next(iter(tables.values()))[0].sparkSession
+    parts = [constant_frame(spark, [], _KEY_REPORT)]
     for name, (df, key) in tables.items():
+        if isinstance(df.schema[key].dataType, T.LongType) and numbers_are_unique(df, key):
+            continue
         counted = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("row_count"))
         parts.append(
             counted.filter(F.col("_key").isNull() | (F.col("row_count") > 1)).select(
@@ -78,51 +100,33 @@ def integer_problems(value: Column | str) -> list[tuple[str, Column]]:
     ]
 
 
-def problem_tags(integer_columns: Mapping[str, str], text_limits: Mapping[str, int]) -> Column:
-    """An array of ``column|problem`` tags for one row (empty when the row conforms).
+def problem_conditions(integer_columns: Mapping[str, str], text_limits: Mapping[str, int]) -> list[tuple[str, str, Column]]:
+    """Column, problem and condition of everything that can be wrong with a row.
 
     ``integer_columns`` maps a target column to the source column holding its
     value before conversion; ``text_limits`` maps a text column to its
     maximum length in characters.
     """
-    tags = []
-    for target, source in integer_columns.items():
-        for problem, cond in integer_problems(source):
-            tags.append(F.when(cond, F.lit(f"{target}|{problem}")))
-    for column, limit in text_limits.items():
-        tags.append(F.when(F.length(F.col(column)) > F.lit(limit), F.lit(f"{column}|too_long")))
-    if not tags:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*tags), lambda t: t.isNotNull())
+    found = [(target, problem, cond) for target, source in integer_columns.items() for problem, cond in integer_problems(source)]
+    return found + [(column, "too_long", F.length(F.col(column)) > F.lit(limit)) for column, limit in text_limits.items()]
 
 
 def problem_flag(integer_columns: Mapping[str, str], text_limits: Mapping[str, int]) -> Column:
-    """True when a row has any value the declared types cannot hold (a plain, code-generated predicate).
-
-    Cheaper than :func:`problem_tags` on every row; the tags are only needed
-    to describe rows once a flag is set.
-    """
-    conditions = [cond for source in integer_columns.values() for _, cond in integer_problems(source)]
-    conditions += [F.length(F.col(c)) > F.lit(limit) for c, limit in text_limits.items()]
+    """True when a row has any value the declared types cannot hold (a plain, code-generated predicate)."""
     flag = F.lit(False)
-    for cond in conditions:
+    for _, _, cond in problem_conditions(integer_columns, text_limits):
         flag = flag | F.coalesce(cond, F.lit(False))
     return flag
 
 
-def count_problems(tagged: DataFrame, table_name: str, tags_column: str = "_problems") -> DataFrame:
-    """``table_name, column_name, problem, row_count`` from a column of problem tags."""
-    return (
-        tagged.select(F.explode(F.col(tags_column)).alias("_t"))
-        .groupBy("_t")
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.split(F.col("_t"), r"\|").getItem(0).alias("column_name"),
-            F.split(F.col("_t"), r"\|").getItem(1).alias("problem"),
-            F.col("row_count").cast("long"),
-        )
-    )
+def count_problems(rows: DataFrame, table_name: str, integer_columns: Mapping[str, str], text_limits: Mapping[str, int]) -> DataFrame:
+    """``table_name, column_name, problem, row_count`` of the problems that occur; one aggregate counts them all."""
+    counts = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(problem).alias("problem"), F.count_if(cond).alias("row_count"))
+        for column, problem, cond in problem_conditions(integer_columns, text_limits)
+    ]
+    found = rows.agg(F.array(*counts).alias("_counts")).select(F.lit(table_name).alias("table_name"), F.inline("_counts"))
+    return found.filter("row_count > 0")
 
 
 # Integer fact columns and the clean-trip column each is converted from.
@@ -145,10 +149,7 @@ def conform_fact_types(clean_with_keys: DataFrame, zones: DataFrame) -> DataFram
     ``clean_with_keys`` is clean trips with the two hour-key columns added;
     ``zones`` is the zone lookup with its original column names.
     """
-    fact_part = count_problems(
-        clean_with_keys.select(problem_tags(FACT_INTEGER_SOURCES, FACT_TEXT_LIMITS).alias("_problems")),
-        "fact_trips",
-    )
+    fact_part = count_problems(clean_with_keys, "fact_trips", FACT_INTEGER_SOURCES, FACT_TEXT_LIMITS)
     return fact_part.unionByName(zone_problems(zones))
 
 
@@ -160,10 +161,7 @@ def zone_problems(zones: DataFrame) -> DataFrame:
         F.col("Zone").alias("zone"),
         F.col("service_zone"),
     )
-    return count_problems(
-        zone_view.select(problem_tags(LOCATION_INTEGER_SOURCES, LOCATION_TEXT_LIMITS).alias("_problems")),
-        "dim_location",
-    )
+    return count_problems(zone_view, "dim_location", LOCATION_INTEGER_SOURCES, LOCATION_TEXT_LIMITS)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -182,6 +180,7 @@ __all__ = [
     "conform_fact_types",
     "count_problems",
     "integer_problems",
+    "numbers_are_unique",
+    "problem_conditions",
     "problem_flag",
-    "problem_tags",
 ]

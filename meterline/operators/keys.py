@@ -8,9 +8,9 @@ the counts become running offsets, and every row gets
 ``start .. start + n - 1`` and the rows never leave their partitions.
 
 Partition contents must be the same in the counting job and the numbering
-job, so the input is first materialised with a reliable checkpoint (to the
-shared ``spark.checkpoint.dir``) unless the caller passes a DataFrame read
-straight from stored files.
+job, so the input is first written as Parquet to the shared work folder, of
+which counting reads only the ordering columns, unless the caller passes a
+DataFrame read straight from stored files.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.workspace import new_work_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -37,7 +39,11 @@ def assign_dense_ids(
     which is right for rows that carry no key of their own.
     """
     order = list(order_by)
-    staged = df if materialized else df.checkpoint(eager=True)
+    staged = df
+    if not materialized:
+        path = new_work_dir(df.sparkSession, "numbered-rows")
+        df.write.parquet(path)
+        staged = df.sparkSession.read.schema(df.schema).parquet(path)
     if order:
         staged = staged.sortWithinPartitions(*order)
     tagged = staged.withColumn("_pid", F.spark_partition_id()).withColumn(

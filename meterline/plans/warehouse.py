@@ -246,8 +246,7 @@ class Warehouse:
                 .collect()
             )
             if any((r["worst"] or 0) > 0 for r in summary):
-                tags = integrity.problem_tags(integrity.FACT_INTEGER_SOURCES, {})
-                problems = integrity.count_problems(clean.select(tags.alias("_problems")), "fact_trips").collect()
+                problems = integrity.count_problems(clean, "fact_trips", integrity.FACT_INTEGER_SOURCES, {}).collect()
                 raise WarehouseLoadError("clean trips hold values the fact types cannot store", problems)
             sizes = {m: 0 for m in delivered} | {r["source_month"]: r["fact_rows"] for r in summary}
             months = sorted(sizes)
@@ -300,22 +299,16 @@ class Warehouse:
             parquet.delete_own_folder(spark, staging)
 
 
-
-
 def load_month_by_month(
     warehouse: Warehouse,
     clean_month: Callable[[str], DataFrame],
     months: Iterable[str],
     zones: DataFrame | None = None,
     resume: bool = True,
-    stop_after_hours_of: str | None = None,
 ) -> None:
     """Clean and load each month in ascending order, skipping completed ones when resuming.
 
     ``clean_month(month)`` returns that month's clean trips.
-    ``stop_after_hours_of`` raises :class:`InterruptedLoad` in the middle of
-    that month's load (its hours inserted, no facts written), to exercise
-    restarts.
     """
     warehouse.create_if_absent()
     if zones is not None:
@@ -325,15 +318,7 @@ def load_month_by_month(
     for month in sorted(months):
         if month in done:
             continue
-        clean = clean_month(month)
-        if stop_after_hours_of == month:
-            warehouse.insert_hours(hour_rows(trip_hours(clean)).withColumn("first_source_month", F.lit(month)))
-            raise InterruptedLoad(month)
-        warehouse.load_months(clean)
-
-
-class InterruptedLoad(RuntimeError):
-    """Raised on purpose part-way through a month load."""
+        warehouse.load_months(clean_month(month))
 
 
 # ------------------------------------------------------------- jobs ---
@@ -388,7 +373,7 @@ def insert_new_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restart_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load month by month, stop part-way through the second month, resume; report per month.
+    """Load the first month, leave the second with its hours inserted but no facts, resume; report per month.
 
     ``fact_rows`` counts each month's stored facts and ``hour_rows`` the
     hour rows that month inserted first; both equal an uninterrupted run.
@@ -408,11 +393,9 @@ def restart_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     wh = Warehouse(spark, join_path(work, "star"))
     zones = zone_lookup(spark, tables_dir)
-    stop = months[1] if len(months) > 1 else None
-    try:
-        load_month_by_month(wh, clean_month, months, zones, resume=True, stop_after_hours_of=stop)
-    except InterruptedLoad:
-        pass
+    load_month_by_month(wh, clean_month, months[:1], zones)
+    for month in months[1:2]:
+        wh.insert_hours(hour_rows(trip_hours(clean_month(month))).withColumn("first_source_month", F.lit(month)))
     load_month_by_month(wh, clean_month, months, zones, resume=True)
     facts = wh.read_stored("fact_trips").groupBy("source_month").agg(F.count("*").alias("fact_rows"))
     hours = (
@@ -472,7 +455,7 @@ def assign_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null or repeated keys in the rows a load would write."""
     _, _, facts, dims = _star_in_memory(spark, tables_dir)
-    numbered = assign_dense_ids(facts, start=1, order_by=["source_month"])
+    numbered = assign_dense_ids(facts.select("source_month"), start=1, order_by=["source_month"])
     tables = {t: (dims[t], PRIMARY_KEYS[t]) for t in dims}
     tables["fact_trips"] = (numbered, "trip_id")
     return integrity.check_primary_keys(tables)

@@ -115,6 +115,14 @@ def test_primary_key_report(spark):
     assert report == {(None, "null", 1), ("1", "duplicate", 2)}
 
 
+def test_long_keys_are_proven_unique_by_range(spark):
+    numbers = spark.range(-40_000, 100_000, numPartitions=5)
+    assert integrity.numbers_are_unique(numbers, "id") and integrity.numbers_are_unique(numbers.limit(0), "id")
+    spoilt = numbers.union(spark.createDataFrame([(-7,), (99_999,), (None,), (None,)], "id long"))
+    report = {(r.key_value, r.violation, r.row_count) for r in integrity.check_primary_keys({"t": (spoilt, "id"), "u": (numbers, "id")}).collect()}
+    assert report == {("-7", "duplicate", 2), ("99999", "duplicate", 2), (None, "null", 2)}
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_dense_ids_under_any_partitioning(spark, parts):
     df = spark.range(0, 1000).withColumn("m", (F.col("id") % 3).cast("string")).repartition(parts)
