@@ -9,6 +9,7 @@ from meterline.operators.cleaning import rate_ruled_trips
 from meterline.plans.cleaning import exact_clean_trips
 from meterline.plans.inputs import raw_trips, zone_lookup
 from meterline.sources.constant import constant_frame
+from meterline.sources.trips import read_raw_trips
 from meterline.streaming import fares, redelivered
 from meterline.streaming import trips as st
 from meterline.workspace import join_path, new_work_dir
@@ -70,13 +71,12 @@ def stream_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-load")
     zones = zone_lookup(spark, tables_dir)
     stream = _trip_stream(spark, tables_dir)
-    delivered = lambda months: raw_trips(spark, tables_dir).filter(F.col("source_month").isin(months))
+    trips = join_path(tables_dir, "yellow_trips.parquet")
+    delivered = lambda months: read_raw_trips(spark, trips, newest_only=True).filter(F.col("source_month").isin(months))
     _finish(st.stream_monthly_load(stream, zones, work, join_path(work, "checkpoint"), read_months=delivered))
     return Warehouse(spark, join_path(work, "star")).table("fact_trips")
 
 
-
-
 def stream_fare_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual and predicted total of each trip of later months, by a model saved from the first month."""
     work = new_work_dir(spark, "stream-fares")

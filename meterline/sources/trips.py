@@ -129,16 +129,33 @@ def check_delivered_files(spark: SparkSession, paths: str | Sequence[str]) -> No
     _schema_groups(spark, [paths] if isinstance(paths, str) else list(paths))
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """Of each month, the rows of the delivery that came last."""
+    delivery = F.regexp_replace("_file", r"/part-[^/]*$", "")
+    dated = rows.withColumn("_delivery", delivery)
+    last = dated.groupBy("source_month").agg(F.max(F.struct("_changed", "_delivery"))["_delivery"].alias("_last"))
+    last = last.withColumnRenamed("source_month", "_month")  # a row per month
+    kept = dated.join(F.broadcast(last), F.col("source_month").eqNullSafe(F.col("_month")) & (F.col("_delivery") == F.col("_last")))
+    return kept.drop("_file", "_changed", "_delivery", "_month", "_last")
+
+
 def read_raw_trips(
-    spark: SparkSession, paths: str | Sequence[str], source_month: str | None = None
+    spark: SparkSession, paths: str | Sequence[str], source_month: str | None = None, newest_only: bool = False
 ) -> DataFrame:
     """Read raw trip Parquet files (local, HDFS or an object store), check each one, and conform them.
 
     Credentials and endpoints of an object store come from the session's
     ``spark.hadoop.fs.*`` settings, never from here.
+
+    With ``newest_only``, a month that several deliveries hold is read from the last one
+    alone.  A delivery is a file, or a folder of part files, and holds whole months.
     """
     path_list = [paths] if isinstance(paths, str) else list(paths)
     groups = _schema_groups(spark, path_list)
+    if newest_only:
+        dated = ["*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_changed")]
+        frames = [conform_raw_trips(spark.read.parquet(*files).select(*dated), source_month) for _, files in groups]
+        return _newest(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames))
     if len(groups) < 2:
         return conform_raw_trips(spark.read.parquet(*path_list), source_month)
     # Folders named like source_month=2023-01 keep their column when read below their common base.

@@ -143,8 +143,9 @@ def stream_monthly_load(
     repeats exactly these replacing writes, so nothing is duplicated.
 
     A month may arrive in several files over several batches.  ``read_months``
-    then returns everything delivered for the given months; the batch only says
-    which months to load again.  Without it, a batch must hold whole months.
+    then returns the rows to load for the given months, for instance those of each
+    month's newest delivery; the batch only says which months to load again.
+    Without it, a batch must hold whole months, each delivered once.
     """
     from meterline.plans.cleaning import read_clean_trips, run_cleaning
     from meterline.plans.warehouse import Warehouse

@@ -71,6 +71,25 @@ def test_monthly_load_resumes_and_replaces_redelivered_months(spark):
     assert facts.select("trip_id").distinct().count() == facts.count()
 
 
+def test_a_month_that_one_batch_holds_twice_is_loaded_from_its_newest_delivery(spark):
+    """Both deliveries wait when the stream starts; each is a folder of several part files."""
+    from meterline.plans.warehouse import Warehouse
+    from meterline.sources.trips import read_raw_trips
+
+    base = tempfile.mkdtemp(prefix="stream-twice-")
+    incoming = os.path.join(base, "incoming")
+    zones = spark.createDataFrame([(161, "B", "Hot", "Core Zone"), (236, "B", "Busy", "Core Zone")], "LocationID int, Borough string, Zone string, service_zone string")
+    trips_df(spark, _rows("2023-01", 40, 8)).repartition(3).write.parquet(os.path.join(incoming, "z-first"))
+    trips_df(spark, _rows("2023-02", 30, 8)).repartition(2).write.parquet(os.path.join(incoming, "february"))
+    trips_df(spark, _rows("2023-01", 20, 9)).repartition(3).write.parquet(os.path.join(incoming, "a-corrected"))
+    newest = read_raw_trips(spark, incoming, newest_only=True)
+    assert {(r.source_month, r["count"]) for r in newest.groupBy("source_month").count().collect()} == {("2023-01", 20), ("2023-02", 30)}
+    stream = st.read_trip_stream(spark, os.path.join(incoming, "*"), incoming)
+    st.stream_monthly_load(stream, zones, base, os.path.join(base, "ck"), read_months=lambda months: newest.filter(newest.source_month.isin(months))).awaitTermination()
+    january = Warehouse(spark, os.path.join(base, "star")).read_stored("fact_trips").filter("source_month = '2023-01'")
+    assert {r[0][-2:] for r in january.select("pickup_datetime_id").collect()} == {"09"}
+
+
 def test_repeated_trips_are_found_across_restarts_and_forgotten(spark):
     """Three months with a gap between them; the second one arrives in two files."""
     from meterline.streaming.redelivered import read_repeated_trips, stream_repeated_trips
