@@ -11,7 +11,8 @@ mask lists the spans of the assistant's texts.
 
 A null text or role is empty.  A message whose parent is missing starts a tree;
 messages that reply to each other in a circle belong to none and are left out.
-Repeated rows of a conversation by turns are turns of their own.
+Repeated rows of a conversation by turns are turns of their own, and rows without a
+conv_id form one conversation.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def threads(conversations: DataFrame) -> DataFrame:
     """Messages of conversations that are stored by turn: each replies to the one before it.  A null turn comes last."""
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = conversations.select("conv_id", "role", "text", F.row_number().over(order).alias("_n"))
-    name = lambda n: F.concat_ws(":", F.col("conv_id").cast("string"), n.cast("string"))
+    name = lambda n: F.concat(F.coalesce(F.col("conv_id").cast("string"), F.lit("")), F.lit(":"), n.cast("string"))
     parent = F.when(F.col("_n") > 1, name(F.col("_n") - 1))
     return numbered.select(name(F.col("_n")).alias("message_id"), parent.alias("parent_id"), "role", "text", F.lit(1.0).alias("score"), "conv_id")
 
@@ -113,7 +114,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations stored by turn, read them back, and return counts and checksums of what was read."""
     messages = threads(conversations)
     formatted = format_branches(messages, branches=1)
-    conv_id = F.substring_index("root", ":", 1).cast(conversations.schema["conv_id"].dataType)
+    conv_id = F.nullif(F.regexp_replace("root", ":[0-9]+$", ""), F.lit("")).cast(conversations.schema["conv_id"].dataType)
     read = formatted.select(conv_id.alias("conv_id"), read_turns(F.col("formatted")).alias("turns"), read_loss(F.col("formatted"), F.col("loss")).alias("learned"), F.length("formatted").cast("long").alias("formatted_chars"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(

@@ -78,9 +78,9 @@ def reshard(documents: DataFrame, old_shard: Column, shards: int, weights: Seque
     what stays there costs nothing.  Columns named like the added ones are replaced.
     """
     spark = documents.sparkSession
-    rows = documents.drop("size", "old_shard", "shard", "slot").select(
+    # The old shard may itself be one of the columns that are replaced.
+    rows = documents.withColumn("_from_shard", old_shard.cast("int")).drop("size", "old_shard", "shard", "slot").withColumnRenamed("_from_shard", "old_shard").select(
         "*",
-        old_shard.cast("int").alias("old_shard"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(7)).alias("_place"),
     )

@@ -9,8 +9,9 @@ Leaves that follow each other in the tree lie together in a region, which one ta
 searches.  A query goes to a region once, with the list of leaves to visit there, so
 vectors without clusters, which need most leaves visited, cost few rows.
 
-Vectors that are null, zero, or hold null or non-finite components take no part.  All
-others must have one length.  Of equal vectors, only those with the smallest ids can
+Vectors that are null, zero, or hold null or non-finite components take no part.  Of
+vectors of several lengths, only those of the most common length do, the shortest if
+several are as common.  Of equal vectors, only those with the smallest ids can
 be among the nearest of any query, so the others are left out of the leaves, without
 changing a result.
 """
@@ -208,6 +209,9 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5) -> DataFr
     """query_id, rank from 1, vec_id and score (the cosine) of each query's k nearest other rows; ties go to the smaller vec_id."""
     spark = table.sparkSession
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")).filter("vec_id IS NOT NULL").filter(usable(F.col("vector")))
+    lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").take(2)
+    if len(lengths) > 1:
+        rows = rows.filter(F.size("vector") == lengths[0]["length"])
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     distinct = rows.select("vec_id", "vector").withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1)
     sample = distinct.filter("copy = 1").select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
