@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
-from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
+from meterline.llm.tokens import ENCODE_BYTES, encoder, frugal, with_end
 from meterline.llm.words import steps
 
 #: Tokens packed together by one task; a task packs its documents in such batches.
@@ -119,10 +119,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
             yield packed(ids, doc_ids, sizes, first)[0]
 
     if order is None:
-        return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
+        return documents.select("doc_id", "text").mapInArrow(frugal(pack), PIECES)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text", order.alias("_order")).repartitionByRange(parts, "_order").sortWithinPartitions("_order")
-    return ordered.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return ordered.select("doc_id", "text").mapInArrow(frugal(pack), PIECES)
 
 
 __all__ = ["BATCH_TOKENS", "OpenSequences", "best_fit", "pack_documents"]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.grammar import Decoder, compress
-from meterline.llm.tokens import ENCODE_BYTES, encoder, with_end
+from meterline.llm.tokens import ENCODE_BYTES, encoder, frugal, with_end
 from meterline.llm.words import steps
 
 #: Ids in a shard, from which its last document may stick out.
@@ -69,7 +69,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(shards, FILE).write.parquet(path)
+    ordered.mapInArrow(frugal(shards), FILE).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

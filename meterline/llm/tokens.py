@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, compress, repeat
@@ -227,6 +227,19 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on a task's batches, after which the process gives back the memory that Arrow no longer uses.
+
+    Spark keeps the process for later tasks, also of other jobs, which need the memory themselves.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     ends = np.cumsum(lengths + 1) - 1
@@ -237,4 +250,4 @@ def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndar
     return out, lengths + 1
 
 
-__all__ = ["ENCODE_BYTES", "Encoder", "encoder", "gather", "with_end"]
+__all__ = ["ENCODE_BYTES", "Encoder", "encoder", "frugal", "gather", "with_end"]
