@@ -137,7 +137,7 @@ def land_trip_files(manifest: DataFrame, root: str, tasks: int | None = None) ->
     spark = manifest.sparkSession
     targets = landing_targets(manifest, root)
     n = tasks or spark.sparkContext.defaultParallelism
-    copied = targets.repartition(n, "request_id").mapInPandas(partial(_copy_batches, store=store_settings(spark)), LANDING_SCHEMA)
+    copied = targets.repartition(n, "request_id", "dest").mapInPandas(partial(_copy_batches, store=store_settings(spark)), LANDING_SCHEMA)
     return copied.checkpoint(eager=True)
 
 

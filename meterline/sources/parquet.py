@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: How many partitions a task writes side by side; only rows of further ones are sorted.
+OPEN_PARTITIONS = 64
+_OPEN_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "error", **options: str) -> None:
+    """Write ``df`` partitioned by ``partition_by``.
+
+    By default Spark sorts each task's rows by partition, holding them in memory.  Tables here
+    have few partitions in a task (source months), so their files are written side by side instead.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_OPEN_SETTING, None)
+    settings.set(_OPEN_SETTING, str(OPEN_PARTITIONS))
+    try:
+        df.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
+    finally:
+        settings.unset(_OPEN_SETTING) if before is None else settings.set(_OPEN_SETTING, before)
+
+
 def write_replacing_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Other partitions stay untouched, so rerunning one month replaces that
     month and never duplicates it.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    write_partitioned(df, path, partition_by, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 def write_replacing(df: DataFrame, path: str) -> None:
@@ -45,4 +60,4 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-__all__ = ["append", "delete_own_folder", "read_table", "write_replacing", "write_replacing_partitions"]
+__all__ = ["append", "delete_own_folder", "read_table", "write_partitioned", "write_replacing", "write_replacing_partitions"]
