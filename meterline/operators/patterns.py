@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.time import wall_clock_minutes_between
 from meterline.operators.quantiles import counted_quantiles
 from meterline.schemas import DROPOFF, PICKUP
+from meterline.sources.constant import constant_frame
+from meterline.workspace import stored_once
 
 #: What a pattern can set, with its type.
 ATTRIBUTES = {"PULocationID": "bigint", "DOLocationID": "bigint", "pickup_hour": "int", "RatecodeID": "double", "payment_type": "bigint"}
@@ -20,22 +21,36 @@ def frequent_patterns(clean: DataFrame, least_share: float = 0.001) -> DataFrame
     """Combinations of two to five attribute values that at least ``least_share`` of all trips have.
 
     Columns: the five attributes (null where the pattern sets none), ``trip_count``, ``share`` and ``lift``, which
-    is the share divided by what chance would give.  Frequent sets are grown by FP-growth, which keeps only
-    values that are frequent on their own: a thousand for each attribute at most, with the default share.
+    is the share divided by what chance would give.  The trips are read once: those alike in all five attributes
+    become one row with their count.  A pattern is never more frequent than its single values, so values that are
+    not frequent on their own (at most a thousand of each attribute are, with the default share) are left out before
+    every combination of attributes is counted.
     """
-    rows = clean.withColumn("pickup_hour", F.hour(PICKUP))
-    items = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in ATTRIBUTES]))
-    baskets = rows.select(items.alias("items"))
-    total = baskets.count()
-    # Slightly below the share, so that rounding keeps no pattern out; the exact bound follows.
-    found = FPGrowth(itemsCol="items", minSupport=least_share * (1 - 1e-9)).fit(baskets).freqItemsets if total else baskets.select("items", F.lit(0).cast("long").alias("freq"))
-    frequent = found.filter(F.col("freq") >= F.lit(least_share) * total * (1 - 1e-12))
-    single = frequent.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.log(F.col("freq") / total).alias("chance"))
-    spread = frequent.filter(F.size("items") > 1).select("items", "freq", F.explode("items").alias("item")).join(F.broadcast(single), "item")
-    chances = spread.groupBy("items", "freq").agg(F.exp(F.sum("chance")).alias("chance"))
-    values = F.map_from_entries(F.transform("items", lambda i: F.struct(F.substring_index(i, "=", 1), F.substring_index(i, "=", -1))))
-    share = F.col("freq") / total
-    return chances.withColumn("_v", values).select(*[F.col("_v")[name].cast(kind).alias(name) for name, kind in ATTRIBUTES.items()], F.col("freq").alias("trip_count"), share.alias("share"), (share / F.col("chance")).alias("lift"))
+    names = list(ATTRIBUTES)
+    rows = clean.withColumn("pickup_hour", F.hour(PICKUP)).select(*[F.col(n).cast(kind).alias(n) for n, kind in ATTRIBUTES.items()])
+    alike = stored_once(rows.groupBy(*names).agg(F.count("*").alias("_n")), "alike-trips")
+    total = alike.agg(F.sum("_n")).first()[0] or 0
+    least = least_share * total * (1 - 1e-12)
+
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("string").alias("value")) for n in names])).alias("v")
+    singles = alike.select(each, "_n").filter("v.value IS NOT NULL").groupBy("v.name", "v.value").agg(F.sum("_n").alias("_c")).filter(F.col("_c") >= least)
+    frequent = constant_frame(clean.sparkSession, [tuple(r) for r in singles.collect()], singles.schema)
+    known = alike
+    for n, kind in ATTRIBUTES.items():
+        of_one = frequent.filter(F.col("name") == n).select(F.col("value").cast(kind).alias(n), F.log(F.col("_c") / total).alias(f"_{n}"))
+        known = known.join(F.broadcast(of_one), n, "left").withColumn(n, F.when(F.col(f"_{n}").isNotNull(), F.col(n)))
+    chances = [F.max(f"_{n}").alias(f"_{n}") for n in names]
+    whole = known.groupBy(*names).agg(F.sum("_n").alias("_n"), *chances)
+
+    # A null in an attribute that the combination uses means that these trips do not show it.
+    unused = {n: F.grouping(n).alias(f"_without_{n}") for n in names}
+    counted = whole.cube(*names).agg(F.sum("_n").alias("trip_count"), *unused.values(), *chances).filter(F.col("trip_count") >= least)
+    for n in names:
+        counted = counted.filter((F.col(f"_without_{n}") == 1) | F.col(n).isNotNull())
+    patterns = counted.filter(sum(F.col(f"_without_{n}").cast("int") for n in names) <= len(names) - 2)
+    chance = F.exp(sum((F.when(F.col(n).isNotNull(), F.col(f"_{n}")).otherwise(0.0) for n in names), F.lit(0.0)))
+    share = F.col("trip_count") / total
+    return patterns.select(*names, "trip_count", share.alias("share"), (share / chance).alias("lift"))
 
 
 def odd_scores(valid: DataFrame) -> DataFrame:

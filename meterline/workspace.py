@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/meterline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as Parquet files in a new work folder, for jobs that read them several times."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping a URI scheme intact."""
     out = base.rstrip("/")
@@ -60,5 +67,5 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-__all__ = ["checkpoint_root", "exists", "join_path", "local_path", "new_work_dir"]
+__all__ = ["checkpoint_root", "exists", "join_path", "local_path", "new_work_dir", "stored_once"]
 

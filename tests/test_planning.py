@@ -11,8 +11,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterline.operators import backtest, fleet, patterns, revenue
+from meterline.operators import backtest, fleet, forecast, patterns, revenue
 from meterline.operators.model import FEATURE_COLUMNS, LABEL, monthly_features
 from meterline.plans import planning
 from meterline.plans.cleaning import exact_clean_trips
@@ -215,3 +216,27 @@ def test_a_corrected_month_gives_the_reports_of_a_fresh_count(spark, tmp_path):
     alone = ReportStore(spark, str(tmp_path / "alone"), zones)
     alone.deliver(trips_df(spark, january))
     assert counts(store.reports(), "trip_count") == counts(alone.reports(), "trip_count")
+
+
+def _counted(spark, rows, column):
+    """Trips and how often their ``column`` has been computed, which is once for each time they are read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def count(value):
+        seen.add(1)
+        return value
+
+    return trips_df(spark, rows).withColumn(column, count(column)), seen
+
+
+def test_patterns_read_the_trips_once(spark):
+    trips, seen = _counted(spark, [trip(PULocationID=1 + i % 2) for i in range(40)], "RatecodeID")
+    assert patterns.frequent_patterns(trips).count() > 0
+    assert seen.value == 40
+
+
+def test_quotes_read_the_trips_once(spark):
+    trips, seen = _counted(spark, [trip(source_month=f"2023-0{1 + i % 2}") for i in range(40)], "total_amount")
+    assert forecast.quote_trips(trips).count() == 20
+    assert seen.value == 40
