@@ -84,6 +84,13 @@ def day_name(dow_sunday0: Column | str) -> Column:
     return F.element_at(names, _col(dow_sunday0).cast("int") + 1)
 
 
+def _micros(interval: Column) -> Column:
+    """A day-time interval as a whole number of microseconds."""
+    whole = F.extract(F.lit("DAY"), interval) * F.lit(24).cast("long") + F.extract(F.lit("HOUR"), interval)
+    whole = (whole * 60 + F.extract(F.lit("MINUTE"), interval)) * 60_000_000
+    return whole + F.rint(F.extract(F.lit("SECOND"), interval).cast("double") * 1e6).cast("long")
+
+
 def wall_clock_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of the wall-clock time itself, as if it were UTC.
 
@@ -91,13 +98,9 @@ def wall_clock_micros(ts: Column | str) -> Column:
     the session zone instead would move times inside a skipped
     daylight-saving hour (02:30 on a spring-forward day becomes 03:30).
     """
-    t = _col(ts)
-    as_utc = F.make_timestamp(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t), F.lit("UTC")
-    )
-    return F.unix_micros(as_utc)
+    return _micros(_col(ts).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def wall_clock_minutes_between(start: Column | str, end: Column | str) -> Column:
     """Wall-clock minutes from ``start`` to ``end``, never shifted by a time zone."""
-    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(60_000_000.0)
+    return _micros(_col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")) / F.lit(60_000_000.0)

@@ -85,7 +85,11 @@ OCTAVE, FAR_BITS = 256, 47
 
 
 def _bucket(v: Column, floating: bool) -> Column:
-    """A whole number that never falls as ``v`` grows."""
+    """A whole number that never falls as ``v`` grows; never null, or joins on it would filter the values by computing it once more."""
+    return F.coalesce(_place(v, floating), F.lit(0).cast("long"))
+
+
+def _place(v: Column, floating: bool) -> Column:
     size = F.abs(v.cast("double"))
     near = F.when(v == 0, 0).otherwise(F.floor(F.log2(size) * OCTAVE) + 1100 * OCTAVE)
     signed = F.when(v < 0, -near).otherwise(near).cast("long")

@@ -69,3 +69,10 @@ def test_exact_quantile_property(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
     got = exact_quantile_by(df, "v", 0.997).collect()[0]
     assert got.cutoff == _brute(values, 0.997)
+
+
+def test_buckets_are_never_null_so_that_joins_add_no_filter_on_them(spark):
+    from meterline.operators.quantiles import _bucket
+
+    values = spark.createDataFrame([(1.5, 2), (None, None)], "v double, n bigint")
+    assert not any(f.nullable for f in values.select(_bucket(values.v, True), _bucket(values.n, False)).schema)
