@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.functions.time import hour_floor, wall_clock_minutes_between
 from meterline.operators.quantiles import exact_quantile_by
 from meterline.schemas import DROPOFF, PICKUP
+from meterline.workspace import stored_once
 
 #: Weeks of history behind a forecast.
 WEEKS = 4
@@ -72,11 +73,12 @@ def quote_trips(clean: DataFrame) -> DataFrame:
 
     A quote is the median of the route's earlier trips, drawn towards what its pickup and dropoff zones
     suggest when the route had few.  Without earlier months there are no rows.
+    The few columns needed are read some ten times, so they are stored once instead of cleaning the trips each time.
     """
-    months = [r[0] for r in clean.select("source_month").distinct().orderBy("source_month").collect()]
-    latest = months[-1] if len(months) > 1 else None
     minutes = wall_clock_minutes_between(PICKUP, DROPOFF)
-    trips = clean.select("source_month", PICKUP, "passenger_count", "PULocationID", "DOLocationID", minutes.alias("actual_minutes"), F.col("total_amount").alias("actual_total"))
+    trips = stored_once(clean.select("source_month", PICKUP, "passenger_count", "PULocationID", "DOLocationID", minutes.alias("actual_minutes"), F.col("total_amount").alias("actual_total")), "quoted-trips")
+    months = [r[0] for r in trips.select("source_month").distinct().orderBy("source_month").collect()]
+    latest = months[-1] if len(months) > 1 else None
     history = trips.filter(F.col("source_month") < F.lit(latest))
     quoted = trips.filter(F.col("source_month") == F.lit(latest))
     for measure in ("minutes", "total"):
