@@ -83,9 +83,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, exact: bool
     schema, found = cutoffs.schema, cutoffs.collect()
     cutoffs = constant_frame(spark, [tuple(r) for r in found], schema)
     classified = ops.classify_rows(raw, cutoffs).withColumnRenamed("_ppm", "price_per_mile")
-    write_replacing_partitions(
-        classified.sortWithinPartitions("reason"), join_path(out_dir, CLASSIFIED_FOLDER), ["source_month"]
-    )
+    write_replacing_partitions(classified, join_path(out_dir, CLASSIFIED_FOLDER), ["source_month"])
     # A month without rate-ruled trips gets a null cutoff, which replaces that of an earlier delivery.
     known = {r["source_month"] for r in found}
     months = [r[0] for r in raw.select("source_month").distinct().collect()]
