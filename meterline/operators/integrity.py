@@ -74,13 +74,15 @@ def check_foreign_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFr
     Each fact looks up its keys in the dimensions, which Spark broadcasts as far as their
     measured size allows; only references without a match become rows.
     """
-    marked, missing = fact.select(*[c for c, _, _ in FOREIGN_KEYS]), []
+    marked, missing, wrong = fact.select(*[c for c, _, _ in FOREIGN_KEYS]), [], F.lit(False)
     for number, (column, table, key) in enumerate(FOREIGN_KEYS):
         found = dims[table].select(F.col(key).cast(fact.schema[column].dataType).alias(f"_found{number}")).distinct()
         marked = marked.join(found, F.col(column) == F.col(f"_found{number}"), "left")
         orphan = F.col(column).isNotNull() & F.col(f"_found{number}").isNull()
+        wrong = wrong | orphan
         missing.append(F.when(orphan, F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key_value"))))
-    orphans = marked.select(F.explode(F.array_compact(F.array(*missing))).alias("_r"))
+    # Only facts with such a reference are taken apart.
+    orphans = marked.filter(wrong).select(F.explode(F.array_compact(F.array(*missing))).alias("_r"))
     return orphans.groupBy("_r.column_name", "_r.key_value").agg(F.count("*").alias("trip_count"))
 
 

@@ -98,6 +98,18 @@ def fact_trips(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return clean.select(*fact_columns(clean), *[F.col(c) for c in keep])
 
 
+def first_months(facts: DataFrame) -> DataFrame:
+    """``datetime_id, first_source_month``: the hours that facts use, with the earliest month using each.
+
+    Each pair of hour and month becomes one row first, because Spark finds the least of texts by sorting the rows.
+    Asking for the pairs' counts keeps it from joining both steps into one.
+    """
+    used = F.explode(F.array("pickup_datetime_id", "dropoff_datetime_id")).alias("datetime_id")
+    keys = facts.select(used, "source_month").filter(F.col("datetime_id").isNotNull())
+    pairs = keys.groupBy("datetime_id", "source_month").count().filter("count > 0")
+    return pairs.groupBy("datetime_id").agg(F.min("source_month").alias("first_source_month"))
+
+
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str, unique: bool = False) -> DataFrame:
     """Rows of ``incoming`` whose key is not in ``existing``, one per key.
 
@@ -118,6 +130,7 @@ __all__ = [
     "dim_rate_code",
     "fact_columns",
     "fact_trips",
+    "first_months",
     "hour_rows",
     "insert_if_absent",
     "trip_hours",

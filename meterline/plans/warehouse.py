@@ -32,6 +32,7 @@ from meterline.operators.star import (
     dim_payment_type,
     dim_rate_code,
     fact_columns,
+    first_months,
     hour_rows,
     insert_if_absent,
     trip_hours,
@@ -47,7 +48,7 @@ from meterline.schemas import (
 from meterline.plans.cleaning import exact_clean_trips
 from meterline.sources import parquet
 from meterline.sources.constant import constant_frame
-from meterline.workspace import exists, join_path
+from meterline.workspace import exists, join_path, stored_once
 
 
 class WarehouseLoadError(RuntimeError):
@@ -237,8 +238,9 @@ class Warehouse:
         staging = join_path(staging_root or join_path(self.root, "_staging"), f"run-{uuid.uuid4().hex[:12]}")
         flag = integrity.problem_flag(integrity.FACT_INTEGER_SOURCES, {})
         try:
-            clean.select(*fact_columns(clean), "source_month", flag.alias("_problems")).write.parquet(staging)
-            staged = spark.read.parquet(staging)
+            facts = clean.select(*fact_columns(clean), flag.alias("_problems"), "source_month")
+            parquet.write_partitioned(facts, staging, ["source_month"])
+            staged = parquet.read_table(spark, staging, facts.schema)
             # One pass over the staged facts: the months, their sizes and whether any value fails its type.
             summary = (
                 staged.groupBy("source_month")
@@ -252,13 +254,9 @@ class Warehouse:
             months = sorted(sizes)
 
             # Hours first inserted by each month: the earliest month using the key.
-            keys = staged.select(
-                F.explode(F.array("pickup_datetime_id", "dropoff_datetime_id")).alias("datetime_id"),
-                "source_month",
-            ).filter(F.col("datetime_id").isNotNull())
-            first = keys.groupBy("datetime_id").agg(F.min("source_month").alias("first_source_month"))
+            # Stored, as Spark would otherwise move filters on the calendar fields down to every fact.
             hours = hour_rows(
-                first.select(
+                stored_once(first_months(staged), "hours").select(
                     F.to_timestamp_ntz(F.col("datetime_id"), F.lit("yyyyMMddHH")).alias("timestamp_value"),
                     "first_source_month",
                 ),
