@@ -2,15 +2,10 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and ``monotonically_increasing_id()`` leaves gaps between partitions.  Here
-each partition counts its rows (one small aggregate, one row per partition),
-the counts become running offsets, and every row gets
-``start + offset(partition) + position in partition``.  The result is exactly
-``start .. start + n - 1`` and the rows never leave their partitions.
-
-Partition contents must be the same in the counting job and the numbering
-job, so the input is first written as Parquet to the shared work folder, of
-which counting reads only the ordering columns, unless the caller passes a
-DataFrame read straight from stored files.
+the rows are stored in files that each hold one group.  The files' row counts
+become running offsets, and every row gets ``start + offset(file) + place in
+its file``.  The result is exactly ``start .. start + n - 1``, and the rows are
+neither sorted nor moved, however they are dealt to tasks when read.
 """
 
 from __future__ import annotations
@@ -19,11 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from meterline.sources.parquet import write_partitioned
 from meterline.workspace import new_work_dir
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def assign_dense_ids(
     df: DataFrame,
@@ -36,29 +31,25 @@ def assign_dense_ids(
 
     Rows are grouped by ``order_by`` (for instance the source month, so one
     month's ids precede the next month's); order inside a group is open,
-    which is right for rows that carry no key of their own.
+    which is right for rows that carry no key of their own.  ``materialized``
+    says that ``df`` is read straight from Parquet files partitioned by ``order_by``.
     """
-    order = list(order_by)
+    spark, order = df.sparkSession, list(order_by)
     staged = df
     if not materialized:
-        path = new_work_dir(df.sparkSession, "numbered-rows")
-        df.write.parquet(path)
-        staged = df.sparkSession.read.schema(df.schema).parquet(path)
-    if order:
-        staged = staged.sortWithinPartitions(*order)
-    tagged = staged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
-    )
-    segments = tagged.groupBy(*order, "_pid").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
-    # The segment table has one row per (group, partition): small, sized by the partition count.
-    running = Window.orderBy(*order, "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    offsets = offsets.select(*order, "_pid", "_offset", "_first")
-    numbered = tagged.join(F.broadcast(offsets), [*order, "_pid"], "inner").withColumn(
-        id_column,
-        (F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"),
-    )
-    return numbered.select(id_column, *df.columns)
+        path = new_work_dir(spark, "numbered-rows")
+        # Folders are named after copies of the columns, as they cannot tell an empty text from null.
+        copies = [T.StructField(f"_by_{c}", df.schema[c].dataType) for c in order]
+        write_partitioned(df.select("*", *[F.col(c).alias(f"_by_{c}") for c in order]), path, [c.name for c in copies])
+        staged = spark.read.schema(T.StructType([*df.schema.fields, *copies])).parquet(path)
+        order = [c.name for c in copies]
+    placed = staged.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One row per file: small, sized by the number of tasks that wrote them.
+    files = placed.groupBy(*order, "_file").agg(F.count("*").alias("_n"))
+    running = Window.orderBy(*order, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_file")
+    return numbered.select((F.lit(start) + F.col("_offset") + F.col("_place")).cast("long").alias(id_column), *df.columns)
 
 
 __all__ = ["assign_dense_ids"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.operators import integrity
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.keys import assign_dense_ids
-from meterline.operators.star import dim_payment_type, fact_trips, insert_if_absent
+from meterline.operators.star import dim_payment_type, fact_trips, first_months, insert_if_absent
 from meterline.plans.cleaning import run_cleaning
 from meterline.plans.warehouse import Warehouse, WarehouseLoadError
 from tests.helpers import trip, trips_df
@@ -182,3 +182,28 @@ def test_a_month_without_ruled_trips_gets_a_null_cutoff(spark):
     run_cleaning(spark, trips_df(spark, [trip(trip_distance=1.0 + i / 10, source_month="2023-01") for i in range(9)]), out, exact=True)
     report = run_cleaning(spark, trips_df(spark, [trip(trip_distance=-1.0, source_month="2023-01")]), out, exact=True).collect()
     assert [(r.source_month, r.raw_rows, r.clean_rows, r.max_distance) for r in report] == [("2023-01", 1, 0, None)]
+
+
+def test_dense_ids_sort_files_but_no_rows(spark):
+    df = spark.range(0, 100).withColumn("m", (F.col("id") % 3).cast("string"))
+    plan = assign_dense_ids(df, order_by=["m"])._jdf.queryExecution().executedPlan().toString()
+    assert all("_file" in line for line in plan.splitlines() if "Sort [" in line)
+
+
+def test_first_months_sort_no_facts(spark):
+    facts = spark.createDataFrame(
+        [("2023010100", "2023010101", "2023-02"), ("2023010101", None, "2023-01")],
+        "pickup_datetime_id string, dropoff_datetime_id string, source_month string",
+    )
+    found = first_months(facts)
+    assert sorted(map(tuple, found.collect())) == [("2023010100", "2023-02"), ("2023010101", "2023-01")]
+    steps = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1] and "SortAggregate" not in steps[-1]
+
+
+def test_cleaning_stores_rows_without_sorting_them(spark, tmp_path):
+    """Rows keep the order in which they were delivered."""
+    rows = [trip(trip_distance=2.0 + i / 10 if i % 2 else 0.0, VendorID=i) for i in range(20)]
+    run_cleaning(spark, trips_df(spark, rows).coalesce(1), str(tmp_path))
+    (stored,) = (tmp_path / "classified_trips" / "source_month=2023-01").glob("*.parquet")
+    assert [r.VendorID for r in spark.read.parquet(str(stored)).collect()] == list(range(20))
