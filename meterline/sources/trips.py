@@ -51,9 +51,9 @@ def check_raw_schema(schema: T.StructType) -> None:
 
 def _delivered_name() -> Column:
     """The name a row's file was delivered under: its own, or for part files that of the folder they form."""
-    parts = F.split(F.input_file_name(), "/")
-    own = F.element_at(parts, -1)
-    return F.when(own.startswith("part-") & (F.size(parts) > 1), F.get(parts, F.size(parts) - 2)).otherwise(own)
+    path = F.input_file_name()
+    own, folder = F.substring_index(path, "/", -1), F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(own.startswith("part-"), folder).otherwise(own)
 
 
 def conform_raw_trips(df: DataFrame, source_month: str | None = None) -> DataFrame:
@@ -75,8 +75,9 @@ def conform_raw_trips(df: DataFrame, source_month: str | None = None) -> DataFra
             if source_month is not None:
                 out.append(F.lit(source_month).alias(name))
             else:
-                month = F.regexp_extract(_delivered_name(), r"(?<![0-9A-Za-z-])(\d{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z-])", 1)
-                out.append(F.when(month != "", month).alias(name))
+                # Found anew for every row, so the name is cut and searched once, without taking the path apart.
+                month = F.lit(r"(?<![0-9A-Za-z-])\d{4}-(?:0[1-9]|1[0-2])(?![0-9A-Za-z-])")
+                out.append(F.regexp_substr(_delivered_name(), month).alias(name))
         else:
             out.append(F.lit(None).cast(dtype).alias(name))
     extra = [F.col(c) for c in df.columns if c not in RAW_NAMES]

@@ -77,3 +77,14 @@ def test_exact_quantile_takes_a_position_in_every_group(spark):
     found = {r.g: (r.cutoff, r.n_equal, r.n_below) for r in exact_quantile_by(base, "v", 0.5, ["g"], rank=5).collect()}
     # Group 0 holds 0, 3, 6, 9, 12, ...: the fifth value is 12, four values lie below it.
     assert found == {"0": (12.0, 1, 4), "1": (13.0, 1, 4), "2": (14.0, 1, 4)}
+
+
+def test_months_come_from_file_names_without_taking_paths_apart(spark, tmp_path):
+    from meterline.sources.trips import read_raw_trips
+    from tests.helpers import trip, trips_df
+
+    file = str(tmp_path / "yellow_2023-02.parquet")
+    trips_df(spark, [trip()]).drop("source_month").write.parquet(file)
+    trips = read_raw_trips(spark, file)
+    assert "split(" not in _plan(trips)
+    assert [r.source_month for r in trips.collect()] == ["2023-02"]
