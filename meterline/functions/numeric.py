@@ -22,7 +22,8 @@ def round_to_int(value: Column | str) -> Column:
     """Round half to even and convert to a 32-bit int; null when not representable.
 
     NaN, infinities and values outside the int range become null instead of
-    failing the job; ``conform_fact_types`` reports them separately.
+    failing the job; ``conform_fact_types`` reports them separately.  ``rint``
+    gives what ``bround`` does without going through decimals for each value.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.bround(v.cast("double"), 0).try_cast("int")
+    return F.rint(v.cast("double")).try_cast("int")

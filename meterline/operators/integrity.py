@@ -94,7 +94,7 @@ def integer_problems(value: Column | str) -> list[tuple[str, Column]]:
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     not_finite = F.isnan(v) | (v == F.lit(float("inf"))) | (v == F.lit(float("-inf")))
-    rounded = F.bround(v, 0)
+    rounded = F.rint(v)
     return [
         ("not_a_number", not_finite),
         ("out_of_range", ~not_finite & ((rounded < F.lit(INT32_MIN)) | (rounded > F.lit(INT32_MAX)))),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.numeric import round_to_int
-from meterline.functions.time import hour_floor, hour_key, is_weekend, weekday_sunday1
+from meterline.functions.time import hour_key, is_weekend, weekday_sunday1
 from meterline.schemas import (
     DIM_DATETIME_SCHEMA,
     DIM_PAYMENT_TYPE_SCHEMA,
@@ -45,13 +45,14 @@ def trip_hours(clean: DataFrame) -> DataFrame:
 
     Both times come from one scan (``explode`` of a two-element array) and
     collapse to distinct hours in a partial aggregate before the shuffle.
+    Asking for the hours' counts keeps Spark from leaving this step to a later
+    one that drops repeated keys, which would sort every trip.
     """
-    return (
-        clean.select(F.explode(F.array(F.col(PICKUP), F.col(DROPOFF))).alias("_ts"))
-        .filter(F.col("_ts").isNotNull())
-        .select(hour_floor("_ts").alias("timestamp_value"))
-        .distinct()
-    )
+    times = clean.select(F.explode(F.array(F.col(PICKUP), F.col(DROPOFF))).alias("_ts")).filter(F.col("_ts").isNotNull())
+    hours = times.groupBy(F.col("_ts").cast("date").alias("_day"), F.hour("_ts").alias("_hour")).count().filter("count > 0")
+    day = F.col("_day")
+    start = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.col("_hour"), F.lit(0), F.lit(0))
+    return hours.select(start.alias("timestamp_value"))
 
 
 def hour_rows(hours: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

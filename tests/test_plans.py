@@ -79,6 +79,16 @@ def test_exact_quantile_takes_a_position_in_every_group(spark):
     assert found == {"0": (12.0, 1, 4), "1": (13.0, 1, 4), "2": (14.0, 1, 4)}
 
 
+def test_new_hours_are_made_distinct_before_repeated_keys_are_dropped(spark):
+    """Otherwise every trip is sorted by its hour's key to find the first of each."""
+    from meterline.operators.star import hour_rows, trip_hours
+    from tests.helpers import trip, trips_df
+
+    hours = hour_rows(trip_hours(trips_df(spark, [trip(), trip()]))).dropDuplicates(["datetime_id"])
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2
+    assert sorted(r.datetime_id for r in hours.collect()) == ["2023011012"]
+
+
 def test_months_come_from_file_names_without_taking_paths_apart(spark, tmp_path):
     from meterline.sources.trips import read_raw_trips
     from tests.helpers import trip, trips_df
