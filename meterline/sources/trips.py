@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,13 +131,16 @@ def check_delivered_files(spark: SparkSession, paths: str | Sequence[str]) -> No
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    """Of each month, the rows of the delivery that came last."""
-    delivery = F.regexp_replace("_file", r"/part-[^/]*$", "")
-    dated = rows.withColumn("_delivery", delivery)
-    last = dated.groupBy("source_month").agg(F.max(F.struct("_changed", "_delivery"))["_delivery"].alias("_last"))
-    last = last.withColumnRenamed("source_month", "_month")  # a row per month
-    kept = dated.join(F.broadcast(last), F.col("source_month").eqNullSafe(F.col("_month")) & (F.col("_delivery") == F.col("_last")))
-    return kept.drop("_file", "_changed", "_delivery", "_month", "_last")
+    """Of each month, the rows of the delivery that came last.
+
+    Deliveries are compared by a row for each month and file, so that the trips are only counted and looked up.
+    """
+    files = rows.groupBy(F.col("source_month").alias("_month"), F.col("_file").alias("_from")).agg(F.max("_changed").alias("_changed"))
+    dated = files.withColumn("_delivery", F.regexp_replace("_from", r"/part-[^/]*$", ""))
+    last = F.max(F.struct("_changed", "_delivery")).over(Window.partitionBy("_month"))
+    newest = dated.withColumn("_last", last).filter("_delivery = _last._delivery").select("_month", "_from")
+    kept = rows.join(F.broadcast(newest), F.col("source_month").eqNullSafe(F.col("_month")) & (F.col("_file") == F.col("_from")))
+    return kept.drop("_file", "_changed", "_month", "_from")
 
 
 def read_raw_trips(
@@ -156,7 +159,8 @@ def read_raw_trips(
     if newest_only:
         dated = ["*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_changed")]
         frames = [conform_raw_trips(spark.read.parquet(*files).select(*dated), source_month) for _, files in groups]
-        return _newest(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        return _newest(rows) if sum(len(files) for _, files in groups) > 1 else rows.drop("_file", "_changed")
     if len(groups) < 2:
         return conform_raw_trips(spark.read.parquet(*path_list), source_month)
     # Folders named like source_month=2023-01 keep their column when read below their common base.

@@ -89,6 +89,19 @@ def test_new_hours_are_made_distinct_before_repeated_keys_are_dropped(spark):
     assert sorted(r.datetime_id for r in hours.collect()) == ["2023011012"]
 
 
+def test_newest_deliveries_are_found_without_sorting_trips(spark, tmp_path):
+    from meterline.sources.trips import read_raw_trips
+    from tests.helpers import trip, trips_df
+
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    trips_df(spark, [trip(), trip()]).write.parquet(first)
+    assert "Join" not in _plan(read_raw_trips(spark, first, newest_only=True))
+    trips_df(spark, [trip(VendorID=2)]).write.parquet(second)
+    newest = read_raw_trips(spark, [first, second], newest_only=True)
+    assert "SortAggregate" not in _plan(newest)
+    assert [r.VendorID for r in newest.collect()] == [2]
+
+
 def test_months_come_from_file_names_without_taking_paths_apart(spark, tmp_path):
     from meterline.sources.trips import read_raw_trips
     from tests.helpers import trip, trips_df
