@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.star import hour_rows, trip_hours
-from meterline.plans.cleaning import read_clean_trips, read_quarantine, run_cleaning
+from meterline.plans import cleaning
+from meterline.plans.cleaning import read_classified, read_clean_trips, read_quarantine, run_cleaning
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.trips import read_raw_trips
 from meterline.sources.zones import read_zone_lookup
@@ -50,6 +52,22 @@ def test_cleaning_rerun_replaces_only_its_month(spark):
     assert total == raw.count()
 
 
+@pytest.mark.parametrize("job", [cleaning.cleaning_report])
+def test_storing_cleaned_months_does_not_sort_them(spark, monkeypatch, job):
+    """A sort would hold all rows of a task in memory; without one, each month keeps the order in which its rows are read."""
+    tables_dir, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="stored-")
+    rows = [
+        trip(VendorID=i, trip_distance=1.0 + i % 7, total_amount=8.0 + 4 * (i % 7) + i % 3, passenger_count=float(i % 4), source_month=f"2023-0{1 + i % 3}")
+        for i in range(120)
+    ]
+    trips_df(spark, rows).coalesce(1).write.parquet(os.path.join(tables_dir, "yellow_trips.parquet"))
+    monkeypatch.setattr("meterline.workspace.new_work_dir", lambda spark, name: out)
+    job(spark, tables_dir).collect()
+    stored = read_classified(spark, out).collect()
+    for month in range(3):
+        assert [r.VendorID for r in stored if r.source_month == f"2023-0{1 + month}"] == list(range(month, 120, 3))
+
+
 def test_hours_inserted_once_across_months_and_reruns(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     wh.create_if_absent()
