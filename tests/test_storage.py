@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.star import hour_rows, trip_hours
-from meterline.plans import cleaning
+from meterline.plans import cleaning, model
 from meterline.plans.cleaning import read_classified, read_clean_trips, read_quarantine, run_cleaning
 from meterline.plans.warehouse import Warehouse
 from meterline.sources.trips import read_raw_trips
@@ -52,7 +52,7 @@ def test_cleaning_rerun_replaces_only_its_month(spark):
     assert total == raw.count()
 
 
-@pytest.mark.parametrize("job", [cleaning.cleaning_report])
+@pytest.mark.parametrize("job", [cleaning.cleaning_report, model.evaluate_fare_model])
 def test_storing_cleaned_months_does_not_sort_them(spark, monkeypatch, job):
     """A sort would hold all rows of a task in memory; without one, each month keeps the order in which its rows are read."""
     tables_dir, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="stored-")
@@ -63,7 +63,7 @@ def test_storing_cleaned_months_does_not_sort_them(spark, monkeypatch, job):
     trips_df(spark, rows).coalesce(1).write.parquet(os.path.join(tables_dir, "yellow_trips.parquet"))
     monkeypatch.setattr("meterline.workspace.new_work_dir", lambda spark, name: out)
     job(spark, tables_dir).collect()
-    stored = read_classified(spark, out).collect()
+    stored = read_classified(spark, os.path.join(out, "clean") if job is model.evaluate_fare_model else out).collect()
     for month in range(3):
         assert [r.VendorID for r in stored if r.source_month == f"2023-0{1 + month}"] == list(range(month, 120, 3))
 
