@@ -52,7 +52,7 @@ def test_cleaning_rerun_replaces_only_its_month(spark):
     assert total == raw.count()
 
 
-@pytest.mark.parametrize("job", [cleaning.cleaning_report, model.evaluate_fare_model])
+@pytest.mark.parametrize("job", [cleaning.cleaning_report, model.evaluate_fare_model, cleaning.quarantine_rejected_trips])
 def test_storing_cleaned_months_does_not_sort_them(spark, monkeypatch, job):
     """A sort would hold all rows of a task in memory; without one, each month keeps the order in which its rows are read."""
     tables_dir, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="stored-")
