@@ -7,6 +7,7 @@ document's end, so a document is a run of symbols and decodes on its own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,51 +30,66 @@ class Grammar:
     def expansion_lengths(self) -> np.ndarray:
         """Ids that each rule's symbol stands for."""
         length = np.ones(self.first_rule + len(self.rules), np.int64)
-        for i, (a, b) in enumerate(self.rules.tolist(), self.first_rule):
-            length[i] = length[a] + length[b]
+        for i, to in _layers(self.first_rule, self.rules):
+            length[self.first_rule + i : self.first_rule + to] = length[self.rules[i:to]].sum(1)
         return length[self.first_rule :]
 
 
+def _layers(first_rule: int, rules: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of rules that name only symbols from before their run, so that each run can be worked out at once."""
+    latest = np.maximum.accumulate(rules.max(1).astype(np.int64)) if len(rules) else np.zeros(0, np.int64)
+    at = 0
+    while at < len(rules):
+        to = int(np.searchsorted(latest, first_rule + at))
+        yield at, to
+        at = to
+
+
 def compress(ids: np.ndarray, lengths: np.ndarray) -> Grammar:
     """Build the grammar of some documents' ids, given end to end, until no pair is frequent."""
     symbols = ids.astype(np.uint32)
     first_rule = int(symbols.max()) + 1 if len(symbols) else 0
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(lengths)[lengths > 0] - 1] = True
+    # Replaced symbols stay in place and are passed over, so that a pass costs only as much as the pairs it looks at.
+    place = np.min_scalar_type(-len(symbols) - 1)
+    after, before = np.arange(1, len(symbols) + 1, dtype=place), np.arange(-1, len(symbols), dtype=place)
+    kept = np.ones(len(symbols), bool)
     rules = [np.zeros((0, 2), np.uint32)]
-    made, at, recounted = 0, np.flatnonzero(~last[:-1]), False
+    made, at, recounted = 0, np.flatnonzero(~last), False
     while True:
-        pair = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+        follower = after[at]
+        pair = symbols[at].astype(np.uint64)
+        pair <<= np.uint64(32)
+        pair |= symbols[follower]
         rank, count = _frequent(pair)
-        taken = _apart(at, rank, count)
-        taken = taken[np.bincount(rank[taken], minlength=count + 1)[rank[taken]] >= LEAST_PAIRS // 2]
+        taken = _apart(follower[:-1] == at[1:], rank, count)
+        used = np.bincount(rank[taken], minlength=count + 1) >= LEAST_PAIRS // 2
+        taken = taken[used[rank[taken]]]
         if not len(taken):
             if recounted:
                 break
             # Pairs that gave way to others were not counted since, so all are counted once more.
-            at, recounted = np.flatnonzero(~last[:-1]), True
+            at, recounted = np.flatnonzero(kept & ~last), True
             continue
-        where = at[taken]
-        new, used = np.full(count + 1, -1), np.unique(rank[taken])
-        new[used] = np.arange(len(used))
-        new = new[rank[taken]]
-        pairs = np.zeros((len(used), 2), np.uint32)
-        pairs[new, 0], pairs[new, 1] = symbols[where], symbols[where + 1]
+        where, gone = at[taken], follower[taken]
+        new = (np.cumsum(used) - 1)[rank[taken]]
+        pairs = np.zeros((int(used.sum()), 2), np.uint32)
+        pairs[new, 0], pairs[new, 1] = symbols[where], symbols[gone]
         symbols[where] = first_rule + made + new
-        last[where] = last[where + 1]
-        keep = np.ones(len(symbols), bool)
-        keep[where + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        last[where] = last[gone]
+        kept[gone] = False
+        after[where] = after[gone]
+        before[after[gone]] = where
         rules.append(pairs)
-        made += len(used)
+        made += len(pairs)
         # Only pairs with a new symbol can have become frequent.
-        place = where - np.arange(len(where))
-        beside = np.stack([place - 1, place], 1).ravel()
+        beside = np.stack([before[where], where], 1).ravel()
         beside = beside[np.diff(beside, prepend=-1) > 0]
         at = beside[~last[beside]]
     ends = np.zeros(len(lengths) + 1, np.int64)
-    ends[1:][lengths > 0] = np.flatnonzero(last) + 1
-    return Grammar(first_rule, np.concatenate(rules), symbols, np.maximum.accumulate(ends))
+    ends[1:][lengths > 0] = np.flatnonzero(last[kept]) + 1
+    return Grammar(first_rule, np.concatenate(rules), symbols[kept], np.maximum.accumulate(ends))
 
 
 def _frequent(pair: np.ndarray) -> tuple[np.ndarray, int]:
@@ -94,17 +110,15 @@ def _frequent(pair: np.ndarray) -> tuple[np.ndarray, int]:
     rank = table[hashed >> shift]
     rank[np.append(keys, np.uint32(0))[rank] != hashed] = count
     # Of different pairs with one hash, the first keeps it.
-    found = np.flatnonzero(rank < count)
     own = np.zeros(count + 1, np.uint64)
-    own[rank[found[::-1]]] = pair[found[::-1]]
-    rank[found[own[rank[found]] != pair[found]]] = count
+    own[rank[::-1]] = pair[::-1]
+    rank[own[rank] != pair] = count
     return rank, count
 
 
-def _apart(at: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
-    """Which of the pairs at the places ``at`` to replace: where frequent ones overlap, the more frequent, and every second one of a run of equal ones."""
+def _apart(beside: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
+    """Which of some pairs to replace, ``beside`` telling whether each shares a symbol with the next: where frequent ones overlap, the more frequent, and every second one of a run of equal ones."""
     taken = rank < count
-    beside = np.diff(at) == 1
     taken[1:] &= ~beside | (rank[1:] <= rank[:-1])
     taken[:-1] &= ~beside | (rank[:-1] <= rank[1:])
     again = np.flatnonzero(beside & (rank[1:] == rank[:-1]) & (rank[1:] < count)) + 1
@@ -123,17 +137,9 @@ class Decoder:
         self.length = lengths
         self.start = np.cumsum(lengths) - lengths
         self.flat = np.zeros(int(lengths.sum()), np.uint32)
-        for i, (a, b) in enumerate(rules.tolist()):
-            at = int(self.start[i])
-            for symbol in (a, b):
-                if symbol < first_rule:
-                    self.flat[at] = symbol
-                    at += 1
-                else:
-                    k = symbol - first_rule
-                    n = int(lengths[k])
-                    self.flat[at : at + n] = self.flat[self.start[k] : self.start[k] + n]
-                    at += n
+        for i, to in _layers(first_rule, rules):
+            ids, _ = self.decode(rules[i:to].ravel())
+            self.flat[self.start[i] : self.start[i] + len(ids)] = ids
 
     def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the symbols end to end, and how many each stands for."""

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 
 #: White space after which a text may not be cut.
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if _OTHER_SPACE.match(c)]
 #: Distinct words remembered by a worker process; beyond it, the half that was met least is forgotten.
 REMEMBERED_WORDS = 600_000
 #: Bytes of text to encode at a time; a longer text is encoded alone.
@@ -63,13 +64,14 @@ def _pieces(texts: pa.Array) -> Pieces:
     texts = texts.cast(pa.large_string()).fill_null("")
     lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
     coded = lists.flatten().dictionary_encode()
-    words, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    words, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
     binding = pa.array(["", "\n"], coded.dictionary.type)
     counts = lists.value_lengths().to_numpy().astype(np.int64)
     first = np.cumsum(counts) - counts
     # White space in a row, or of another kind, may bind to what follows.
     binds = pc.is_in(coded.dictionary, value_set=binding).to_numpy(zero_copy_only=False)
-    if _OTHER_SPACE.search("".join(words)):
+    together = "".join(words)
+    if any(c in together for c in _OTHER_SPACES):
         binds |= np.fromiter((bool(_OTHER_SPACE.search(w)) for w in words), bool, len(words))
     whole = np.logical_or.reduceat(binds[code], first) if len(first) else np.zeros(0, bool)
     keep = np.repeat(~whole, counts)
@@ -90,9 +92,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._between = self._separator()
-        pieces = [text for text, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(" ab cd, ef")] if self._tokenizer.normalizer is None else []
-        #: Whether the model gets a space and the letters after it as one piece, and marks as another.
-        self._plain = pieces == ["Ġab", "Ġcd", ",", "Ġef"]
+        pieces = [text for text, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(" ab cd, ef\ngh")] if self._tokenizer.normalizer is None else []
+        #: Whether the model gets a space and the letters after it as one piece, and marks and line ends as others.
+        self._plain = pieces == ["Ġab", "Ġcd", ",", "Ġef", "Ċ", "gh"]
         #: How the model writes each letter met so far; null for one that the tokenizer does not join to others.
         self._letters: dict[int, str | None] = {}
         self._forget()
@@ -148,36 +150,39 @@ class Encoder:
         return [p and apart.isdisjoint(w) for p, w in zip(plain, words, strict=True)] if apart else plain
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words of letters after a space, perhaps with a mark at the end: the model alone encodes them, each stem once."""
-        tokenize, mark_id = self._tokenizer.model.tokenize, {m: self._tokenizer.model.token_to_id(m) for m in _MARKS}
-        marks = np.fromiter((mark_id.get(w[-1], -1) for w in words), np.int64, len(words))
-        stems = [w[:-1] if w[-1] in _MARKS else w for w in words]
-        place = {s: i for i, s in enumerate(dict.fromkeys(stems))}
-        flat, ends = [], []
-        for stem in place:
-            flat += [t.id for t in tokenize("Ġ" + (stem if stem.isascii() else stem.translate(self._letters)))]
+        """The same for words of letters after a space or line end, perhaps with a mark at the end: the model alone encodes them."""
+        tokenize, letters = self._tokenizer.model.tokenize, self._letters
+        mark_id, line_id = {m: self._tokenizer.model.token_to_id(m) for m in _MARKS}, self._tokenizer.model.token_to_id("Ċ")
+        flat, ends = [], [0]
+        for word in words:
+            mark = mark_id.get(word[-1])
+            stem = word if mark is None else word[:-1]
+            if not stem.isascii():
+                stem = stem.translate(letters)
+            if stem[0] == "\n":
+                flat.append(line_id)
+                flat += [t.id for t in tokenize(stem[1:])]
+            else:
+                flat += [t.id for t in tokenize("Ġ" + stem)]
+            if mark is not None:
+                flat.append(mark)
             ends.append(len(flat))
-        at = np.fromiter(map(place.__getitem__, stems), np.int64, len(stems))
-        bounds = np.array([0, *ends])
-        # A marked word takes one id more than its stem has, which then becomes the mark's.
-        length = np.diff(bounds)[at] + (marks >= 0)
-        ids = gather(np.array([*flat, 0], np.uint32), bounds[at], length)
-        ids[np.cumsum(length)[marks >= 0] - 1] = marks[marks >= 0]
-        return ids, length
+        return np.array(flat, np.uint32), np.diff(ends)
 
     def _learn(self, words: list[str | tuple[str]]) -> None:
         # Only words after a space can share a text with others.
         spaced = [w for w in words if isinstance(w, str) and w[0] != "\n"]
-        others = [w for w in words if not isinstance(w, str) or w[0] == "\n"]
+        lines = [w for w in words if isinstance(w, str) and w[0] == "\n"]
         if self._plain:
-            is_plain = self._are_plain(spaced)
-            if plain := list(compress(spaced, is_plain)):
+            ordinary = [*spaced, *lines]
+            is_plain = self._are_plain([*spaced, *(w[1:] for w in lines)])
+            if plain := list(compress(ordinary, is_plain)):
                 self._remember(plain, *self._encode_plain(plain))
-            spaced = [w for w, known in zip(spaced, is_plain, strict=True) if not known]
-        for part, texts in ((spaced, [" " + w for w in spaced]), (others, [w if isinstance(w, str) else w[0] for w in others])):
-            if not part:
-                continue
-            self._remember(part, *(self._encode_words(texts) if part is spaced else self._encode_apart(texts)))
+            spaced, lines = ([w for w, known in zip(part, flags, strict=True) if not known] for part, flags in ((spaced, is_plain[: len(spaced)]), (lines, is_plain[len(spaced) :])))
+        if spaced:
+            self._remember(spaced, *self._encode_words([" " + w for w in spaced]))
+        if others := lines + [w for w in words if not isinstance(w, str)]:
+            self._remember(others, *self._encode_apart([w if isinstance(w, str) else w[0] for w in others]))
 
     def _remember(self, words: list[str | tuple[str]], flat: np.ndarray, length: np.ndarray) -> None:
         n = len(self._known)
@@ -207,9 +212,11 @@ class Encoder:
         if len(self._known) > REMEMBERED_WORDS:
             self._forget_rare()
         pieces = _pieces(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()))
-        plain = np.ones(len(pieces.code), bool)
-        plain[pieces.special] = False
-        used = np.unique(pieces.code[plain])
+        shared = np.ones(len(pieces.code), bool)
+        shared[pieces.special] = False
+        met = np.zeros(len(pieces.words), bool)
+        met[pieces.code[shared]] = True
+        used = np.flatnonzero(met)
         place = np.zeros(len(pieces.words), np.int64)
         place[used] = self._places([pieces.words[i] for i in used.tolist()])
         at = place[pieces.code]

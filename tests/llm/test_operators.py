@@ -411,3 +411,20 @@ def test_neighbours_are_found_across_parts_and_crowds(spark, monkeypatch):
     true = {(i, int(j)) for i in range(0, 300, 3) for j in np.argsort(-scores[i])[:4]}
     assert len(found) == len(true)
     assert len(found & true) >= 0.9 * len(true)
+
+
+def test_only_first_words_are_encoded_apart(monkeypatch):
+    """Words at the start of a line are as common as lines, so they take the quick way that words after a space take."""
+    from tokenizers import Tokenizer
+
+    from meterline.llm.tokens import Encoder
+
+    apart = []
+    encode_apart = Encoder._encode_apart
+    monkeypatch.setattr(Encoder, "_encode_apart", lambda self, texts: apart.extend(texts) or encode_apart(self, texts))
+    # Made up for the test: line starts with and without marks, and letters that take several bytes.
+    texts = ["Tall trees\nÉlan, and\nĠrass. Ċat", "One\nend! two\nДом"]
+    ids, lengths = Encoder(tokenizer("byte_bpe_50k.json")).encode(texts)
+    whole = [e.ids for e in Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == [i for one in whole for i in one] and lengths.tolist() == [len(one) for one in whole]
+    assert sorted(apart) == ["One", "Tall"]
