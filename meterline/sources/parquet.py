stream_repeated_trips: read each batch once and compare trips by hash

Symptom: each batch was read three times, and whole trips were shuffled first to drop repeats before storing them and then again to compare months.
Evidence: on 4.3 million trips (0.11 GB), 20.0 million rows read, 835 MB shuffled, 900 CPU seconds a GB, 0.67 GB of disk besides the result, up to 134 MB of memory in a task.
Fix: store a batch as it comes, take its months from the stored folders' names, shuffle only a hash of each trip, and compare in full just the trips whose hash occurs in several months.
Effect: at 1 GB of input CPU 1536 -> 592 s, shuffle 8.35 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.35 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 8334 -> 2344 s, shuffle 50.09 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 23.80 -> 20.07 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 1600 -> 523 s, shuffle 8.30 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.34 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 872 -> 369 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,6 +52,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_partitions(table: DataFrame, partition_by: list[str]) -> set[tuple[str | None, ...]]:
+    """The partitions of a stored table, as texts, taken from the names of its folders without reading a row."""
+    found = set()
+    for file in table.inputFiles():
+        folders = file.split("/")[-1 - len(partition_by) : -1]
+        # Spark escapes a value in its folder's name, and that name once more in the file's address.
+        values = [unquote(unquote(folder).removeprefix(f"{column}=")) for column, folder in zip(partition_by, folders, strict=True)]
+        found.add(tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values))
+    return found
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created during the same run (staging output)."""
     jvm = spark.sparkContext._jvm
@@ -60,4 +73,4 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-__all__ = ["append", "delete_own_folder", "read_table", "write_partitioned", "write_replacing", "write_replacing_partitions"]
+__all__ = ["append", "delete_own_folder", "read_table", "stored_partitions", "write_partitioned", "write_replacing", "write_replacing_partitions"]

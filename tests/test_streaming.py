@@ -113,6 +113,35 @@ def test_repeated_trips_are_found_across_restarts_and_forgotten(spark):
     assert {r[0] for r in kept} == {"2023-03", "2023-04"}
 
 
+def test_repeated_trips_are_compared_exactly_and_each_batch_is_read_once(spark, monkeypatch):
+    """Signed zeros, NaN and nulls equal themselves, a hash that trips share proves nothing, and months may have odd names."""
+    from meterline.streaming import redelivered
+
+    base, reads = tempfile.mkdtemp(prefix="redelivered-"), spark.sparkContext.accumulator(0)
+    incoming, work = os.path.join(base, "incoming"), os.path.join(base, "work")
+    os.makedirs(incoming)
+    same = [trip(extra=0.0, VendorID=None), trip(tip_amount=float("nan"))]
+    again = [{**same[0], "extra": -0.0}, same[1], same[1]]
+    only = [trip(trip_distance=7.0), {name: None for name in same[0]}]
+    _write_file(spark, incoming, "a", [{**r, "source_month": m} for m, rows in (("2023: 01%", same + only[:1]), ("2023: 02%", again + only[1:])) for r in rows])
+    _write_file(spark, incoming, "b", [])
+
+    @redelivered.F.udf("string")
+    def counted(month):
+        reads.add(1)
+        return month
+
+    monkeypatch.setattr(redelivered.F, "xxhash64", lambda *_: redelivered.F.lit(1).cast("long"))
+    stream = st.read_trip_stream(spark, os.path.join(incoming, "*"), incoming, max_files_per_trigger=1)
+    stream = stream.withColumn("source_month", counted("source_month"))
+    redelivered.stream_repeated_trips(stream, work, os.path.join(base, "ck")).awaitTermination()
+    found = redelivered.read_repeated_trips(trips_df(spark, same), work).collect()
+    assert sorted((str(r.extra), str(r.tip_amount), r.source_month, r.previous_month) for r in found) == [
+        ("-0.0", "2.0", "2023: 02%", "2023: 01%"), *[("0.0", "nan", "2023: 02%", "2023: 01%")] * 2
+    ]
+    assert reads.value == 7
+
+
 def test_a_saved_model_scores_arriving_trips_once(spark):
     from pyspark.sql import functions as F
 
