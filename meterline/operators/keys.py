@@ -26,13 +26,16 @@ def assign_dense_ids(
     id_column: str = "trip_id",
     order_by: Sequence[str] = (),
     materialized: bool = False,
+    file_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of ``df`` densely from ``start``.
 
     Rows are grouped by ``order_by`` (for instance the source month, so one
     month's ids precede the next month's); order inside a group is open,
     which is right for rows that carry no key of their own.  ``materialized``
-    says that ``df`` is read straight from Parquet files partitioned by ``order_by``.
+    says that ``df`` is read straight from Parquet files partitioned by ``order_by``.  A caller that
+    has already counted the rows of those files passes the counts as ``file_rows``: the columns of
+    ``order_by``, ``_file`` (its path) and ``_n``.
     """
     spark, order = df.sparkSession, list(order_by)
     staged = df
@@ -45,7 +48,7 @@ def assign_dense_ids(
         order = [c.name for c in copies]
     placed = staged.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     # One row per file: small, sized by the number of tasks that wrote them.
-    files = placed.groupBy(*order, "_file").agg(F.count("*").alias("_n"))
+    files = placed.groupBy(*order, "_file").agg(F.count("*").alias("_n")) if file_rows is None else file_rows
     running = Window.orderBy(*order, "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), "_file")

@@ -241,12 +241,16 @@ class Warehouse:
             facts = clean.select(*fact_columns(clean), flag.alias("_problems"), "source_month")
             parquet.write_partitioned(facts, staging, ["source_month"])
             staged = parquet.read_table(spark, staging, facts.schema)
-            # One pass over the staged facts: the months, their sizes and whether any value fails its type.
-            summary = (
-                staged.groupBy("source_month")
-                .agg(F.count("*").alias("fact_rows"), F.max(F.col("_problems").cast("int")).alias("worst"))
-                .collect()
+            # One pass over the staged facts: a row for each file and pair of hours, which tells the months and their
+            # sizes, whether any value fails its type, the hours in use and how many ids each file needs.
+            hour_keys = ["pickup_datetime_id", "dropoff_datetime_id"]
+            profile = stored_once(
+                staged.select("source_month", *hour_keys, "_problems", F.col("_metadata.file_path").alias("_file"))
+                .groupBy("source_month", "_file", *hour_keys)
+                .agg(F.count("*").alias("fact_rows"), F.max(F.col("_problems").cast("int")).alias("worst")),
+                "profile",
             )
+            summary = profile.groupBy("source_month").agg(F.sum("fact_rows").alias("fact_rows"), F.max("worst").alias("worst")).collect()
             if any((r["worst"] or 0) > 0 for r in summary):
                 problems = integrity.count_problems(clean, "fact_trips", integrity.FACT_INTEGER_SOURCES, {}).collect()
                 raise WarehouseLoadError("clean trips hold values the fact types cannot store", problems)
@@ -254,14 +258,8 @@ class Warehouse:
             months = sorted(sizes)
 
             # Hours first inserted by each month: the earliest month using the key.
-            # Stored, as Spark would otherwise move filters on the calendar fields down to every fact.
-            hours = hour_rows(
-                stored_once(first_months(staged), "hours").select(
-                    F.to_timestamp_ntz(F.col("datetime_id"), F.lit("yyyyMMddHH")).alias("timestamp_value"),
-                    "first_source_month",
-                ),
-                keep=("first_source_month",),
-            )
+            start_of_hour = F.to_timestamp_ntz(F.col("datetime_id"), F.lit("yyyyMMddHH")).alias("timestamp_value")
+            hours = hour_rows(first_months(profile).select(start_of_hour, "first_source_month"), keep=("first_source_month",))
             self.insert_hours(hours, unique=True)
 
             facts = staged.drop("_problems")
@@ -272,7 +270,8 @@ class Warehouse:
 
             kept = self.read_stored("fact_trips").filter(~F.col("source_month").isin(months))
             start = (kept.agg(F.max("trip_id")).collect()[0][0] or 0) + 1
-            numbered = assign_dense_ids(facts, start=start, order_by=["source_month"], materialized=True)
+            file_rows = profile.groupBy("source_month", "_file").agg(F.sum("fact_rows").alias("_n"))
+            numbered = assign_dense_ids(facts, start=start, order_by=["source_month"], materialized=True, file_rows=file_rows)
             pk_tables = {t: (dims[t], PRIMARY_KEYS[t]) for t in dims}
             pk_tables["fact_trips"] = (numbered.select("trip_id"), "trip_id")
             repeated = integrity.check_primary_keys(pk_tables)

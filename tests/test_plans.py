@@ -111,3 +111,32 @@ def test_months_come_from_file_names_without_taking_paths_apart(spark, tmp_path)
     trips = read_raw_trips(spark, file)
     assert "split(" not in _plan(trips)
     assert [r.source_month for r in trips.collect()] == ["2023-02"]
+
+
+def test_a_load_reads_its_staged_facts_once_for_hours_sizes_and_ids(spark, tmp_path, monkeypatch):
+    from meterline.operators import integrity
+    from meterline.plans import warehouse
+    from tests.helpers import trip, trips_df
+
+    seen, first_months, check = {}, warehouse.first_months, integrity.check_primary_keys
+
+    def hours_of(facts):
+        seen["hours"] = _plan(facts)
+        return first_months(facts)
+
+    def keys_of(tables):
+        if "fact_trips" in tables:
+            seen["ids"] = _plan(tables["fact_trips"][0])
+        return check(tables)
+
+    monkeypatch.setattr(warehouse, "first_months", hours_of)
+    monkeypatch.setattr(integrity, "check_primary_keys", keys_of)
+    zones = spark.createDataFrame([(161, "B", "Z", "S"), (236, "B", "Y", "S")], "LocationID int, Borough string, Zone string, service_zone string")
+    rows = [trip(), trip(), trip(tpep_dropoff_datetime=None), trip(source_month="2023-02", PULocationID=None)]
+    star = warehouse.Warehouse(spark, str(tmp_path / "star"))
+    assert star.load_months(trips_df(spark, rows).repartition(3), zones) == [("2023-01", 3), ("2023-02", 1)]
+    assert seen["hours"].count("/_staging/") == 0 and seen["ids"].count("/_staging/") == 1
+    facts = star.read_stored("fact_trips").orderBy("trip_id").collect()
+    assert [(r.trip_id, r.source_month) for r in facts] == [(1, "2023-01"), (2, "2023-01"), (3, "2023-01"), (4, "2023-02")]
+    assert sum(r.dropoff_datetime_id is None for r in facts) == 1
+    assert [tuple(r) for r in star.read_stored("dim_datetime").select("datetime_id", "first_source_month").collect()] == [("2023011012", "2023-01")]
