@@ -86,13 +86,22 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, exact: bool
     write_replacing_partitions(classified, join_path(out_dir, CLASSIFIED_FOLDER), ["source_month"])
     # A month without rate-ruled trips gets a null cutoff, which replaces that of an earlier delivery.
     known = {r["source_month"] for r in found}
-    months = [r[0] for r in raw.select("source_month").distinct().collect()]
-    without = [tuple({"source_month": m, "n_rows": 0}.get(c) for c in schema.names) for m in months if m not in known]
+    without = [tuple({"source_month": r[0], "n_rows": 0}.get(c) for c in schema.names) for r in other_months(raw, known).collect()]
     stored = constant_frame(spark, [tuple(r) for r in found] + without, schema)
     write_replacing_partitions(stored, join_path(out_dir, "cutoffs"), ["source_month"])
     return cleaning_report_from(spark, out_dir)
 
 
+def other_months(raw: DataFrame, known: set[str | None]) -> DataFrame:
+    """The source months of ``raw`` that are not ``known``.
+
+    The known ones are filtered out at the scan, which then skips files, or parts of them, that hold one known month alone.
+    """
+    month = F.col("source_month")
+    other = ~month.isin([m for m in known if m is not None])
+    return raw.filter(month.isNotNull() & other if None in known else month.isNull() | other).select(month).distinct()
+
+
 def read_classified(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored classified rows, read with their declared schema."""
     from pyspark.sql import types as T

@@ -140,3 +140,15 @@ def test_a_load_reads_its_staged_facts_once_for_hours_sizes_and_ids(spark, tmp_p
     assert [(r.trip_id, r.source_month) for r in facts] == [(1, "2023-01"), (2, "2023-01"), (3, "2023-01"), (4, "2023-02")]
     assert sum(r.dropoff_datetime_id is None for r in facts) == 1
     assert [tuple(r) for r in star.read_stored("dim_datetime").select("datetime_id", "first_source_month").collect()] == [("2023011012", "2023-01")]
+
+
+def test_months_without_a_cutoff_are_sought_past_the_known_ones(spark, tmp_path):
+    from meterline.plans.cleaning import other_months
+    from tests.helpers import trip, trips_df
+
+    trips_df(spark, [trip(source_month=m) for m in ("2023-01", "2023-02", "2023-02", None)]).write.parquet(str(tmp_path / "trips"))
+    raw = spark.read.parquet(str(tmp_path / "trips"))
+    assert "Or(IsNull(source_month),Not(EqualTo(source_month,2023-01)))" in _plan(other_months(raw, {"2023-01"}))
+    found = lambda known: sorted(str(r[0]) for r in other_months(raw, known).collect())
+    assert found({"2023-01"}) == ["2023-02", "None"] and found({"2023-01", None}) == ["2023-02"]
+    assert found(set()) == ["2023-01", "2023-02", "None"] and found({None}) == ["2023-01", "2023-02"]
